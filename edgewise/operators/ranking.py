@@ -1,0 +1,13 @@
+"""The first few rows of each key."""
+
+from pyspark.sql import DataFrame
+
+# Up to this limit Spark picks the first rows inside each map task, before the shuffle
+# (spark.sql.optimizer.windowGroupLimitThreshold), so a hot key never meets in one task.
+MAX_PARTIAL_TOP = 1000
+
+
+def top_per_key(rows: DataFrame, key: str, order: str, k: int) -> DataFrame:
+    """Keep each key's first `k` rows in the SQL sort `order`, numbered from 1 as ``rank``."""
+    rank = f"row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rank"
+    return rows.selectExpr("*", rank).where(f"rank <= {k}")
