@@ -36,3 +36,8 @@ def stack(*rows: Mapping[str, Expression]) -> Column:
     Unlike a union of projections, this reads its input once.
     """
     return F.inline(F.array(*(F.struct(*named(**row)) for row in rows)))
+
+
+def steady_sum(term: str) -> str:
+    """SQL for a sum, to nine decimals, that does not depend on the order of the rows."""
+    return f"sum(bigint(({term}) * 1e9 + 0.5D)) / 1e9"
