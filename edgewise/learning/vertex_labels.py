@@ -7,6 +7,7 @@ from edgewise.functions.expressions import named
 from edgewise.graph import Graph
 from edgewise.learning.logistic import fit_logistic
 from edgewise.links import Links, both_ways
+from edgewise.plans.relational import union_padded
 from edgewise.plans.scratch import store
 
 FEATURES = ("near", "mutual", "far", "prior")
@@ -66,7 +67,7 @@ def _evidence(links: Links, labelled: DataFrame) -> DataFrame:
     )
     totals = {name: f"coalesce(sum({name}), 0)" for name in ("near", "mutual", "share", "unit")}
     return (
-        around.unionByName(hearsay, allowMissingColumns=True)
+        union_padded(around, hearsay)
         .groupBy("id", "label")
         .agg(*named(**totals))
         .join(labelled, "id", "left")

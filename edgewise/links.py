@@ -32,13 +32,14 @@ class Links:
     """Distinct pairs ``a < b`` that are cheap to read again, and the hubs among their ends."""
 
     rows: DataFrame
+    count: int
     hubs: HotKeys
 
     @classmethod
     def store(cls, rows: DataFrame) -> Links:
         """Compute the pairs once."""
         stored = store(rows)
-        return cls(stored.rows, stored.hot_keys("a", "b"))
+        return cls(stored.rows, stored.count, stored.hot_keys("a", "b"))
 
     def neighbor_counts(self) -> DataFrame:
         """``(id, neighbors)`` for every end of a link."""

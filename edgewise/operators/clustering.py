@@ -8,6 +8,7 @@ from edgewise.functions.expressions import named, stack
 from edgewise.graph import Graph
 from edgewise.links import Links, both_ways
 from edgewise.operators.triangles import count_corners, find_triangles
+from edgewise.plans.relational import union_padded
 
 _TALLIES = ("neighbors", "edges", "loops", "triangles", "edge_products", "opposite_edges")
 
@@ -37,19 +38,19 @@ def local_clustering(graph: Graph) -> DataFrame:
             "opposite_edges": opposite,
         }
 
-    rows = find_triangles(graph.links, "ways").select(
+    corners = find_triangles(graph.links, "ways").select(
         stack(
             corner("u", "uv", "uw", "vw"),
             corner("v", "uv", "vw", "uw"),
             corner("w", "uw", "vw", "uv"),
         )
     )
-    for more in (
+    rows = union_padded(
+        corners,
         graph.links.rows.selectExpr("explode(array(a, b)) id", "1 neighbors", "ways edges"),
         graph.edges.where("src = dst").selectExpr("src AS id", "1 AS loops"),
         graph.vertex_ids,
-    ):
-        rows = rows.unionByName(more, allowMissingColumns=True)
+    )
     totals = {name: f"coalesce(sum({name}), 0)" for name in _TALLIES}
     measures = named(
         coefficient=_per_ordered_pair("edge_products + if(loops > 0, edges, 0)"),

@@ -1,64 +1,97 @@
 """Connected components, ignoring direction, by randomised contraction.
 
-After Boegeholz, Brand and Todor (2020): every vertex merges into the member of its
-neighbourhood that ranks first in a random order. That removes a constant share of the
-vertices each time, so even a long chain takes only a logarithmic number of passes,
-each over a smaller graph than the last.
+In each pass a task gets the links of some vertices and finds the pieces that those links
+connect. Each vertex merges into the member of its piece that comes first in a random
+order. That removes at least a quarter of the vertices on average (Boegeholz, Brand and
+Todor, 2020), so even a long chain takes a logarithmic number of ever smaller passes.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from edgewise.functions.draws import random_bits
 from edgewise.functions.expressions import named
 from edgewise.graph import Graph
-from edgewise.links import both_ways
+from edgewise.links import Links, both_ways
+from edgewise.plans.loops import partitions_for
 from edgewise.plans.scratch import Stored, store
 
 
 def connected_components(graph: Graph) -> DataFrame:
     """``(id, component, size)`` for every vertex; a component is named by its smallest id."""
-    members = store(
-        graph.vertex_ids.join(component_roots(graph.edges).rows, "id", "left").selectExpr(
-            "id", "coalesce(root, id) AS root"
-        )
+    roots = component_roots(graph.links)
+    components = roots.rows.groupBy("root").agg(*named(component="min(id)", size="count(1)"))
+    linked = roots.hot_keys("root").join(roots.rows, components, "root")
+    return graph.vertex_ids.join(linked, "id", "left").selectExpr(
+        "id", "coalesce(component, id) AS component", "coalesce(size, 1) AS size"
     )
-    components = members.rows.groupBy("root").agg(*named(component="min(id)", size="count(1)"))
-    return members.hot_keys("root").join(members.rows, components, "root").drop("root")
 
 
-def component_roots(edges: DataFrame) -> Stored:
-    """``(id, root)`` for the vertices with a neighbour; ``root`` is one member of the component."""
-    links = store(_distinct_links(edges, "src", "dst"))
-    levels = []
+def component_roots(links: Links) -> Stored:
+    """``(id, root)`` for the ends of the links; ``root`` is one member of the component."""
+    spark = links.rows.sparkSession
+    levels: list[Stored] = []
     while links.count or not levels:
-        leaders = store(_leaders(links.rows, seed=len(levels)))
-        levels.append(leaders)
-        hubs, rows = links.hot_keys("a", "b"), links.rows
-        for end in ("a", "b"):
-            rows = hubs.join(rows, leaders.rows.toDF(end, f"{end}_root"), end)
-        contracted = store(_distinct_links(rows, "a_root", "b_root"))
-        links.discard()
-        links = contracted
+        partitions = partitions_for(spark, 2 * links.count, at_least=1 if levels else 2)
+        levels.append(store(_leaders(links, partitions, seed=len(levels))))
+        if partitions == 1:
+            break
+        links = _contract(links, levels[-1].rows)
 
     roots = levels.pop()
     for level in reversed(levels):
-        above = roots.rows.toDF("root", "above")
-        joined = level.hot_keys("root").join(level.rows, above, "root", "left")
-        resolved = store(joined.selectExpr("id", "coalesce(above, root) AS root"))
-        level.discard()
-        roots.discard()
-        roots = resolved
+        joined = level.hot_keys("root").join(level.rows, roots.rows.toDF("root", "top"), "root", "left")
+        roots = store(joined.selectExpr("id", "coalesce(top, root) AS root"))
     return roots
 
 
-def _distinct_links(rows: DataFrame, x: str, y: str) -> DataFrame:
-    pairs = rows.where(f"{x} <> {y}").selectExpr(f"least({x}, {y}) a", f"greatest({x}, {y}) b")
-    return pairs.distinct()
+def _contract(links: Links, leaders: DataFrame) -> Links:
+    rows = links.rows.select("a", "b")
+    for end in ("a", "b"):
+        rows = links.hubs.join(rows, leaders.toDF(end, f"{end}_root"), end)
+    between = rows.where("a_root <> b_root")
+    return Links.store(
+        between.selectExpr("least(a_root, b_root) a", "greatest(a_root, b_root) b").distinct()
+    )
+
+
+def _leaders(links: Links, partitions: int, seed: int) -> DataFrame:
+    """``(id, root)``: the first in random order of the piece in which a task sees the vertex."""
 
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
+            return
+        arcs = pa.Table.from_batches(batches)
+        encoded = pa.concat_arrays(arcs["src"].chunks + arcs["dst"].chunks).dictionary_encode()
+        ends = encoded.indices.to_numpy()
+        draws = np.empty(len(encoded.dictionary), np.int64)
+        draws[ends] = np.concatenate([arcs["src_draw"], arcs["dst_draw"]])
+        by_draw = np.argsort(draws)
+        src, dst = np.split(np.argsort(by_draw)[ends], 2)
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """``(id, root)``: the first in random order among each vertex and its neighbours."""
-    earlier = F.when(random_bits(seed, "src") < random_bits(seed, "dst"), F.col("src"))
-    offers = both_ways(links).select(*named(id="src", offer=F.coalesce(earlier, "dst")))
-    return offers.groupBy("id").agg(F.min_by("offer", random_bits(seed, "offer")).alias("root"))
+        root = np.arange(len(by_draw))
+        x, y = src, dst
+        while len(x):
+            np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+            while not np.array_equal(root[root], root):
+                root = root[root]
+            apart = root[x] != root[y]
+            x, y = root[x[apart]], root[y[apart]]
+
+        ids, own = encoded.dictionary.take(by_draw), np.flatnonzero(np.bincount(src))
+        yield pa.record_batch({"id": ids.take(own), "root": ids.take(root[own])})
+
+    hubs, id_type = links.hubs, dict(links.rows.dtypes)["a"]
+    draws = named(src_draw=random_bits(seed, "src"), dst_draw=random_bits(seed, "dst"))
+    leaders = (
+        hubs.spread(both_ways(links.rows), "src")
+        .repartition(partitions, "src", *hubs.shard_columns)
+        .select("src", "dst", *draws)
+        .mapInArrow(lead, f"id {id_type}, root {id_type}")
+    )
+    # A hub's links are spread over many tasks, and any one of their answers will do.
+    return leaders.groupBy("id").agg(*named(root="min(root)")) if hubs else leaders

@@ -6,10 +6,11 @@ from edgewise.functions.expressions import named, stack
 from edgewise.graph import Graph
 from edgewise.links import both_ways
 from edgewise.operators.messages import Rule, propagate
-from edgewise.operators.triangles import find_triangles
+from edgewise.operators.triangles import triangle_list
 from edgewise.plans.scratch import store
 
 _SIDES = (("a", "b"), ("a", "c"), ("b", "c"))
+_MAX_WEAK_SHARE = 0.2
 
 
 def k_core(graph: Graph, k: int) -> DataFrame:
@@ -31,23 +32,37 @@ def k_core(graph: Graph, k: int) -> DataFrame:
 def k_truss(graph: Graph, min_support: int) -> DataFrame:
     """``(a, b, support)`` for the largest link set in which all lie in so many triangles.
 
-    The triangles are listed once. Each pass then drops those that have a weak side.
+    The triangles are listed once. Each pass subtracts those that have a weak side from the
+    support of their other sides, so it shuffles only what is being peeled away. When that
+    has become much, the list is cut down to the triangles that remain.
     """
     if min_support < 1:
         raise ValueError(f"min_support must be at least 1, got {min_support}")
-    corners = find_triangles(graph.links).selectExpr("sort_array(array(u, v, w)) AS ids")
-    triangles = store(corners.selectExpr("ids[0] AS a", "ids[1] AS b", "ids[2] AS c"))
+    is_weak = f"support < {min_support}"
+    triangles = store(triangle_list(graph).select("a", "b", "c"))
+    hubs = triangles.hot_keys("a", "b")
     while True:
-        sides = triangles.rows.select(stack(*({"a": x, "b": y} for x, y in _SIDES)))
-        is_weak = f"support < {min_support}"
-        supported = sides.groupBy("a", "b").agg(*named(support="count(1)"))
-        links = store(supported, weak=f"count_if({is_weak})")
-        if not links.metrics["weak"]:
-            return links.rows
-        weak = links.rows.where(is_weak).select("a", "b")
-        kept = triangles.rows
+        links = store(_support(triangles.rows), weak=f"count_if({is_weak})")
+        weak, weak_count = links.rows.where(is_weak), links.metrics["weak"]
+        while weak_count <= _MAX_WEAK_SHARE * links.count:
+            broken = hubs.join(_sides(triangles.rows), weak, ["x", "y"], "semi")
+            lost = _support(broken.select("a", "b", "c").distinct()).toDF("x", "y", "lost")
+            touched = links.rows.join(lost, ["x", "y"]).selectExpr("x", "y", "support - lost support")
+            weaker = store(touched, weak=f"count_if({is_weak})")
+            if weaker.metrics["weak"] == weak_count:
+                untouched = links.rows.join(weaker.rows, ["x", "y"], "anti")
+                return untouched.union(weaker.rows).where(f"NOT {is_weak}").toDF("a", "b", "support")
+            weak, weak_count = weaker.rows.where(is_weak), weaker.metrics["weak"]
+        intact = triangles.rows
         for side in _SIDES:
-            kept = kept.join(weak.toDF(*side), list(side), "anti")
-        previous, triangles = triangles, store(kept)
-        previous.discard()
-        links.discard()
+            intact = hubs.join(intact, weak.toDF(*side, "support"), side, "anti")
+        triangles = store(intact)
+
+
+def _sides(triangles: DataFrame) -> DataFrame:
+    """Each triangle ``a < b < c`` three times, once with each side as ``x < y``."""
+    return triangles.select("a", "b", "c", stack(*({"x": x, "y": y} for x, y in _SIDES)))
+
+
+def _support(triangles: DataFrame) -> DataFrame:
+    return _sides(triangles).groupBy("x", "y").agg(*named(support="count(1)"))

@@ -3,13 +3,12 @@
 Parallel edges count once. A self-loop counts once in each direction.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.functions.expressions import named, stack
 from edgewise.graph import HAS_BOTH_ENDS, Graph, edge_ends
+from edgewise.plans.relational import union_padded
 
 DIRECTIONS = ("out", "in")
 
@@ -136,10 +135,7 @@ def graph_summary(edge_rows: DataFrame, listed: DataFrame) -> DataFrame:
             )
         )
     )
-    counts = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        [row_counts, edge_counts, vertex_counts],
-    )
+    counts = union_padded(row_counts, edge_counts, vertex_counts)
     order = (
         "vertices",
         "edges",

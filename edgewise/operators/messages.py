@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.functions.expressions import Expression, as_column, as_columns, named, stack
@@ -83,17 +83,18 @@ def propagate(
         check_rounds(max_rounds)
     attributes = other_columns(start, "id", *per)
     _check_names(start, edges, rule, attributes)
-    progress = {"running": F.bool_or("_active"), "stopped": F.bool_or(as_column(stop_when))}
-    first = {"round": F.lit(0), "_active": as_column(rule.senders)}
-    state = store(start.withColumns(first), **progress)
+    active = F.col("_changed") & as_column(rule.senders)
+    progress = {"running": F.bool_or(active), "stopped": F.bool_or(as_column(stop_when))}
+    state = store(start.selectExpr("*", "0 AS _changed_in", "true AS _changed"), **progress)
     with edge_loop(edges, max(state.count, expected_rows)) as loop:
-        step = _round_of(rule, loop, ["id", *per], attributes)
+        step = _round_of(rule, loop, active, per, attributes)
         remaining = float("inf") if max_rounds is None else max_rounds
         while remaining and state.metrics["running"] and not state.metrics["stopped"]:
             stride = min(remaining, ROUNDS_PER_CHECKPOINT)
             state = loop.advance(state.rows, step, stride, **progress)
             remaining -= stride
-    return state.rows.select(*start.columns, "round")
+    present = state.rows.where("_changed_in IS NOT NULL")
+    return present.select(*start.columns, *named(round="_changed_in"))
 
 
 def _check_names(start: DataFrame, edges: DataFrame, rule: Rule, attributes: list[str]) -> None:
@@ -104,57 +105,38 @@ def _check_names(start: DataFrame, edges: DataFrame, rule: Rule, attributes: lis
         raise ValueError(f"the vertex columns {clash} share a name with an edge or message column")
 
 
-def _round_of(rule: Rule, loop: EdgeLoop, keys: list[str], attributes: list[str]) -> Step:
+def _round_of(
+    rule: Rule, loop: EdgeLoop, active: Column, per: Sequence[str], attributes: list[str]
+) -> Step:
     """One round as a single shuffle.
 
     Each vertex mails its own row to itself along with its messages. Joining the
     messages back to the state instead would double the plan with every round.
     """
-    sending, accepted = F.col("_sending"), F.col("_accepted")
-    kept = [*attributes, "round"]
-    roles = [F.expr("*"), F.expr("explode(if(_active, array(false, true), array(false))) _sending")]
+    keys = [F.expr(key) for key in ("id", *per)]
+    kept = [*attributes, "_changed_in"]
+    roles = F.when(active, F.expr("array(false, true)")).otherwise(F.expr("array(false)"))
+    with_roles = [F.expr("*"), F.explode(roles).alias("_sending")]
+
+    is_own, is_message = F.expr("dst IS NULL"), F.expr("dst IS NOT NULL")
+    messages = as_columns({**rule.send, "round": "_changed_in + 1"})
     mail = named(
-        id="if(_sending, dst, id)",
-        **{key: key for key in keys[1:]},
-        **{name: F.when(~sending, F.col(name)) for name in kept},
-        **{name: F.when(sending, value) for name, value in as_columns(rule.send).items()},
-        _now="if(_sending, round + 1, NULL)",
-    )
-    receivers = [F.col(key) for key in keys]
-    inbox = named(
-        **{name: F.first(name, ignorenulls=True) for name in kept},
-        **rule.combine,
-        _now="max(_now)",
+        id="coalesce(dst, id)",
+        **{key: key for key in per},
+        **{name: F.when(is_own, F.col(name)) for name in kept},
+        **{name: F.when(is_message, value) for name, value in messages.items()},
     )
-    accepts = F.isnotnull("_now") & as_column(rule.accept)
-    decision = {
-        "_accepted": accepts,
-        "round": F.when(accepts, F.col("_now")).otherwise(F.col("round")),
-    }
-    updates = as_columns(rule.update)
-    updated = [
-        *receivers,
-        *(
-            F.when(accepted, updates[name]).otherwise(F.col(name)).alias(name)
-            if name in updates
-            else F.col(name)
-            for name in kept
-        ),
-        accepted.alias("_active"),
-    ]
-    active = F.col("_active") & as_column(rule.senders)
+    own_row = {name: F.first(name, ignorenulls=True) for name in kept}
+    inbox = named(**own_row, **rule.combine, round="max(round)")
+
+    accepts = F.isnotnull("round") & as_column(rule.accept)
+    values = {name: F.col(name) for name in kept}
+    for name, new in as_columns({**rule.update, "_changed_in": "round"}).items():
+        values[name] = F.when(accepts, new).otherwise(values[name])
+    updated = [*keys, *named(**values, _changed=accepts)]
 
     def step(state: DataFrame) -> DataFrame:
-        return (
-            loop.out_edges(state.select(roles), "left", where="_sending")
-            .where("NOT _sending OR dst IS NOT NULL")
-            .select(mail)
-            .groupBy(receivers)
-            .agg(*inbox)
-            .withColumns(decision)
-            .where("round IS NOT NULL")
-            .select(updated)
-            .withColumn("_active", active)
-        )
+        sent = loop.out_edges(state.select(with_roles), "left", where="_sending").select(mail)
+        return sent.groupBy(keys).agg(*inbox).select(updated)
 
     return step

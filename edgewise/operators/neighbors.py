@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from edgewise.functions.expressions import named, stack
 from edgewise.graph import Graph
 from edgewise.links import both_ways, link_rows
+from edgewise.plans.relational import union_padded
 
 Direction = Literal["out", "in", "either"]
 
@@ -67,7 +68,7 @@ def neighbor_multiplicity(graph: Graph) -> DataFrame:
 
 def neighbor_counts(graph: Graph) -> DataFrame:
     """``(id, neighbors)`` for every vertex: how many distinct neighbours it has."""
-    rows = neighbor_multiplicity(graph).unionByName(graph.vertex_ids, allowMissingColumns=True)
+    rows = union_padded(neighbor_multiplicity(graph), graph.vertex_ids)
     return rows.groupBy("id").agg(*named(neighbors="count(neighbor)"))
 
 

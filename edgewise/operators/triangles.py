@@ -9,6 +9,8 @@ from edgewise.functions.draws import DEFAULT_SEED, check_probability, uniform
 from edgewise.functions.expressions import named, stack
 from edgewise.graph import Graph
 from edgewise.links import Links
+from edgewise.plans.relational import union_padded
+from edgewise.plans.scratch import store
 
 
 def find_triangles(links: Links, side: str = "0", max_neighbors: int | None = None) -> DataFrame:
@@ -22,7 +24,7 @@ def find_triangles(links: Links, side: str = "0", max_neighbors: int | None = No
     others, whatever its degree, so those lists fit in a row. The triangles at a link
     u -> v are what v's list shares with the part of u's list that follows v.
     """
-    uphill = _uphill_lists(links, side)
+    uphill = store(_uphill_lists(links, side)).rows
     lowest = uphill if max_neighbors is None else uphill.where(f"neighbors <= {max_neighbors}")
     open_sides = (
         lowest.selectExpr("*", "posexplode(ids) AS (position, v)")
@@ -166,7 +168,7 @@ def common_neighbors(graph: Graph) -> DataFrame:
         stack(side("u", "v", "uw", "vw"), side("u", "w", "uv", "vw"), side("v", "w", "uv", "uw"))
     )
     return (
-        sides.unionByName(graph.links.rows, allowMissingColumns=True)
+        union_padded(sides, graph.links.rows)
         .groupBy("a", "b")
         .agg(
             *named(

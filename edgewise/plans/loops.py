@@ -36,10 +36,10 @@ _STEADY_PLANS = {
 _EDGE_SHARD = "_edge_shard"
 
 
-def partitions_for(spark: SparkSession, rows: int) -> int:
+def partitions_for(spark: SparkSession, rows: int, at_least: int = 2) -> int:
     """Enough partitions to use all cores and keep tasks in memory, but no near-empty ones."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_ROWS_PER_TASK))
-    return max(2, worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
+    return max(at_least, worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
 
 
 def check_rounds(rounds: int) -> None:
@@ -93,14 +93,14 @@ class EdgeLoop:
 
 
 @contextmanager
-def edge_loop(edges: DataFrame, state_rows: int = 0) -> Iterator[EdgeLoop]:
+def edge_loop(edges: DataFrame | Stored, state_rows: int = 0) -> Iterator[EdgeLoop]:
     """Lay out ``(src, dst, ...)`` rows by ``src`` for a loop, and release them afterwards.
 
     The edges of a hub are spread over all partitions. A lost partition is rebuilt
     from a copy in the shared folder. `state_rows` is the expected size of the state.
     """
-    spark = edges.sparkSession
-    stored = store(edges)
+    stored = edges if isinstance(edges, Stored) else store(edges)
+    spark = stored.rows.sparkSession
     partitions = partitions_for(spark, stored.count + state_rows)
     settings = {**_STEADY_PLANS, "spark.sql.shuffle.partitions": str(partitions)}
     with session_settings(spark, settings):
@@ -112,4 +112,5 @@ def edge_loop(edges: DataFrame, state_rows: int = 0) -> Iterator[EdgeLoop]:
             yield EdgeLoop(cached, hubs)
         finally:
             cached.unpersist()
-            stored.discard()
+            if stored is not edges:
+                stored.discard()

@@ -1,4 +1,6 @@
-"""The first few rows of each key."""
+"""Table operations that several operators share."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -11,3 +13,11 @@ def top_per_key(rows: DataFrame, key: str, order: str, k: int) -> DataFrame:
     """Keep each key's first `k` rows in the SQL sort `order`, numbered from 1 as ``rank``."""
     rank = f"row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rank"
     return rows.selectExpr("*", rank).where(f"rank <= {k}")
+
+
+def union_padded(*tables: DataFrame) -> DataFrame:
+    """All rows of all tables, by column name, with null for the columns that a table lacks.
+
+    One aggregate over such a union does the work of several outer joins in one shuffle.
+    """
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)

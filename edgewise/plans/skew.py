@@ -1,16 +1,17 @@
 """Joins that stay balanced when a few keys hold most of the rows.
 
 Adaptive execution splits a skewed join only when both sides come straight from a
-shuffle. A join of edges to degrees, labels or any other aggregate does not, so
-hubs are salted here: their rows are spread over all partitions, and the few rows
-that they are joined to are copied to each.
+shuffle. A join of edges to degrees, labels or any other aggregate does not, so hubs
+are salted here: their rows are spread over shards in proportion to their number,
+and the few rows that they are joined to are copied to each shard.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,27 +20,30 @@ HOT_KEY_ROWS = "spark.edgewise.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 500_000
 
 SHARD = "_shard"
-_GRID_ROW = "_grid_row"
+_OTHER_SHARD = "_other_shard"
 
+# A key beyond the hottest so many holds less than a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
 _SAMPLES_PER_HOT_KEY = 200
 
+# Shards reach partitions by their hash, so only many small ones fall evenly.
+_SHARDS_PER_HOT_KEY = 8
+_MAX_SHARDS = 4**9
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys to spread, and the number of shards to spread each over.
+    """The number of shards for each hot key, by the key's hash.
 
-    They only steer rows to tasks. A join gives the same rows whichever keys are listed.
+    It only steers rows to tasks. A join gives the same rows whichever keys are listed.
     """
 
-    hashes: tuple[int, ...] = ()
-    shards: int = 1
+    shards: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def find(cls, rows: DataFrame, *columns: str, row_count: int | None = None) -> HotKeys:
         """Find, from a sample, the values that fill `HOT_KEY_ROWS` rows of these columns."""
-        conf = rows.sparkSession.conf
-        threshold = int(conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+        threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
         if row_count is not None and row_count < threshold:
             return cls()
         fraction = min(1.0, _SAMPLES_PER_HOT_KEY / threshold)
@@ -48,16 +52,15 @@ class HotKeys:
             .sample(fraction, seed=0)
             .select(F.explode(F.array(*map(F.xxhash64, columns))).alias("hash"))
             .groupBy("hash")
-            .count()
-            .where(f"count >= {threshold * fraction}")
-            .orderBy(F.desc("count"))
+            .agg(F.expr(f"count(1) / {threshold * fraction}D AS heat"))
+            .where("heat >= 1")
+            .orderBy(F.desc("heat"))
             .take(_MAX_HOT_KEYS)
         )
-        shards = int(conf.get("spark.sql.shuffle.partitions"))
-        return cls(tuple(row.hash for row in hottest), shards)
+        return cls({row.hash: _shard_count(row.heat) for row in hottest})
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.shards)
 
     @property
     def shard_columns(self) -> list[str]:
@@ -68,15 +71,14 @@ class HotKeys:
         """Assign each row of a hot key to a shard, by a hash of `by` or of the whole row."""
         if not self:
             return rows
-        shard = F.pmod(F.xxhash64(*(by or rows.columns)), self.shards).cast("int")
-        return rows.withColumn(SHARD, F.when(self._holds(key), shard).otherwise(0))
+        shard = F.pmod(F.xxhash64(*(by or rows.columns)), self._shards_of(key))
+        return rows.withColumn(SHARD, shard.cast("int"))
 
     def copy(self, lookup: DataFrame, key: str) -> DataFrame:
         """Repeat each row of a hot key for every shard."""
         if not self:
             return lookup
-        last = F.when(self._holds(key), self.shards - 1).otherwise(0)
-        return lookup.withColumn(SHARD, F.explode(F.sequence(F.lit(0), last)))
+        return lookup.withColumn(SHARD, F.explode(F.sequence(F.lit(0), self._shards_of(key) - 1)))
 
     def join(
         self,
@@ -95,19 +97,31 @@ class HotKeys:
         spread = self.spread(rows, keys[0], by)
         return spread.join(self.copy(lookup, keys[0]), [*keys, SHARD], how).drop(SHARD)
 
-    def join_many(self, left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-        """An inner join in which a key may be hot on either side, or on both.
+    def _shards_of(self, key: str) -> Column:
+        tiers = defaultdict(list)
+        for key_hash, count in self.shards.items():
+            tiers[count].append(f"{key_hash}L")
+        cases = (
+            f"WHEN xxhash64(`{key}`) IN ({', '.join(hashes)}) THEN {count}"
+            for count, hashes in tiers.items()
+        )
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+
 
-        The shards form a grid. A left row goes to one row of it and a right row to one
-        column, so each two meet exactly once.
-        """
-        if not self:
-            return left.join(right, key)
-        axis = HotKeys(self.hashes, math.isqrt(self.shards) + 1)
-        left = axis.spread(left, key).withColumnRenamed(SHARD, _GRID_ROW)
-        right_columns = right.columns
-        right = axis.copy(right, key).withColumnRenamed(SHARD, _GRID_ROW)
-        return axis.join(right, left, [key, _GRID_ROW], by=right_columns).drop(_GRID_ROW)
-
-    def _holds(self, key: str) -> Column:
-        return F.expr(f"xxhash64(`{key}`) IN ({', '.join(f'{h}L' for h in self.hashes)})")
+def _shard_count(heat: float) -> int:
+    """A power of four, so that a few set lookups tell the count of any key."""
+    return min(4 ** math.ceil(math.log(heat * _SHARDS_PER_HOT_KEY, 4)), _MAX_SHARDS)
+
+
+def join_both_skewed(
+    left: DataFrame, hot_in_left: HotKeys, right: DataFrame, hot_in_right: HotKeys, key: str
+) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both.
+
+    The shards of a key form a grid. A left row goes to one row of it and a right row to
+    one column, so each two meet exactly once.
+    """
+    keys = [key, _OTHER_SHARD] if hot_in_right else [key]
+    copied = hot_in_right.copy(left, key).withColumnRenamed(SHARD, _OTHER_SHARD)
+    spread = hot_in_right.spread(right, key).withColumnRenamed(SHARD, _OTHER_SHARD)
+    return hot_in_left.join(copied, spread, keys, by=left.columns).drop(_OTHER_SHARD)
