@@ -18,8 +18,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="edgewise", description="Graph analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             kind = parameter.annotation if parameter.annotation in (int, float) else str
@@ -30,9 +30,7 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(
                     option, type=kind, default=parameter.default, help="default: %(default)s"
                 )
-        command.add_argument(
-            "--save", metavar="PATH", help="write the result to a new Parquet folder, not the screen"
-        )
+        command.add_argument("--save", metavar="PATH", help="write the result to this new folder")
     return parser
 
 

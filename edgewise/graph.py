@@ -96,6 +96,11 @@ class Graph:
         """Build a graph from ``(src, dst)`` pairs held in memory."""
         return cls.from_edges(edges_from_pairs(spark, pairs))
 
+    @property
+    def id_type(self) -> str:
+        """The SQL type of the ids."""
+        return edge_id_type(self.edges)
+
     @property
     def vertex_ids(self) -> DataFrame:
         """``(id)`` for every vertex."""
@@ -152,12 +157,13 @@ class Graph:
         """The edges, with the attributes of their ends as ``src_attr`` and ``dst_attr``."""
         described = self.vertices if self.described is None else self.described
         attributes = F.struct(*(other_columns(described, "id") or ["id"]))
-        # Copies of one edge hash alike, so the partition that they come from parts them.
-        spread = ["src", "dst", F.spark_partition_id()]
         rows = self.edges
+        if self.hubs:
+            # Copies of one edge hash alike, so the partition that they come from parts them.
+            rows = rows.withColumn("_partition", F.spark_partition_id())
         for end in ("src", "dst"):
             lookup = described.select(*named(**{end: "id", f"{end}_attr": attributes}))
-            rows = self.hubs.join(rows, lookup, end, "left", by=spread)
+            rows = self.hubs.join(rows, lookup, end, "left", by=["src", "dst", "_partition"])
         return rows.select(*self.edges.columns, "src_attr", "dst_attr")
 
     def filter_edges(self, test: Expression) -> Graph:

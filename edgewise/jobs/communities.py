@@ -9,7 +9,7 @@ from edgewise.operators.labels import DEFAULT_ROUNDS
 from edgewise.plans.scratch import scratch_path
 
 WITH_COMMUNITIES = f"""{WITH_ACCOUNTS},
-ballots AS (SELECT * FROM (SELECT * FROM neighbors UNION ALL SELECT id, id, 0 FROM vertices)),
+ballots AS (SELECT * FROM neighbors UNION ALL SELECT id, id, 0 FROM vertices),
 history(round, id, label) AS (
     SELECT 0, id, id FROM vertices
     UNION ALL
@@ -23,7 +23,9 @@ labelled_edges AS (
     FROM edges JOIN communities s ON s.id = src JOIN communities d ON d.id = dst)"""
 
 
-def label_propagation(spark: SparkSession, data_dir: str, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
+def label_propagation(
+    spark: SparkSession, data_dir: str, rounds: int = DEFAULT_ROUNDS
+) -> DataFrame:
     """Find communities by letting every account adopt its neighbours' commonest label."""
     return labels.label_propagation(account_graph(spark, data_dir), rounds)
 

@@ -114,7 +114,9 @@ UNION ALL
 SELECT id, NULL, NULL FROM vertices WHERE id NOT IN (SELECT unnest([src, dst]) FROM kept)"""
 
 
-def sample_edges(spark: SparkSession, data_dir: str, p: float = 0.5, seed: int = DEFAULT_SEED) -> DataFrame:
+def sample_edges(
+    spark: SparkSession, data_dir: str, p: float = 0.5, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Draw a repeatable random sample of the distinct links."""
     return link_graph(spark, data_dir).sample_edges(p, seed).distinct_edges
 

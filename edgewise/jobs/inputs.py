@@ -46,7 +46,8 @@ def route_graph(spark: SparkSession, data_dir: str) -> Graph:
 WITH_ROUTES = """
 WITH RECURSIVE
 edge_rows AS (SELECT * FROM weighted_edges WHERE src IS NOT NULL AND dst IS NOT NULL),
-edges AS (SELECT src, dst, min(weight) AS weight FROM edge_rows WHERE isfinite(weight) GROUP BY ALL),
+edges AS (
+    SELECT src, dst, min(weight) AS weight FROM edge_rows WHERE isfinite(weight) GROUP BY ALL),
 vertices AS (SELECT DISTINCT unnest([src, dst]) AS id FROM edge_rows)"""
 
 

@@ -28,7 +28,8 @@ def predict_labels(graph: Graph, training: DataFrame) -> DataFrame:
 
     None uses the vertex's own label. A vertex with no label around it gets the commonest.
     """
-    vertices = store(graph.vertex_ids.join(training.selectExpr("id", "label own"), "id", "left")).rows
+    own_labels = training.selectExpr("id", "label AS own")
+    vertices = store(graph.vertex_ids.join(own_labels, "id", "left")).rows
     labelled = vertices.where("own IS NOT NULL")
     priors = labelled.groupBy(*named(label="own")).agg(*named(prior="ln(count(1))"))
     evidence = store(_evidence(graph.links, labelled))

@@ -51,13 +51,13 @@ def local_clustering(graph: Graph) -> DataFrame:
         graph.edges.where("src = dst").selectExpr("src AS id", "1 AS loops"),
         graph.vertex_ids,
     )
-    totals = {name: f"coalesce(sum({name}), 0)" for name in _TALLIES}
+    totals = named(**{name: f"coalesce(sum({name}), 0)" for name in _TALLIES})
     measures = named(
         coefficient=_per_ordered_pair("edge_products + if(loops > 0, edges, 0)"),
         directed=_per_ordered_pair("opposite_edges"),
         undirected=_per_ordered_pair("2 * triangles"),
     )
-    return rows.groupBy("id").agg(*named(**totals)).select("id", "neighbors", "triangles", *measures)
+    return rows.groupBy("id").agg(*totals).select("id", "neighbors", "triangles", *measures)
 
 
 def clustering_coefficient(graph: Graph) -> DataFrame:

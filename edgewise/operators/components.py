@@ -43,7 +43,8 @@ def component_roots(links: Links) -> Stored:
 
     roots = levels.pop()
     for level in reversed(levels):
-        joined = level.hot_keys("root").join(level.rows, roots.rows.toDF("root", "top"), "root", "left")
+        tops = roots.rows.toDF("root", "top")
+        joined = level.hot_keys("root").join(level.rows, tops, "root", "left")
         roots = store(joined.selectExpr("id", "coalesce(top, root) AS root"))
     return roots
 

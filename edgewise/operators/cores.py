@@ -10,6 +10,7 @@ from edgewise.operators.triangles import triangle_list
 from edgewise.plans.scratch import store
 
 _SIDES = (("a", "b"), ("a", "c"), ("b", "c"))
+_LINK = ["x", "y"]
 _MAX_WEAK_SHARE = 0.2
 
 
@@ -42,27 +43,29 @@ def k_truss(graph: Graph, min_support: int) -> DataFrame:
     triangles = store(triangle_list(graph).select("a", "b", "c"))
     hubs = triangles.hot_keys("a", "b")
     while True:
-        links = store(_support(triangles.rows), weak=f"count_if({is_weak})")
-        weak, weak_count = links.rows.where(is_weak), links.metrics["weak"]
-        while weak_count <= _MAX_WEAK_SHARE * links.count:
-            broken = hubs.join(_sides(triangles.rows), weak, ["x", "y"], "semi")
-            lost = _support(broken.select("a", "b", "c").distinct()).toDF("x", "y", "lost")
-            touched = links.rows.join(lost, ["x", "y"]).selectExpr("x", "y", "support - lost support")
-            weaker = store(touched, weak=f"count_if({is_weak})")
-            if weaker.metrics["weak"] == weak_count:
-                untouched = links.rows.join(weaker.rows, ["x", "y"], "anti")
-                return untouched.union(weaker.rows).where(f"NOT {is_weak}").toDF("a", "b", "support")
-            weak, weak_count = weaker.rows.where(is_weak), weaker.metrics["weak"]
-        intact = triangles.rows
+        links = revised = store(_support(triangles.rows), weak=f"count_if({is_weak})")
+        while (weak_count := revised.metrics["weak"]) <= _MAX_WEAK_SHARE * links.count:
+            broken = hubs.join(_sides(triangles.rows), revised.rows.where(is_weak), _LINK, "semi")
+            revised = store(_subtract(links.rows, broken), weak=f"count_if({is_weak})")
+            if revised.metrics["weak"] == weak_count:
+                final = links.rows.join(revised.rows, _LINK, "anti").union(revised.rows)
+                return final.where(f"NOT {is_weak}").toDF("a", "b", "support")
+        intact, weak = triangles.rows, revised.rows.where(is_weak).select(_LINK)
         for side in _SIDES:
-            intact = hubs.join(intact, weak.toDF(*side, "support"), side, "anti")
+            intact = hubs.join(intact, weak.toDF(*side), side, "anti")
         triangles = store(intact)
 
 
+def _subtract(links: DataFrame, broken: DataFrame) -> DataFrame:
+    """The support that is left to the sides of the broken triangles."""
+    lost = _support(broken.select("a", "b", "c").distinct()).toDF(*_LINK, "lost")
+    return links.join(lost, _LINK).selectExpr(*_LINK, "support - lost AS support")
+
+
 def _sides(triangles: DataFrame) -> DataFrame:
     """Each triangle ``a < b < c`` three times, once with each side as ``x < y``."""
     return triangles.select("a", "b", "c", stack(*({"x": x, "y": y} for x, y in _SIDES)))
 
 
 def _support(triangles: DataFrame) -> DataFrame:
-    return _sides(triangles).groupBy("x", "y").agg(*named(support="count(1)"))
+    return _sides(triangles).groupBy(_LINK).agg(*named(support="count(1)"))

@@ -25,10 +25,9 @@ def in_degrees(graph: Graph) -> DataFrame:
 
 def count_ends(edges: DataFrame, *per: str) -> DataFrame:
     """``(*per, id, out_degree, in_degree)`` over the rows of an edge table as they are."""
-    ends = edges.select(*per, stack({"id": "src", "leaves": "true"}, {"id": "dst", "leaves": "false"}))
-    return ends.groupBy(*per, "id").agg(
-        *named(out_degree="count_if(leaves)", in_degree="count_if(NOT leaves)")
-    )
+    ends = stack({"id": "src", "leaves": "true"}, {"id": "dst", "leaves": "false"})
+    degrees = named(out_degree="count_if(leaves)", in_degree="count_if(NOT leaves)")
+    return edges.select(*per, ends).groupBy(*per, "id").agg(*degrees)
 
 
 def vertex_degrees(graph: Graph) -> DataFrame:

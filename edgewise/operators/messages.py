@@ -42,7 +42,8 @@ class Rule:
 
     Attributes:
         send: The columns of a message, from the sender's attributes and the edge's.
-        combine: Aggregates over the messages that a vertex gets in one round.
+        combine: Aggregates of those columns over the messages that a vertex gets in a round.
+            They also see rows in which all are null, so write ``count(x)``, not ``count(1)``.
         accept: Whether the vertex changes, from its attributes and the aggregates.
         update: Its new attributes if so. These may also use the current ``round``.
         senders: Which of the vertices that changed send in the next round.

@@ -26,8 +26,7 @@ def _incident(graph: Graph, direction: Direction) -> DataFrame:
 
 def adjacency_lists(graph: Graph, direction: Direction = "out") -> DataFrame:
     """`neighbor_ids` without the empty lists."""
-    # Partial lists are no smaller than their rows, so the rows are shuffled as they are.
-    by_vertex = _incident(graph, direction).repartition("id").groupBy("id")
+    by_vertex = _incident(graph, direction).groupBy("id")
     return by_vertex.agg(*named(neighbors="sort_array(collect_list(neighbor))"))
 
 

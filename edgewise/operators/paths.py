@@ -40,17 +40,17 @@ _BEST_ROUTE = Rule(
 )
 
 
-def _least_distance(vertex_count: int) -> Rule:
+def _least_distance(vertex_count: int, priority: str = "distance + weight") -> Rule:
     """Relax edges, and notice negative cycles long before `vertex_count` rounds prove them.
 
     A path remembers one vertex that it passed, its anchor, and renews it at every power
     of two, as in Brent's cycle detection. A path that improves on its own anchor has
-    gone round a negative cycle.
+    gone round a negative cycle. `priority` decides among equally short paths.
     """
     looped = f"best_anchor = id OR round >= {vertex_count}"
     return Rule(
-        send={"offer": "distance + weight", "offer_anchor": "anchor"},
-        combine={"best": "min(offer)", "best_anchor": "min_by(offer_anchor, offer)"},
+        send={"offer": "distance + weight", "offer_anchor": "anchor", "priority": priority},
+        combine={"best": "min(offer)", "best_anchor": "min_by(offer_anchor, priority)"},
         accept="distance IS NULL OR best < distance",
         update={
             "distance": f"if({looped}, {_UNBOUNDED}, best)",
@@ -128,8 +128,9 @@ def negative_cycle_vertices(graph: Graph, weight: str = "weight") -> DataFrame:
     edges = travelable_edges(graph.edges, weight)
     vertices = store(graph.vertex_ids)
     start = vertices.rows.selectExpr("id", "0D AS distance", "id AS anchor")
-    lowered = propagate(start, edges, _least_distance(vertices.count))
-    return lowered.where(_IS_UNBOUNDED).select("id")
+    # The search goes on past the first cycle, so a retried task must break ties as before.
+    rule = _least_distance(vertices.count, priority="struct(distance + weight, anchor)")
+    return propagate(start, edges, rule).where(_IS_UNBOUNDED).select("id")
 
 
 def hop_counts(graph: Graph, source: VertexId) -> DataFrame:

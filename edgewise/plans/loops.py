@@ -20,8 +20,10 @@ Step = Callable[[DataFrame], DataFrame]
 # writes; more cost longer planning and more to recompute after an executor is lost.
 ROUNDS_PER_CHECKPOINT = 6
 
+ROWS_PER_TASK = "spark.edgewise.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 2_000_000
+
 _MIN_ROWS_PER_TASK = 20_000
-_MAX_ROWS_PER_TASK = 2_000_000
 
 # Every round should run the same plan: a merge join with the edges where they lie.
 # Adaptive execution would coalesce the state away from the edges' partitioning, and
@@ -39,7 +41,8 @@ _EDGE_SHARD = "_edge_shard"
 def partitions_for(spark: SparkSession, rows: int, at_least: int = 2) -> int:
     """Enough partitions to use all cores and keep tasks in memory, but no near-empty ones."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_ROWS_PER_TASK))
-    return max(at_least, worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
+    rows_per_task = int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+    return max(at_least, worthwhile, math.ceil(rows / rows_per_task))
 
 
 def check_rounds(rounds: int) -> None:

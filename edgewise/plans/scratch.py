@@ -10,6 +10,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -22,6 +25,7 @@ from edgewise.sources.folders import Folder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
+_stored_in_scope: ContextVar[list[Stored] | None] = ContextVar("stored_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -79,4 +83,23 @@ def store(table: DataFrame, **metrics: Expression) -> Stored:
     table.observe(observation, *named(_count="count(1)", **metrics)).write.parquet(path)
     measured = dict(observation.get)
     count = measured.pop("_count")
-    return Stored(spark.read.schema(table.schema).parquet(path), count, measured, path)
+    stored = Stored(spark.read.schema(table.schema).parquet(path), count, measured, path)
+    if (scope := _stored_in_scope.get()) is not None:
+        scope.append(stored)
+    return stored
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard what this thread stores within a block, so that a long session stays tidy.
+
+    The results and graphs that were made in the block must not be used after it.
+    """
+    tables: list[Stored] = []
+    outer = _stored_in_scope.set(tables)
+    try:
+        yield
+    finally:
+        _stored_in_scope.reset(outer)
+        for table in tables:
+            table.discard()

@@ -1,23 +1,46 @@
 """Session settings that hold for the length of a block."""
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
+_lock = threading.Lock()
+
+# Per session and key: the original value, then that of each open block, oldest first.
+_layers: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings, and put back those that were changed when the block ends."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    changed = [key for key, value in settings.items() if before[key] != value]
+    """Apply SQL settings until the block ends.
+
+    Blocks on different threads may overlap in any order. The newest open block wins, and
+    the original values return when the last one ends.
+    """
+    with ExitStack() as overrides:
+        for key, value in settings.items():
+            overrides.enter_context(_override(spark, key, value))
+        yield
+
+
+@contextmanager
+def _override(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    block = object()
+    with _lock:
+        original = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        layers = _layers.setdefault((spark, key), {None: original})
+        layers[block] = value
     try:
-        for key in changed:
-            spark.conf.set(key, settings[key])
         yield
     finally:
-        for key in changed:
-            if before[key] is None:
+        with _lock:
+            del layers[block]
+            if len(layers) == 1:
+                del _layers[spark, key]
+            if (restored := next(reversed(layers.values()))) is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, before[key])
+                spark.conf.set(key, restored)

@@ -8,15 +8,17 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
+from edgewise.plans.loops import partitions_for
 from edgewise.sources.text import append_lines
 from edgewise.streaming.view import StreamView
 
 
 def backfill_rows(view: StreamView, table: DataFrame, inbox: str, batches: int) -> None:
-    """Deliver a table to `inbox` as Parquet files."""
+    """Deliver a table to `inbox` as Parquet files, sizing the view's state to it."""
+    state_partitions = partitions_for(view.spark, table.count())
     for rows in _slices(table, batches):
         rows.write.mode("append").parquet(inbox)
-        view.catch_up(view.spark.readStream.schema(table.schema).parquet(inbox))
+        view.catch_up(view.spark.readStream.schema(table.schema).parquet(inbox), state_partitions)
 
 
 def backfill_lines(view: StreamView, table: DataFrame, inbox: str, batches: int) -> None:

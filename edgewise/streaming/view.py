@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from edgewise.plans.scratch import store
+from edgewise.plans.scratch import scratch_scope, store
 from edgewise.plans.settings import session_settings
 
 # No row is too late to count, so streaming state never expires. RocksDB keeps it on disk.
@@ -44,19 +44,28 @@ class StreamView(ABC):
     def result(self) -> DataFrame:
         """The stored result as it is now."""
 
-    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Follow a stream in the background. `trigger` is as for ``DataStreamWriter``."""
+    def start(
+        self, stream: DataFrame, state_partitions: int | None = None, **trigger: Any
+    ) -> StreamingQuery:
+        """Follow a stream in the background. `trigger` is as for ``DataStreamWriter``.
+
+        The first start fixes the number of `state_partitions` for good. It defaults to the
+        session's number of shuffle partitions.
+        """
+        settings = dict(_STATE_ON_DISK)
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = self.prepare(stream).writeStream.foreachBatch(self._on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        with session_settings(stream.sparkSession, _STATE_ON_DISK):
+        with session_settings(stream.sparkSession, settings):
             return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Process all that has arrived so far, then stop."""
         self._failure = None
         try:
-            self.start(stream, availableNow=True).awaitTermination()
+            self.start(stream, state_partitions, availableNow=True).awaitTermination()
         except StreamingQueryException:
             if self._failure is None:
                 raise
@@ -65,11 +74,9 @@ class StreamView(ABC):
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Storing the batch runs its stateful operators exactly once, even on a redelivery
         # that the tables ignore, and tells the planner how small it is.
-        stored = store(rows)
         try:
-            self.update(batch_id + 1, stored.rows_in(self.spark))
+            with scratch_scope():
+                self.update(batch_id + 1, store(rows).rows_in(self.spark))
         except Exception as failure:
             self._failure = failure
             raise
-        finally:
-            stored.discard()

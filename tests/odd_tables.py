@@ -42,7 +42,8 @@ def _rows():
         return sometimes(START + timedelta(hours=rng.randrange(72)))
 
     pairs = random_pairs(1, vertices=24, edges=150, hub_share=0.3)
-    pairs += [(-5, HUGE), (HUGE, 1), (1, -5), (40, 41), (50, 50), (60, None), (None, 3), (None, None)]
+    pairs += [(-5, HUGE), (HUGE, 1), (1, -5), (40, 41), (50, 50)]
+    pairs += [(60, None), (None, 3), (None, None)]
     links = [(*pair, sometimes(rng.randint(1, 4)), moment()) for pair in pairs + pairs[::3]]
     links += links[:5] * 10
     changes = [
@@ -82,6 +83,7 @@ def write_odd_tables(folder, empty=False):
     for table in vars(tables).values():
         if isinstance(table, tables.Table):
             schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
-            records = [] if empty else [dict(zip(table.columns, row)) for row in content[table.name]]
+            rows = [] if empty else content[table.name]
+            records = [dict(zip(table.columns, row)) for row in rows]
             pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{table.name}.parquet")
     return str(folder)

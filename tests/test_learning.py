@@ -71,7 +71,8 @@ def test_predicted_links_are_new_ranked_and_repeatable_on_odd_rows(spark, salted
     for src in vertices:
         ranked = sorted((-score, dst, rank) for s, dst, score, rank in result if s == src)
         assert [rank for _, _, rank in ranked] == list(range(1, 11))[: len(ranked)]
-        assert all(dst in vertices and dst != src and (src, dst) not in edges for _, dst, _ in ranked)
+        for _, dst, _ in ranked:
+            assert dst in vertices and dst != src and (src, dst) not in edges
 
 
 def test_an_empty_graph_gives_no_predictions(spark, empty_dir):

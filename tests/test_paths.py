@@ -10,6 +10,7 @@ from edgewise.jobs import paths as jobs
 from edgewise.operators import paths
 from edgewise.operators.pagerank import pagerank
 from edgewise.operators.triangles import triangle_count
+from edgewise.plans.loops import EdgeLoop
 from edgewise.sources.random_graph import lognormal_graph
 from tests import brute_force
 from tests.helpers import (
@@ -28,6 +29,19 @@ from tests.helpers import (
 ROUTES = [(1, 2, 5), (1, 2, 2), (2, 3, 1), (1, 3, 9), (3, 3, 4), (3, 4, 0), (5, 1, 1)]
 
 
+@pytest.fixture
+def at_most_60_rounds(monkeypatch):
+    """Fail a search that waits for one round per vertex to prove a negative cycle."""
+    advance, strides = EdgeLoop.advance, []
+
+    def counted(loop, state, step, rounds, **metrics):
+        strides.append(rounds)
+        assert sum(strides) <= 60
+        return advance(loop, state, step, rounds, **metrics)
+
+    monkeypatch.setattr(EdgeLoop, "advance", counted)
+
+
 def test_the_cheapest_parallel_edge_counts(spark):
     found = paths.shortest_paths(weighted_graph(spark, ROUTES, isolated=[6]), 1)
     assert as_dict(found) == {1: 0, 2: 2, 3: 3, 4: 3, 5: INF, 6: INF}
@@ -38,7 +52,8 @@ def test_an_unknown_source_reaches_nothing(spark):
 
 
 def test_only_finite_weights_can_be_travelled(spark):
-    graph = weighted_graph(spark, [(1, 2, NAN), (1, 3, INF), (1, 4, -INF), (1, 5, None), (1, 6, -2)])
+    edges = [(1, 2, NAN), (1, 3, INF), (1, 4, -INF), (1, 5, None), (1, 6, -2)]
+    graph = weighted_graph(spark, edges)
     assert as_dict(paths.shortest_paths(graph, 1)) == {1: 0, 2: INF, 3: INF, 4: INF, 5: INF, 6: -2}
 
 
@@ -48,7 +63,7 @@ def test_edges_need_a_numeric_weight(spark):
 
 
 @pytest.mark.parametrize("closing_edge", [(4, 2, -2), (4, 4, -0.25), (4, 1, -4)])
-def test_a_reachable_negative_cycle_fails_long_before_one_round_per_vertex(spark, closing_edge):
+def test_a_reachable_negative_cycle_fails_early(spark, at_most_60_rounds, closing_edge):
     graph = weighted_graph(spark, [*ROUTES, closing_edge], isolated=range(100, 5000))
     with pytest.raises(NegativeCycleError):
         paths.shortest_paths(graph, 1)
@@ -73,7 +88,7 @@ def behind_negative_cycles(edges):
     return [(vertex,) for vertex, distance in lowered.items() if distance == -INF]
 
 
-def test_negative_cycle_vertices_match_brute_force_on_many_small_graphs(spark, salted):
+def test_negative_cycle_vertices_match_brute_force(spark, salted, at_most_60_rounds):
     rng = random.Random(3)
     edges = [
         (100 * piece + src, 100 * piece + dst, rng.choice([-2, -1, 0, 1, 1, 2, 3]))
@@ -107,7 +122,8 @@ def test_the_random_graph_follows_its_laws(spark, size):
     law = NormalDist(4, 1.3)
     below = np.array([law.cdf(math.log(d + 1)) for d in range(size)]) / law.cdf(math.log(size))
     assert degrees.max() < size
-    assert np.abs(np.bincount(degrees, minlength=size).cumsum() / size - below).max() < 2 / size**0.5
+    drawn = np.bincount(degrees, minlength=size).cumsum() / size
+    assert np.abs(drawn - below).max() < 2 / size**0.5
     targets = np.bincount(edges["dst"], minlength=size).cumsum() / len(edges)
     assert np.abs(targets - np.arange(1, size + 1) / size).max() < 2 / len(edges) ** 0.5
 

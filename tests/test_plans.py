@@ -1,5 +1,6 @@
 """The properties of plans that only matter at scale."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from edgewise.jobs import degrees, graphs, neighbors
 from edgewise.plans.loops import edge_loop, partitions_for
-from edgewise.plans.scratch import shared_folder, store
+from edgewise.plans.scratch import scratch_scope, shared_folder, store
 from edgewise.plans.settings import session_settings
 from edgewise.plans.skew import HOT_KEY_ROWS, HotKeys, join_both_skewed
 from tests.helpers import CYCLE, graph_of, rows
@@ -114,6 +115,25 @@ def test_steps_are_stored_in_the_shared_folder_and_can_be_freed(spark):
     assert not any(file.exists() for file in files)
 
 
+def test_a_scope_frees_only_what_was_stored_in_it(spark):
+    outside = store(spark.range(3))
+    with scratch_scope():
+        files = [Path(urlparse(file).path) for file in store(spark.range(3)).rows.inputFiles()]
+    assert files and not any(file.exists() for file in files)
+    assert outside.rows.count() == 3
+
+
+def test_overlapping_settings_may_end_in_any_order(spark):
+    key = "spark.sql.shuffle.partitions"
+    original, first, second = spark.conf.get(key), ExitStack(), ExitStack()
+    first.enter_context(session_settings(spark, {key: "3"}))
+    second.enter_context(session_settings(spark, {key: "5"}))
+    first.close()
+    assert spark.conf.get(key) == "5"
+    second.close()
+    assert spark.conf.get(key) == original
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -1,9 +1,11 @@
+from heapq import nlargest
+
 import numpy as np
 import pytest
 
 from edgewise.jobs import similarity as jobs
 from edgewise.operators.pairs import pair_graph
-from edgewise.operators.simrank import simrank, simrank_adjacency
+from edgewise.operators.simrank import Settings, simrank, simrank_adjacency
 from edgewise.operators.simrank_index import SimRankIndex
 from edgewise.operators.simrank_search import most_similar
 from tests import brute_force
@@ -20,7 +22,7 @@ DIAMOND = [(0, 1), (0, 3), (1, 2), (2, 1), (2, 3), (3, 1)]
     ],
 )
 def test_known_scores(spark, diagonal, expected):
-    scores = as_dict(simrank(graph_of(spark, DIAMOND, isolated=[9]), diagonal=diagonal))
+    scores = as_dict(simrank(graph_of(spark, DIAMOND, isolated=[9]), Settings(diagonal=diagonal)))
     assert [scores[1, 2], scores[1, 3], scores[2, 3]] == pytest.approx(expected, abs=1e-9)
     assert all(score == scores[b, a] for (a, b), score in scores.items())
     assert ((0, 0) in scores) == ((9, 9) in scores) == (diagonal == "pinned")
@@ -35,14 +37,14 @@ def test_known_scores(spark, diagonal, expected):
     ],
 )
 def test_an_acyclic_graph_loses_its_scores(spark, rounds, expected):
-    assert rows(simrank(graph_of(spark, FORK), rounds=rounds)) == expected
+    assert rows(simrank(graph_of(spark, FORK), Settings(rounds=rounds))) == expected
 
 
 @pytest.mark.parametrize("diagonal", ["propagated", "pinned"])
 def test_large_and_small_components_match_brute_force(spark, salted, diagonal):
     pairs = random_pairs(2, vertices=16, edges=28, hub_share=0.3)
     pairs += [(src + 100, dst + 100) for src, dst in DIAMOND] + [(200, 200)]
-    found = simrank(graph_of(spark, pairs), 0.6, 4, diagonal, max_dense_vertices=5)
+    found = simrank(graph_of(spark, pairs), Settings(0.6, 4, diagonal), max_dense_vertices=5)
     expected = brute_force.simrank(pairs, 4, 0.6, diagonal == "pinned")
     assert as_dict(found) == pytest.approx(expected, rel=1e-12)
 
@@ -57,9 +59,9 @@ def test_dividing_by_list_length_can_exceed_one(spark, max_dense_vertices):
 
 
 @pytest.mark.parametrize("settings", [{"decay": 0}, {"rounds": -1}, {"diagonal": "other"}])
-def test_wrong_settings_are_refused(spark, settings):
+def test_wrong_settings_are_refused(settings):
     with pytest.raises(ValueError):
-        simrank(graph_of(spark, FORK), **settings)
+        Settings(**settings)
 
 
 def test_a_graph_of_several_tiles_gives_each_pair_once(spark):
@@ -71,7 +73,7 @@ def test_a_graph_of_several_tiles_gives_each_pair_once(spark):
 @pytest.mark.parametrize("diagonal", ["propagated", "pinned"])
 def test_an_index_that_leaves_little_out_is_nearly_exact(spark, salted, diagonal):
     pairs = random_pairs(4, vertices=14, edges=24)
-    index = SimRankIndex.build(graph_of(spark, pairs), 0.7, 4, diagonal, min_chance=1e-4)
+    index = SimRankIndex.build(graph_of(spark, pairs), Settings(0.7, 4, diagonal), min_chance=1e-4)
     asked = [(a, b) for a in range(15) for b in range(a)]
     expected = brute_force.simrank(pairs, 4, 0.7, diagonal == "pinned")
     found = as_dict(index.pair_scores(table(spark, asked, "a bigint, b bigint")))
@@ -91,22 +93,19 @@ def top_k_errors(result, pairs, k, rounds=10):
 
 def test_the_search_without_slack_finds_the_best_estimates_behind_a_hub(spark, salted):
     pairs = random_pairs(9, vertices=40, edges=90) + [(0, v) for v in range(1, 50)]
-    index = SimRankIndex.build(graph_of(spark, pairs), rounds=3)
+    index = SimRankIndex.build(graph_of(spark, pairs), Settings(rounds=3))
     everyone = [(a, b) for a in range(50) for b in range(50) if a != b]
     estimates = as_dict(index.pair_scores(table(spark, everyone, "a bigint, b bigint")))
     found = most_similar(index, 2, slack=0, unproven_share=0, max_quiet_visitors=12)
-    expected = {
-        (a, rank): score
-        for a in range(50)
-        for rank, score in enumerate(sorted(estimates[a, b] for b in range(50) if b != a)[:-3:-1], 1)
-        if score > 0
-    }
+    best = {a: nlargest(2, (estimates[a, b] for b in range(50) if b != a)) for a in range(50)}
+    expected = {(a, n): score for a in best for n, score in enumerate(best[a], 1) if score > 0}
     assert as_dict(found.select("a", "rank", "score")) == pytest.approx(expected, abs=1e-6)
 
 
 def test_large_close_knit_groups_keep_their_scores(spark):
     pairs = random_pairs(1, vertices=70, edges=2500)
-    result = most_similar(SimRankIndex.build(graph_of(spark, pairs), rounds=6), 5).collect()
+    index = SimRankIndex.build(graph_of(spark, pairs), Settings(rounds=6))
+    result = most_similar(index, 5).collect()
     assert top_k_errors(result, pairs, 5, rounds=6).max() < 0.03
 
 

@@ -136,7 +136,8 @@ def test_the_distribution_survives_a_crash_and_ignores_repeats(deliver, crash_on
 def test_triangles_are_right_after_every_batch_and_a_crash(deliver, crash_once_in):
     pairs = random_pairs(3, vertices=14, edges=70)
     first, second = pairs[::2], pairs[1::2] + [(b, a) for a, b in pairs[::4]]
-    assert as_dict(deliver(TriangleCounts, PAIRS, first).result()) == brute_force.triangles_at(first)
+    view = deliver(TriangleCounts, PAIRS, first)
+    assert as_dict(view.result()) == brute_force.triangles_at(first)
     crash_once_in("links")
     with pytest.raises(InterruptedError):
         deliver(TriangleCounts, PAIRS, second)

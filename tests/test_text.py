@@ -47,7 +47,8 @@ def test_adjacency_lines_are_parsed_verbatim(spark):
         ("a::b", "no_list", None, None),
         ("a:b,b:c", "ok", "a", ["b", "b"]),
     ]
-    assert rows(parse_lines(table(spark, [row[:1] for row in expected], "value string"))) == expected
+    lines = table(spark, [row[:1] for row in expected], "value string")
+    assert rows(parse_lines(lines)) == expected
 
 
 def test_only_lf_cr_and_crlf_end_a_line(spark, folder_with):

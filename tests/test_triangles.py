@@ -85,8 +85,8 @@ def test_only_the_directed_estimate_runs_high_on_mutual_triangles(spark):
 
 
 def test_the_undirected_estimate_ignores_direction_and_repeats(spark, sample_dir):
-    reversed_pairs = [(dst, src) for src, dst in link_pairs(sample_dir)]
-    again = triangles.triangle_estimate_undirected(graph_of(spark, reversed_pairs), [0.1, 0.25, 0.5])
+    backwards = graph_of(spark, [(dst, src) for src, dst in link_pairs(sample_dir)])
+    again = triangles.triangle_estimate_undirected(backwards, [0.1, 0.25, 0.5])
     first = rows(jobs.triangle_estimate_undirected(spark, sample_dir))
     assert first == [(round(100 * rate), *rest) for rate, *rest in rows(again)]
 
