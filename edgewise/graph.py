@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from edgewise.functions.draws import DEFAULT_SEED, check_probability, uniform
 from edgewise.functions.expressions import Expression, as_column, as_columns, named
 from edgewise.links import Links, link_rows
+from edgewise.plans.relational import union_padded
 from edgewise.plans.skew import HotKeys
 from edgewise.schema import edge_id_type, other_columns, require_columns
 
@@ -55,13 +56,15 @@ class Graph:
     """Vertices ``(id, ...)`` and edges ``(src, dst, ...)``, with BIGINT or STRING ids.
 
     Ids are unique and every edge end is a vertex; `from_edges` makes it so for raw
-    tables. Parallel edges and self-loops are allowed. `described`, if given, is the
-    part of `vertices` outside which all attributes are null, and cheaper to read.
+    tables. Parallel edges and self-loops are allowed.
+
+    `register`, if given, is a part of `vertices` such that all others are edge ends without
+    attributes. An operator that reads the edges anyway then need not collect their ends.
     """
 
     vertices: DataFrame
     edges: DataFrame
-    described: DataFrame | None = None
+    register: DataFrame | None = None
 
     def __post_init__(self) -> None:
         require_columns(self.vertices, "vertices", id=edge_id_type(self.edges))
@@ -80,16 +83,15 @@ class Graph:
         """
         id_type = edge_id_type(edges)
         edges = edges.where(HAS_BOTH_ENDS)
+        ends = edge_ends(edges)
+        listed = ends.limit(0) if vertices is None else vertices
+        require_columns(listed, "vertices", id=id_type)
+        listed = listed.where("id IS NOT NULL")
+        if listed.columns == ["id"] and not defaults:
+            return cls(ends.union(listed).distinct(), edges, register=listed)
         constants = {name: F.lit(value) for name, value in (defaults or {}).items()}
-        if vertices is None:
-            return cls(edge_ends(edges).distinct().withColumns(constants), edges)
-        require_columns(vertices, "vertices", id=id_type)
-        listed = vertices.where("id IS NOT NULL")
-        if listed.columns == ["id"] and not constants:
-            return cls(edge_ends(edges).union(listed).distinct(), edges)
-        unlisted = edge_ends(edges).distinct().join(listed, "id", "anti").withColumns(constants)
-        everyone = listed.unionByName(unlisted, allowMissingColumns=True)
-        return cls(everyone, edges, described=None if constants else listed)
+        unlisted = ends.distinct().join(listed, "id", "anti").withColumns(constants)
+        return cls(union_padded(listed, unlisted), edges, register=None if defaults else listed)
 
     @classmethod
     def from_pairs(cls, spark: SparkSession, pairs: Pairs) -> Graph:
@@ -106,6 +108,17 @@ class Graph:
         """``(id)`` for every vertex."""
         return self.vertices.select("id")
 
+    @property
+    def registered(self) -> DataFrame:
+        """Vertex rows among which are all that have an attribute or lack an edge."""
+        return self.vertices if self.register is None else self.register
+
+    @property
+    def ids_beside_links(self) -> DataFrame:
+        """``(id)`` rows, at most two each, that make all vertices with the ends of `links`."""
+        looped = self.edges.where("src = dst").select("src").distinct()
+        return self.registered.select("id").union(looped)
+
     @property
     def distinct_edges(self) -> DataFrame:
         """``(src, dst)`` once per directed pair."""
@@ -155,25 +168,24 @@ class Graph:
 
     def triplets(self) -> DataFrame:
         """The edges, with the attributes of their ends as ``src_attr`` and ``dst_attr``."""
-        described = self.vertices if self.described is None else self.described
-        attributes = F.struct(*(other_columns(described, "id") or ["id"]))
+        attributes = F.struct(*other_columns(self.vertices, "id"))
         rows = self.edges
         if self.hubs:
             # Copies of one edge hash alike, so the partition that they come from parts them.
             rows = rows.withColumn("_partition", F.spark_partition_id())
         for end in ("src", "dst"):
-            lookup = described.select(*named(**{end: "id", f"{end}_attr": attributes}))
+            lookup = self.registered.select(*named(**{end: "id", f"{end}_attr": attributes}))
             rows = self.hubs.join(rows, lookup, end, "left", by=["src", "dst", "_partition"])
         return rows.select(*self.edges.columns, "src_attr", "dst_attr")
 
     def filter_edges(self, test: Expression) -> Graph:
         """Keep the edges that pass a test on their own columns. All vertices stay."""
-        return replace(self, edges=self.edges.where(as_column(test)))
+        return Graph(self.vertices, self.edges.where(as_column(test)))
 
     def subgraph(self, test: Expression) -> Graph:
         """Keep the edges whose row of `triplets` passes a test. All vertices stay."""
         kept = self.triplets().where(as_column(test))
-        return replace(self, edges=kept.select(*self.edges.columns))
+        return Graph(self.vertices, kept.select(*self.edges.columns))
 
     def drop_self_loops(self) -> Graph:
         """Remove the edges from a vertex to itself."""

@@ -41,7 +41,10 @@ class Links:
         stored = store(rows)
         return cls(stored.rows, stored.count, stored.hot_keys("a", "b"))
 
+    def ends(self) -> DataFrame:
+        """Two rows ``(id)`` per link, one for each end."""
+        return self.rows.selectExpr("explode(array(a, b)) AS id")
+
     def neighbor_counts(self) -> DataFrame:
         """``(id, neighbors)`` for every end of a link."""
-        ends = self.rows.selectExpr("explode(array(a, b)) AS id")
-        return ends.groupBy("id").agg(*named(neighbors="count(1)"))
+        return self.ends().groupBy("id").agg(*named(neighbors="count(1)"))

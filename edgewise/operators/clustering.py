@@ -7,10 +7,8 @@ from edgewise.functions.draws import DEFAULT_SEED, uniform, uniform_index
 from edgewise.functions.expressions import named, stack
 from edgewise.graph import Graph
 from edgewise.links import Links, both_ways
-from edgewise.operators.triangles import count_corners, find_triangles
-from edgewise.plans.relational import union_padded
-
-_TALLIES = ("neighbors", "edges", "loops", "triangles", "edge_products", "opposite_edges")
+from edgewise.operators.triangles import corners, find_triangles
+from edgewise.plans.relational import sum_by_id
 
 
 def _per_ordered_pair(total: str) -> str:
@@ -38,26 +36,25 @@ def local_clustering(graph: Graph) -> DataFrame:
             "opposite_edges": opposite,
         }
 
-    corners = find_triangles(graph.links, "ways").select(
+    at_corners = find_triangles(graph.links, "ways").select(
         stack(
             corner("u", "uv", "uw", "vw"),
             corner("v", "uv", "vw", "uw"),
             corner("w", "uw", "vw", "uv"),
         )
     )
-    rows = union_padded(
-        corners,
+    totals = sum_by_id(
+        at_corners,
         graph.links.rows.selectExpr("explode(array(a, b)) id", "1 neighbors", "ways edges"),
         graph.edges.where("src = dst").selectExpr("src AS id", "1 AS loops"),
-        graph.vertex_ids,
+        graph.registered.select("id"),
     )
-    totals = named(**{name: f"coalesce(sum({name}), 0)" for name in _TALLIES})
     measures = named(
         coefficient=_per_ordered_pair("edge_products + if(loops > 0, edges, 0)"),
         directed=_per_ordered_pair("opposite_edges"),
         undirected=_per_ordered_pair("2 * triangles"),
     )
-    return rows.groupBy("id").agg(*totals).select("id", "neighbors", "triangles", *measures)
+    return totals.select("id", "neighbors", "triangles", *measures)
 
 
 def clustering_coefficient(graph: Graph) -> DataFrame:
@@ -112,16 +109,11 @@ def approx_clustering(
         raise ValueError("exact_up_to and samples must be at least 1")
     links = graph.links
     counts = links.neighbor_counts()
-    exact = count_corners(find_triangles(links, max_neighbors=exact_up_to))
+    exact = corners(find_triangles(links, max_neighbors=exact_up_to))
     sampled = _closed_share(links, counts.where(f"neighbors > {exact_up_to}"), samples, seed)
     estimate = f"if(neighbors > {exact_up_to}, share, {_per_ordered_pair('2 * triangles')})"
-    return (
-        graph.vertex_ids.join(counts, "id", "left")
-        .join(exact, "id", "left")
-        .join(sampled, "id", "left")
-        .fillna(0, ["neighbors", "triangles", "share"])
-        .select("id", "neighbors", *named(estimate=estimate))
-    )
+    totals = sum_by_id(counts, exact, sampled, graph.ids_beside_links)
+    return totals.select("id", "neighbors", *named(estimate=estimate))
 
 
 def _closed_share(links: Links, centers: DataFrame, samples: int, seed: int) -> DataFrame:

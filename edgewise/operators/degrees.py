@@ -25,9 +25,14 @@ def in_degrees(graph: Graph) -> DataFrame:
 
 def count_ends(edges: DataFrame, *per: str) -> DataFrame:
     """``(*per, id, out_degree, in_degree)`` over the rows of an edge table as they are."""
-    ends = stack({"id": "src", "leaves": "true"}, {"id": "dst", "leaves": "false"})
     degrees = named(out_degree="count_if(leaves)", in_degree="count_if(NOT leaves)")
-    return edges.select(*per, ends).groupBy(*per, "id").agg(*degrees)
+    return _ends(edges, *per).groupBy(*per, "id").agg(*degrees)
+
+
+def _ends(edges: DataFrame, *columns: str) -> DataFrame:
+    """``(*columns, id, leaves)`` for both ends of each edge."""
+    ends = stack({"id": "src", "leaves": "true"}, {"id": "dst", "leaves": "false"})
+    return edges.select(*columns, ends)
 
 
 def vertex_degrees(graph: Graph) -> DataFrame:
@@ -41,9 +46,8 @@ def degree_distribution(graph: Graph) -> DataFrame:
 
     Vertices without an outgoing edge count only in the divisor of the fraction.
     """
-    ends = graph.distinct_edges.selectExpr("src AS id", "1 AS edges")
-    everyone = graph.vertices.selectExpr("id", "0 AS edges")
-    degrees = ends.union(everyone).groupBy("id").agg(*named(degree="sum(edges)"))
+    ends = union_padded(_ends(graph.distinct_edges), graph.registered.select("id"))
+    degrees = ends.groupBy("id").agg(*named(degree="count_if(leaves)"))
     return with_fractions(degrees.groupBy("degree").agg(*named(vertices="count(1)")))
 
 

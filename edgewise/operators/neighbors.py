@@ -67,7 +67,7 @@ def neighbor_multiplicity(graph: Graph) -> DataFrame:
 
 def neighbor_counts(graph: Graph) -> DataFrame:
     """``(id, neighbors)`` for every vertex: how many distinct neighbours it has."""
-    rows = union_padded(neighbor_multiplicity(graph), graph.vertex_ids)
+    rows = union_padded(neighbor_multiplicity(graph), graph.ids_beside_links)
     return rows.groupBy("id").agg(*named(neighbors="count(neighbor)"))
 
 

@@ -9,7 +9,7 @@ from edgewise.functions.draws import DEFAULT_SEED, check_probability, uniform
 from edgewise.functions.expressions import named, stack
 from edgewise.graph import Graph
 from edgewise.links import Links
-from edgewise.plans.relational import union_padded
+from edgewise.plans.relational import sum_by_id, union_padded
 from edgewise.plans.scratch import store
 
 
@@ -75,10 +75,9 @@ def _uphill_lists(links: Links, side: str) -> DataFrame:
     )
 
 
-def count_corners(triangles: DataFrame) -> DataFrame:
-    """``(id, triangles)`` for the corners of the rows of `find_triangles`."""
-    corners = triangles.selectExpr("explode(array(u, v, w)) AS id")
-    return corners.groupBy("id").agg(*named(triangles="count(1)"))
+def corners(triangles: DataFrame) -> DataFrame:
+    """``(id, triangles)`` with a 1 for each corner of each row of `find_triangles`."""
+    return triangles.selectExpr("explode(array(u, v, w)) AS id", "1L AS triangles")
 
 
 def triangle_list(graph: Graph) -> DataFrame:
@@ -98,8 +97,8 @@ def triangle_count(graph: Graph) -> DataFrame:
 
 def triangles_per_vertex(graph: Graph) -> DataFrame:
     """``(id, triangles)`` for every vertex."""
-    counts = count_corners(find_triangles(graph.links))
-    return graph.vertex_ids.join(counts, "id", "left").fillna({"triangles": 0})
+    links = graph.links
+    return sum_by_id(corners(find_triangles(links)), links.ends(), graph.ids_beside_links)
 
 
 def triangle_estimate(graph: Graph, p: float, seed: int = DEFAULT_SEED) -> DataFrame:

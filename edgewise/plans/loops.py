@@ -59,6 +59,10 @@ class EdgeLoop:
         self._hubs = hubs
         self._latest: Stored | None = None
 
+    def sources(self) -> DataFrame:
+        """``(id)`` for each vertex that an edge leaves."""
+        return self._edges.selectExpr("src AS id").distinct()
+
     def out_edges(self, state: DataFrame, how: str = "inner", where: str = "true") -> DataFrame:
         """Join the state rows that pass `where` to the edges that leave their ``id``."""
         same_shard = f"{SHARD} = {_EDGE_SHARD}" if self._hubs else "true"
@@ -84,6 +88,9 @@ class EdgeLoop:
 
     def repeat(self, state: DataFrame, step: Step, rounds: int) -> DataFrame:
         """Apply `step` so many times, skipping ahead once the state recurs."""
+        check_rounds(rounds)
+        if rounds == 0:
+            return store(state).rows
         fingerprint = None
         while rounds > 0:
             stride = min(rounds, ROUNDS_PER_CHECKPOINT)

@@ -4,6 +4,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from edgewise.functions.expressions import named
+from edgewise.schema import other_columns
+
 # Up to this limit Spark picks the first rows inside each map task, before the shuffle
 # (spark.sql.optimizer.windowGroupLimitThreshold), so a hot key never meets in one task.
 MAX_PARTIAL_TOP = 1000
@@ -21,3 +24,10 @@ def union_padded(*tables: DataFrame) -> DataFrame:
     One aggregate over such a union does the work of several outer joins in one shuffle.
     """
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
+def sum_by_id(*tables: DataFrame) -> DataFrame:
+    """One row per ``id`` of any table, with the sum of every other column; 0 if it has none."""
+    rows = union_padded(*tables)
+    totals = {column: f"coalesce(sum({column}), 0)" for column in other_columns(rows, "id")}
+    return rows.groupBy("id").agg(*named(**totals))

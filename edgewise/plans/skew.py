@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = "spark.edgewise.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 500_000
+DEFAULT_HOT_KEY_ROWS = 250_000
 
 SHARD = "_shard"
 _OTHER_SHARD = "_other_shard"
@@ -26,6 +26,9 @@ _OTHER_SHARD = "_other_shard"
 _MAX_HOT_KEYS = 10_000
 _SAMPLES_PER_HOT_KEY = 200
 
+# A table that could hold fewer hot keys than this is small enough for any task.
+_SMALL_TABLE = 4
+
 # Shards reach partitions by their hash, so only many small ones fall evenly.
 _SHARDS_PER_HOT_KEY = 8
 _MAX_SHARDS = 4**9
@@ -44,7 +47,7 @@ class HotKeys:
     def find(cls, rows: DataFrame, *columns: str, row_count: int | None = None) -> HotKeys:
         """Find, from a sample, the values that fill `HOT_KEY_ROWS` rows of these columns."""
         threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-        if row_count is not None and row_count < threshold:
+        if row_count is not None and row_count < _SMALL_TABLE * threshold:
             return cls()
         fraction = min(1.0, _SAMPLES_PER_HOT_KEY / threshold)
         hottest = (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.graph import HAS_BOTH_ENDS
 from edgewise.links import Links
-from edgewise.operators.triangles import count_corners, find_triangles
+from edgewise.operators.triangles import corners, find_triangles
 from edgewise.plans.skew import HotKeys
 from edgewise.schema import require_columns
 from edgewise.sources.batch_tables import KeyedTable, summed_by
@@ -36,7 +36,7 @@ class TriangleCounts(StreamView):
         old = _touching(self._links.read(before=batch), ends)
         nearby = new.selectExpr("*", "true AS is_new").union(old.selectExpr("*", "false"))
         closed = find_triangles(Links.store(nearby), "is_new").where("uv OR uw OR vw")
-        self._counts.upsert(batch, count_corners(closed).union(ends.selectExpr("id", "0L")))
+        self._counts.upsert(batch, corners(closed).union(ends.selectExpr("id", "0L")))
         self._links.upsert(batch, new)
 
     def result(self) -> DataFrame:
