@@ -58,8 +58,9 @@ class Graph:
     Ids are unique and every edge end is a vertex; `from_edges` makes it so for raw
     tables. Parallel edges and self-loops are allowed.
 
-    `register`, if given, is a part of `vertices` such that all others are edge ends without
-    attributes. An operator that reads the edges anyway then need not collect their ends.
+    `register` holds at least the vertices that have an attribute or lack an edge, and by
+    default all. An operator that reads the edges anyway uses it in place of `vertices`,
+    which may take a pass over the edges to compute.
     """
 
     vertices: DataFrame
@@ -68,6 +69,8 @@ class Graph:
 
     def __post_init__(self) -> None:
         require_columns(self.vertices, "vertices", id=edge_id_type(self.edges))
+        if self.register is None:
+            object.__setattr__(self, "register", self.vertices)
 
     @classmethod
     def from_edges(
@@ -108,16 +111,11 @@ class Graph:
         """``(id)`` for every vertex."""
         return self.vertices.select("id")
 
-    @property
-    def registered(self) -> DataFrame:
-        """Vertex rows among which are all that have an attribute or lack an edge."""
-        return self.vertices if self.register is None else self.register
-
     @property
     def ids_beside_links(self) -> DataFrame:
-        """``(id)`` rows, at most two each, that make all vertices with the ends of `links`."""
+        """``(id)`` for at least the vertices that `links` lacks; an id may come twice."""
         looped = self.edges.where("src = dst").select("src").distinct()
-        return self.registered.select("id").union(looped)
+        return self.register.select("id").union(looped)
 
     @property
     def distinct_edges(self) -> DataFrame:
@@ -174,7 +172,7 @@ class Graph:
             # Copies of one edge hash alike, so the partition that they come from parts them.
             rows = rows.withColumn("_partition", F.spark_partition_id())
         for end in ("src", "dst"):
-            lookup = self.registered.select(*named(**{end: "id", f"{end}_attr": attributes}))
+            lookup = self.register.select(*named(**{end: "id", f"{end}_attr": attributes}))
             rows = self.hubs.join(rows, lookup, end, "left", by=["src", "dst", "_partition"])
         return rows.select(*self.edges.columns, "src_attr", "dst_attr")
 

@@ -32,6 +32,30 @@ def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 VERTEX_DEGREES_SQL = f"{WITH_DEGREES} SELECT * FROM degrees"
 
 
+def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the accounts that each account links to."""
+    return degrees.out_degrees(link_graph(spark, data_dir))
+
+
+OUT_DEGREES_SQL = f"{WITH_DEGREES} SELECT id, degree FROM degrees WHERE direction = 'out'"
+
+
+def in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the accounts that link to each account."""
+    return degrees.in_degrees(link_graph(spark, data_dir))
+
+
+IN_DEGREES_SQL = f"{WITH_DEGREES} SELECT id, degree FROM degrees WHERE direction = 'in'"
+
+
+def vertex_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the accounts that are registered or linked."""
+    return account_graph(spark, data_dir).vertex_count()
+
+
+VERTEX_COUNT_SQL = f"{WITH_ACCOUNTS} SELECT count(*) AS vertices FROM vertices"
+
+
 def degree_assortativity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether well-linked accounts tend to link to other well-linked ones."""
     return degrees.degree_assortativity(link_graph(spark, data_dir))

@@ -47,14 +47,17 @@ EDGE_MULTIPLICITY_SQL = f"""{WITH_ACCOUNTS}
 SELECT src, dst, count(*) AS multiplicity FROM edge_rows GROUP BY ALL"""
 
 
-def apply_edge_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def apply_edge_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch: int = 1
+) -> DataFrame:
     """Store the links, merge the change feed into them, and return the final table.
 
-    Running it again on the same folder, also after a stop, gives the same table.
+    Running it again on the same folder, also after a stop, gives the same table. To merge
+    a later feed into it, pass the next `batch` number.
     """
     table = EdgeTable(spark, output or scratch_path(spark, "edges"))
     table.load(GRAPH_EDGES.read(spark, data_dir))
-    table.apply(1, EDGE_CHANGES.read(spark, data_dir))
+    table.apply(batch, EDGE_CHANGES.read(spark, data_dir))
     return table.edges()
 
 

@@ -47,7 +47,7 @@ def local_clustering(graph: Graph) -> DataFrame:
         at_corners,
         graph.links.rows.selectExpr("explode(array(a, b)) id", "1 neighbors", "ways edges"),
         graph.edges.where("src = dst").selectExpr("src AS id", "1 AS loops"),
-        graph.registered.select("id"),
+        graph.register.select("id"),
     )
     measures = named(
         coefficient=_per_ordered_pair("edge_products + if(loops > 0, edges, 0)"),

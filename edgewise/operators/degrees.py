@@ -46,7 +46,7 @@ def degree_distribution(graph: Graph) -> DataFrame:
 
     Vertices without an outgoing edge count only in the divisor of the fraction.
     """
-    ends = union_padded(_ends(graph.distinct_edges), graph.registered.select("id"))
+    ends = union_padded(_ends(graph.distinct_edges), graph.register.select("id"))
     degrees = ends.groupBy("id").agg(*named(degree="count_if(leaves)"))
     return with_fractions(degrees.groupBy("degree").agg(*named(vertices="count(1)")))
 

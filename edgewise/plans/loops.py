@@ -20,6 +20,9 @@ Step = Callable[[DataFrame], DataFrame]
 # writes; more cost longer planning and more to recompute after an executor is lost.
 ROUNDS_PER_CHECKPOINT = 6
 
+# An aggregate that tells tables of distinct rows apart, whatever their order.
+FINGERPRINT = "bit_xor(xxhash64(*))"
+
 ROWS_PER_TASK = "spark.edgewise.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 2_000_000
 
@@ -94,7 +97,7 @@ class EdgeLoop:
         fingerprint = None
         while rounds > 0:
             stride = min(rounds, ROUNDS_PER_CHECKPOINT)
-            stored = self.advance(state, step, stride, fingerprint="bit_xor(xxhash64(*))")
+            stored = self.advance(state, step, stride, fingerprint=FINGERPRINT)
             rounds -= stride
             if stored.metrics["fingerprint"] == fingerprint:
                 rounds %= stride
@@ -106,7 +109,7 @@ class EdgeLoop:
 def edge_loop(edges: DataFrame | Stored, state_rows: int = 0) -> Iterator[EdgeLoop]:
     """Lay out ``(src, dst, ...)`` rows by ``src`` for a loop, and release them afterwards.
 
-    The edges of a hub are spread over all partitions. A lost partition is rebuilt
+    The edges of a hub are spread over many partitions. A lost partition is rebuilt
     from a copy in the shared folder. `state_rows` is the expected size of the state.
     """
     stored = edges if isinstance(edges, Stored) else store(edges)

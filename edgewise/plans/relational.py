@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from edgewise.functions.expressions import named
 from edgewise.schema import other_columns
 
-# Up to this limit Spark picks the first rows inside each map task, before the shuffle
-# (spark.sql.optimizer.windowGroupLimitThreshold), so a hot key never meets in one task.
+# Up to this limit, the default of this setting, Spark picks the first rows inside each map
+# task, before the shuffle. The rows of a hot key then never meet in one task.
+PARTIAL_TOP_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 MAX_PARTIAL_TOP = 1000
 
 

@@ -53,6 +53,12 @@ def test_a_stopped_run_goes_on_from_its_last_complete_round(spark, tmp_path, mon
     }
 
 
+def test_a_changed_graph_does_not_resume_from_the_old_rounds(spark, tmp_path):
+    labels.label_propagation_rounds(graph_of(spark, [(0, 1)]), str(tmp_path), 1)
+    history = labels.label_propagation_rounds(graph_of(spark, [(0, 2)]), str(tmp_path), 1)
+    assert rows(history) == [(1, 0, 2), (1, 2, 0)]
+
+
 def test_long_chains_are_single_components(spark):
     scrambled = random.Random(1).sample(range(10_000, 14_000), 4000)
     pairs = [(i, i + 1) for i in range(8000)] + list(zip(scrambled, scrambled[1:]))
