@@ -53,12 +53,9 @@ def degree_distribution(graph: Graph) -> DataFrame:
 
 def with_fractions(histogram: DataFrame) -> DataFrame:
     """`degree_distribution` from the ``(degree, vertices)`` rows of all degrees, 0 included."""
-    # m edges allow at most sqrt(2m) different degrees, so one task can total and sort them.
-    return (
-        histogram.withColumn("fraction", F.expr("vertices / sum(vertices) OVER ()"))
-        .where("degree > 0")
-        .orderBy("degree")
-    )
+    everyone = histogram.agg(F.sum("vertices")).scalar()
+    listed = histogram.where("degree > 0")
+    return listed.withColumn("fraction", F.col("vertices") / everyone).orderBy("degree")
 
 
 def degree_assortativity(graph: Graph) -> DataFrame:

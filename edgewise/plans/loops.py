@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ from edgewise.plans.scratch import Stored, store
 from edgewise.plans.settings import session_settings
 from edgewise.plans.skew import SHARD, HotKeys
 
+log = logging.getLogger(__name__)
+
 Step = Callable[[DataFrame], DataFrame]
 
 # Rounds that run as one Spark job before the state is written out. Fewer cost more
@@ -61,6 +64,7 @@ class EdgeLoop:
         self._edges = edges.withColumnRenamed(SHARD, _EDGE_SHARD)
         self._hubs = hubs
         self._latest: Stored | None = None
+        self._rounds_run = 0
 
     def sources(self) -> DataFrame:
         """``(id)`` for each vertex that an edge leaves."""
@@ -87,6 +91,8 @@ class EdgeLoop:
         previous, self._latest = self._latest, store(state, **metrics)
         if previous:
             previous.discard()
+        self._rounds_run += rounds
+        log.info("stored %d rows of state after round %d", self._latest.count, self._rounds_run)
         return self._latest
 
     def repeat(self, state: DataFrame, step: Step, rounds: int) -> DataFrame:

@@ -30,14 +30,19 @@ class Table:
         return rows.selectExpr(*self.columns)
 
 
+# The raw log of directed links between accounts, with repeats and nulls.
 GRAPH_EDGES = Table(
     "graph_edges",
     {"src": "bigint", "dst": "bigint", "strength": "int", "seen_at": "timestamp_ntz"},
 )
+
+# The account register. Ids are unique, but a linked account may be missing.
 GRAPH_VERTICES = Table(
     "graph_vertices",
     {"id": "bigint", "name": "string", "kind": "string", "score": "double"},
 )
+
+# Later changes to the links. A valid op is 'put' or 'delete'; a change may arrive twice.
 EDGE_CHANGES = Table(
     "edge_changes",
     {
@@ -49,10 +54,20 @@ EDGE_CHANGES = Table(
         "changed_at": "timestamp_ntz",
     },
 )
+
+# Topics given to some accounts, possibly several to one.
 VERTEX_LABELS = Table("vertex_labels", {"id": "bigint", "label": "string"})
+
+# A routing network of one-way edges, in the same id space as the accounts.
 WEIGHTED_EDGES = Table("weighted_edges", {"src": "bigint", "dst": "bigint", "weight": "double"})
+
+# A few vertices of special interest.
 LANDMARKS = Table("landmarks", {"id": "bigint", "name": "string"})
+
+# Crawled links between the pages of small sites; a broken link has no dst.
 SITE_LINKS = Table("site_links", {"site_id": "bigint", "src": "bigint", "dst": "bigint"})
+
+# The lines of adjacency-list files and of plain text files, and whole texts.
 ADJACENCY_LINES = Table("adjacency_lines", {"line_id": "bigint", "value": "string"})
 TEXT_LINES = Table("text_lines", {"line_id": "bigint", "value": "string"})
 DOCUMENTS = Table("documents", {"text": "string"})

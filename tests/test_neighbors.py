@@ -71,14 +71,15 @@ def test_a_rule_may_not_confuse_vertex_and_edge_columns(spark):
 @pytest.mark.parametrize("junction_degree", [0, 4, 12])
 def test_candidates_are_exact_whichever_vertices_are_junctions(spark, salted, junction_degree):
     pairs = random_pairs(5, vertices=60, edges=330, hub_share=0.25)
-    found = link_candidates(graph_of(spark, pairs), 3, junction_degree)
+    is_junction = f"least(in_degree, out_degree) > {junction_degree}"
+    found = link_candidates(graph_of(spark, pairs), 3, is_junction)
     assert rows(found) == brute_force.link_candidates(pairs, 3)
 
 
 def test_candidates_are_exact_for_a_source_with_very_many_targets(spark):
     pairs = [(0, v) for v in range(3, 1300)] + [(1, v) for v in range(1200)]
     pairs += [(v, 0) for v in range(2, 12)]
-    found = link_candidates(graph_of(spark, pairs), 10, junction_degree=5)
+    found = link_candidates(graph_of(spark, pairs), 10, "least(in_degree, out_degree) > 5")
     assert rows(found) == brute_force.link_candidates(pairs, 10)
 
 
