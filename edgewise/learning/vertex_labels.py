@@ -10,21 +10,24 @@ from edgewise.links import Links, both_ways
 from edgewise.plans.relational import union_padded
 from edgewise.plans.scratch import store
 
-FEATURES = ("near", "mutual", "far", "prior")
+FEATURES = ("near", "far", "prior")
 
 # A neighbour speaks for a label that at least this share of its own neighbours carry.
 _MIN_SHARE = 0.05
 
+# Shares are stretched to this range, since the fit keeps one decimal of a feature.
+_FULL_SHARE = 4
+
 
 def predict_labels(graph: Graph, training: DataFrame) -> DataFrame:
     """``(id, predicted)`` for every vertex, learnt from at most one ``(id, label)`` row each.
 
     One model rates a pair of vertex and label, so any number of labels can share it. Its
-    features are, on a logarithmic scale:
+    features are:
 
-    - ``near``: the neighbours with the label, and ``mutual``: those linked both ways;
-    - ``far``: the label's share around each neighbour, summed;
-    - ``prior``: how common the label is overall.
+    - ``near``: the label's share among the vertex's labelled neighbours;
+    - ``far``: its share among theirs, each neighbour having one voice;
+    - ``prior``: the logarithm of how common it is overall.
 
     None uses the vertex's own label. A vertex with no label around it gets the commonest.
     """
@@ -50,35 +53,33 @@ def accuracy(predictions: DataFrame, truth: DataFrame) -> DataFrame:
 
 
 def _evidence(links: Links, labelled: DataFrame) -> DataFrame:
-    """``(id, label, own, near, mutual, far)`` for the labels found around each vertex."""
-    arcs = both_ways(links.rows, "ways")
-    around = (
+    """``(id, label, own, near, far)`` for the labels found around each vertex."""
+    arcs = both_ways(links.rows)
+    counts = (
         links.hubs.join(arcs, labelled.toDF("src", "label"), "src")
         .groupBy(*named(id="dst"), "label")
-        .agg(*named(near="count(1)", mutual="count_if(ways = 2)"))
-        .join(links.neighbor_counts(), "id")
+        .agg(*named(near="count(1)"))
     )
-    around = store(around).rows
-    # Shares are decimals, whose sum does not depend on the order of the rows.
+    around = store(counts.join(links.neighbor_counts(), "id")).rows
+    # Voices are decimals, whose sum does not depend on the order of the rows.
     reports = around.where(f"near >= {_MIN_SHARE} * neighbors").selectExpr(
-        "id AS src", "label", "near", "CAST(1 / neighbors AS decimal(7, 6)) AS unit"
+        "id AS src", "label", "near", "CAST(1 / neighbors AS decimal(7, 6)) AS one_voice"
     )
     hearsay = links.hubs.join(arcs, reports, "src").selectExpr(
-        "dst AS id", "label", "CAST(near * unit AS decimal(7, 6)) AS share", "unit"
+        "dst AS id", "label", "CAST(near * one_voice AS decimal(7, 6)) AS voices", "one_voice"
     )
-    totals = {name: f"coalesce(sum({name}), 0)" for name in ("near", "mutual", "share", "unit")}
+    totals = {name: f"coalesce(sum({name}), 0)" for name in ("near", "voices", "one_voice")}
+    # The constants in the divisors shrink the shares that rest on little evidence.
+    shares = {
+        "near": f"{_FULL_SHARE} * near / (sum(near) OVER (PARTITION BY id) + 1D)",
+        "far": f"{_FULL_SHARE} * far / (sum(far) OVER (PARTITION BY id) + 0.05D)",
+    }
     return (
         union_padded(around, hearsay)
         .groupBy("id", "label")
         .agg(*named(**totals))
         .join(labelled, "id", "left")
-        .selectExpr(
-            "id",
-            "label",
-            "own",
-            "log1p(near) AS near",
-            "log1p(mutual) AS mutual",
-            "log1p(10 * (share - if(label <=> own, unit, 0))) AS far",
-        )
+        .withColumn("far", F.expr("voices - if(label <=> own, one_voice, 0)"))
         .where("near > 0 OR far > 0")
+        .select("id", "label", "own", *named(**shares))
     )

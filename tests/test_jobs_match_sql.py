@@ -4,14 +4,14 @@ import inspect
 
 import pytest
 
-from edgewise.jobs.catalog import all_jobs
+from edgewise.jobs.catalog import table_jobs
 from tests.helpers import assert_same_rows, duckdb_over
 
-JOBS = [
-    pytest.param(job, sql, id=name)
-    for name, job in all_jobs().items()
-    if (sql := getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None))
-]
+SQL = {
+    job: getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None)
+    for name, job in table_jobs().items()
+}
+JOBS = [pytest.param(job, sql, id=job.__name__) for job, sql in SQL.items() if sql]
 
 
 def assert_matches(spark, data_dir, job, sql):
@@ -33,3 +33,13 @@ def test_on_the_sample_tables(spark, sample_dir, job, sql):
 @pytest.mark.parametrize("job, sql", JOBS)
 def test_on_empty_tables(spark, empty_dir, job, sql):
     assert_matches(spark, empty_dir, job, sql)
+
+
+@pytest.mark.parametrize("job", [job for job, sql in SQL.items() if not sql])
+def test_the_jobs_without_sql_also_take_empty_tables(spark, empty_dir, job):
+    fixed_sizes = {
+        "triangle_estimate": 1,
+        "triangle_estimate_undirected": 3,
+        "lognormal_shortest_paths": 100,
+    }
+    assert len(job(spark, empty_dir).collect()) == fixed_sizes.get(job.__name__, 0)

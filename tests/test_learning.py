@@ -73,8 +73,3 @@ def test_predicted_links_are_new_ranked_and_repeatable_on_odd_rows(spark, salted
         assert [rank for _, _, rank in ranked] == list(range(1, 11))[: len(ranked)]
         for _, dst, _ in ranked:
             assert dst in vertices and dst != src and (src, dst) not in edges
-
-
-def test_an_empty_graph_gives_no_predictions(spark, empty_dir):
-    assert jobs.link_prediction(spark, empty_dir).isEmpty()
-    assert jobs.vertex_classifier(spark, empty_dir).isEmpty()
