@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 
 from edgewise.functions.draws import random_bits
 from edgewise.functions.expressions import named
+from edgewise.functions.forest import unite
 from edgewise.graph import Graph
 from edgewise.links import Links, both_ways
 from edgewise.plans.loops import partitions_for
-from edgewise.plans.scratch import Stored, store
+from edgewise.plans.scratch import Stored, store, store_result
+from edgewise.plans.shipping import ship_package
 
 
 def connected_components(graph: Graph) -> DataFrame:
@@ -32,7 +34,12 @@ def connected_components(graph: Graph) -> DataFrame:
 
 def component_roots(links: Links) -> Stored:
     """``(id, root)`` for the ends of the links; ``root`` is one member of the component."""
+    return store_result(lambda: _contract_to_roots(links))
+
+
+def _contract_to_roots(links: Links) -> Stored:
     spark = links.rows.sparkSession
+    ship_package(spark)
     levels: list[Stored] = []
     while links.count or not levels:
         partitions = partitions_for(spark, 2 * links.count, at_least=1 if levels else 2)
@@ -73,24 +80,16 @@ def _leaders(links: Links, partitions: int, seed: int) -> DataFrame:
         draws[ends] = np.concatenate([arcs["src_draw"], arcs["dst_draw"]])
         by_draw = np.argsort(draws)
         src, dst = np.split(np.argsort(by_draw)[ends], 2)
-
-        root = np.arange(len(by_draw))
-        x, y = src, dst
-        while len(x):
-            np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
-            while not np.array_equal(root[root], root):
-                root = root[root]
-            apart = root[x] != root[y]
-            x, y = root[x[apart]], root[y[apart]]
-
+        root = unite(np.arange(len(by_draw)), src, dst)
         ids, own = encoded.dictionary.take(by_draw), np.flatnonzero(np.bincount(src))
         yield pa.record_batch({"id": ids.take(own), "root": ids.take(root[own])})
 
     hubs, id_type = links.hubs, dict(links.rows.dtypes)["a"]
     draws = named(src_draw=random_bits(seed, "src"), dst_draw=random_bits(seed, "dst"))
+    keys = ["src", *hubs.shard_columns] if partitions > 1 else []
     leaders = (
         hubs.spread(both_ways(links.rows), "src")
-        .repartition(partitions, "src", *hubs.shard_columns)
+        .repartition(partitions, *keys)
         .select("src", "dst", *draws)
         .mapInArrow(lead, f"id {id_type}, root {id_type}")
     )

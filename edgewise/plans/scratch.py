@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -52,7 +52,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folders[run]}/{purpose}-{uuid.uuid4().hex}"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Stored:
     """A table written by `store`, with what was measured on the way."""
 
@@ -84,8 +84,7 @@ def store(table: DataFrame, **metrics: Expression) -> Stored:
     measured = dict(observation.get)
     count = measured.pop("_count")
     stored = Stored(spark.read.schema(table.schema).parquet(path), count, measured, path)
-    if (scope := _stored_in_scope.get()) is not None:
-        scope.append(stored)
+    _note_in_scope(stored)
     return stored
 
 
@@ -103,3 +102,18 @@ def scratch_scope() -> Iterator[None]:
         _stored_in_scope.reset(outer)
         for table in tables:
             table.discard()
+
+
+def store_result(build: Callable[[], DataFrame | Stored]) -> Stored:
+    """Store the table that `build` returns, and discard all that it stored on the way."""
+    with scratch_scope():
+        table = build()
+        result = table if isinstance(table, Stored) else store(table)
+        _stored_in_scope.get().remove(result)
+    _note_in_scope(result)
+    return result
+
+
+def _note_in_scope(table: Stored) -> None:
+    if (scope := _stored_in_scope.get()) is not None:
+        scope.append(table)

@@ -17,11 +17,24 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().toString()
+
     def require_absent(self) -> None:
         """Raise `FileExistsError` if the path is taken, so a job can fail before its work."""
         if self.file_system.exists(self.hadoop_path):
             raise FileExistsError(f"{self.path} already exists")
 
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file in the folder; one that exists is an error."""
+        stream = self.file_system.create((self / name).hadoop_path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def mark(self, marker: str) -> None:
         """Create an empty file of that name in the folder."""
         self.file_system.createNewFile((self / marker).hadoop_path)
