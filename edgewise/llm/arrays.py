@@ -1,0 +1,145 @@
+"""NumPy and Arrow helpers for ragged data: many sequences laid end to end in one array."""
+
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.typing import DTypeLike
+
+ArrowColumn = pa.Array | pa.ChunkedArray
+
+
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where each sequence starts, followed by the total length."""
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, out=offsets[1:])
+    return offsets
+
+
+def owners_of(lengths: np.ndarray) -> np.ndarray:
+    """For each element, the number of its sequence."""
+    return np.repeat(np.arange(len(lengths)), lengths)
+
+
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """``arange(start, start + length)`` for each pair, concatenated."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def sum_each(lengths: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The sum of each sequence, 0 for an empty one."""
+    sums = np.zeros(len(lengths), np.result_type(values, np.int64))
+    filled = lengths > 0
+    sums[filled] = np.add.reduceat(values, offsets_of(lengths)[:-1][filled], dtype=sums.dtype)
+    return sums
+
+
+def sorted_sets(lengths: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each sequence sorted and without repeats, as new lengths and values."""
+    values, offsets = values.copy(), offsets_of(lengths)
+    for start, end in pairwise(offsets.tolist()):
+        values[start:end].sort()
+    fresh = changes(values)
+    fresh[offsets[:-1][lengths > 0]] = True
+    return sum_each(lengths, fresh), values[fresh]
+
+
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """True for the first row and for each row that differs from the one before it."""
+    changed = np.zeros(len(columns[0]), bool)
+    changed[:1] = True
+    for column in columns:
+        changed[1:] |= column[1:] != column[:-1]
+    return changed
+
+
+def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length of each run of equal rows."""
+    starts = np.flatnonzero(changes(*columns))
+    return starts, np.diff(starts, append=len(columns[0]))
+
+
+def distinct(values: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """One position for each distinct value, and for each element the number of its value."""
+    encoded = pc.dictionary_encode(values)
+    codes = encoded.indices.to_numpy().astype(np.int64)
+    positions = np.empty(len(encoded.dictionary), np.int64)
+    positions[codes] = np.arange(len(codes))
+    return positions, codes
+
+
+def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut items into consecutive slices that weigh at most `limit` or hold a single item."""
+    offsets, start = offsets_of(weights), 0
+    while start < len(weights):
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
+        yield slice(start, end)
+        start = end
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every `width` consecutive values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = np.minimum(values[:-step], values[step:])
+        covered += step
+    return values
+
+
+def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The union of half-open spans, as sorted spans that neither overlap nor touch."""
+    order = np.argsort(starts, kind="stable")
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > reach[:-1]
+    return starts[opens], reach[np.roll(opens, -1)]
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit integers one to one, with the SplitMix64 finaliser."""
+    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
+    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
+    return values ^ (values >> 31)
+
+
+def to_lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    """One Arrow list per sequence."""
+    return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
+
+
+def from_lists(column: ArrowColumn) -> tuple[np.ndarray, ArrowColumn]:
+    """The lengths and elements of Arrow lists; a null list is empty."""
+    lengths = pc.list_value_length(column).fill_null(0).to_numpy()
+    return lengths.astype(np.int64), pc.list_flatten(column)
+
+
+def to_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
+    """Columns of equal length as one column of structs."""
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def to_binary(lengths: np.ndarray, values: np.ndarray) -> pa.LargeBinaryArray:
+    """The raw bytes of each sequence as one Arrow value."""
+    offsets = offsets_of(lengths) * values.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+
+
+def from_binary(column: ArrowColumn, dtype: DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths and elements of strings or binary values; a null value is empty."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    _, offset_buffer, data = column.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64, len(column) + 1, 8 * column.offset)
+    values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return np.diff(offsets) // values.itemsize, values
+
+
+def numpy_columns(table: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    """The named columns, which must hold no nulls."""
+    return [table[name].to_numpy(zero_copy_only=False) for name in names]
