@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,10 @@ from edgewise.plans.loops import ROUNDS_PER_CHECKPOINT, EdgeLoop, Step, check_ro
 from edgewise.plans.scratch import store
 from edgewise.schema import other_columns
 
+_TO_DST = {"src": "src", "dst": "dst", "to_dst": "true"}
+_TO_SRC = {"src": "dst", "dst": "src", "to_dst": "false"}
+_WAYS = {"dst": [_TO_DST], "src": [_TO_SRC], "both": [_TO_DST, _TO_SRC]}
+
 
 def aggregate_messages(
     graph: Graph,
@@ -47,6 +52,10 @@ class Rule:
         accept: Whether the vertex changes, from its attributes and the aggregates.
         update: Its new attributes if so. These may also use the current ``round``.
         senders: Which of the vertices that changed send in the next round.
+        to: The end of an edge that messages go to. With "both", `send` may use the column
+            ``to_dst`` to tell the two directions apart.
+        sees_receiver: Whether `send` may use the attributes of the other end, as the struct
+            ``receiver``. That costs a further join in every round.
     """
 
     send: Mapping[str, Expression]
@@ -54,6 +63,12 @@ class Rule:
     accept: Expression
     update: Mapping[str, Expression]
     senders: Expression = "true"
+    to: Literal["dst", "src", "both"] = "dst"
+    sees_receiver: bool = False
+
+    def __post_init__(self) -> None:
+        if self.to not in _WAYS:
+            raise ValueError(f"messages go to one of {list(_WAYS)}, got {self.to!r}")
 
 
 def propagate(
@@ -71,7 +86,7 @@ def propagate(
     Args:
         start: ``(id, *per, attributes...)``; all of them count as changed at first. A
             vertex that is absent has null attributes and joins when it first accepts.
-        edges: ``(src, dst, attributes...)``. Messages go from ``src`` to ``dst``.
+        edges: ``(src, dst, attributes...)``.
         max_rounds: Stop after so many rounds at the latest.
         stop_when: Stop within a few rounds of any row passing this test.
         per: Columns that tell apart independent runs over the same edges.
@@ -82,6 +97,8 @@ def propagate(
     """
     if max_rounds is not None:
         check_rounds(max_rounds)
+    if rule.to != "dst":
+        edges = edges.select(stack(*_WAYS[rule.to]), *other_columns(edges, "src", "dst"))
     attributes = other_columns(start, "id", *per)
     _check_names(start, edges, rule, attributes)
     active = F.col("_changed") & as_column(rule.senders)
@@ -91,7 +108,7 @@ def propagate(
         step = _round_of(rule, loop, active, per, attributes)
         remaining = float("inf") if max_rounds is None else max_rounds
         while remaining and state.metrics["running"] and not state.metrics["stopped"]:
-            stride = min(remaining, ROUNDS_PER_CHECKPOINT)
+            stride = min(remaining, 1 if rule.sees_receiver else ROUNDS_PER_CHECKPOINT)
             state = loop.advance(state.rows, step, stride, **progress)
             remaining -= stride
     present = state.rows.where("_changed_in IS NOT NULL")
@@ -101,7 +118,7 @@ def propagate(
 def _check_names(start: DataFrame, edges: DataFrame, rule: Rule, attributes: list[str]) -> None:
     if unknown := sorted(rule.update.keys() - set(attributes)):
         raise ValueError(f"the rule updates {unknown}, which are not vertex attributes")
-    taken = {*edges.columns, *rule.send, *rule.combine, "round"}
+    taken = {*edges.columns, *rule.send, *rule.combine, "round", "receiver"}
     if clash := sorted(taken.intersection(start.columns)):
         raise ValueError(f"the vertex columns {clash} share a name with an edge or message column")
 
@@ -112,7 +129,8 @@ def _round_of(
     """One round as a single shuffle.
 
     Each vertex mails its own row to itself along with its messages. Joining the
-    messages back to the state instead would double the plan with every round.
+    messages back to the state instead would double the plan with every round, which is
+    why a rule that sees the receiver has its state stored after each.
     """
     keys = [F.expr(key) for key in ("id", *per)]
     kept = [*attributes, "_changed_in"]
@@ -137,7 +155,11 @@ def _round_of(
     updated = [*keys, *named(**values, _changed=accepts)]
 
     def step(state: DataFrame) -> DataFrame:
-        sent = loop.out_edges(state.select(with_roles), "left", where="_sending").select(mail)
-        return sent.groupBy(keys).agg(*inbox).select(updated)
+        sent = loop.out_edges(state.select(with_roles), "left", where="_sending")
+        if rule.sees_receiver:
+            receivers = state.select(*named(_to="id", receiver=F.struct(*attributes)), *per)
+            addressed = sent.withColumn("_to", F.coalesce("dst", "id"))
+            sent = loop.look_up(addressed, receivers, ["_to", *per])
+        return sent.select(mail).groupBy(keys).agg(*inbox).select(updated)
 
     return step

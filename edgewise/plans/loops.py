@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.expressions import Expression
 from edgewise.plans.scratch import Stored, store
-from edgewise.plans.settings import session_settings
+from edgewise.plans.settings import in_session, private_session
 from edgewise.plans.skew import SHARD, HotKeys
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,8 @@ def check_rounds(rounds: int) -> None:
 class EdgeLoop:
     """Edges that were shuffled and sorted once, for any number of joins. See `edge_loop`."""
 
-    def __init__(self, edges: DataFrame, hubs: HotKeys):
+    def __init__(self, edges: DataFrame, hubs: HotKeys, home: SparkSession):
+        self._home = home
         self._edges = edges.withColumnRenamed(SHARD, _EDGE_SHARD)
         self._hubs = hubs
         self._latest: Stored | None = None
@@ -74,8 +75,13 @@ class EdgeLoop:
         """Join the state rows that pass `where` to the edges that leave their ``id``."""
         same_shard = f"{SHARD} = {_EDGE_SHARD}" if self._hubs else "true"
         condition = F.expr(f"id = src AND {same_shard} AND ({where})")
+        state = in_session(state, self._edges.sparkSession)
         return self._hubs.copy(state, "id").join(self._edges, condition, how)
 
+    def look_up(self, rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Left-join rows of `out_edges` to a table by keys of which the first is a vertex."""
+        return self._hubs.join(rows, table, on, "left", by=["src"])
+
     def group_by_target(self, rows: DataFrame, *keys: str) -> GroupedData:
         """Group by ``dst`` and `keys`, ahead of a second aggregate by ``dst`` alone.
 
@@ -86,9 +92,10 @@ class EdgeLoop:
 
     def advance(self, state: DataFrame, step: Step, rounds: int, **metrics: Expression) -> Stored:
         """Run some rounds and store the result in place of the previous one."""
+        state = in_session(state, self._edges.sparkSession)
         for _ in range(rounds):
             state = step(state)
-        previous, self._latest = self._latest, store(state, **metrics)
+        previous, self._latest = self._latest, store(state, **metrics).seen_from(self._home)
         if previous:
             previous.discard()
         self._rounds_run += rounds
@@ -99,7 +106,7 @@ class EdgeLoop:
         """Apply `step` so many times, skipping ahead once the state recurs."""
         check_rounds(rounds)
         if rounds == 0:
-            return store(state).rows
+            return store(state).seen_from(self._home).rows
         fingerprint = None
         while rounds > 0:
             stride = min(rounds, ROUNDS_PER_CHECKPOINT)
@@ -117,19 +124,20 @@ def edge_loop(edges: DataFrame | Stored, state_rows: int = 0) -> Iterator[EdgeLo
 
     The edges of a hub are spread over many partitions. A lost partition is rebuilt
     from a copy in the shared folder. `state_rows` is the expected size of the state.
+
+    The rounds are planned in a private session, so the caller's settings stay as they are.
     """
     stored = edges if isinstance(edges, Stored) else store(edges)
     spark = stored.rows.sparkSession
     partitions = partitions_for(spark, stored.count + state_rows)
     settings = {**_STEADY_PLANS, "spark.sql.shuffle.partitions": str(partitions)}
-    with session_settings(spark, settings):
-        hubs = stored.hot_keys("src", "dst")
-        keys = ["src", *hubs.shard_columns]
-        spread = hubs.spread(stored.rows, "src", by=["dst"])
-        cached = spread.repartition(*keys).sortWithinPartitions(*keys).persist()
-        try:
-            yield EdgeLoop(cached, hubs)
-        finally:
-            cached.unpersist()
-            if stored is not edges:
-                stored.discard()
+    hubs = stored.hot_keys("src", "dst")
+    keys = ["src", *hubs.shard_columns]
+    spread = hubs.spread(stored.seen_from(private_session(spark, settings)).rows, "src", by=["dst"])
+    cached = spread.repartition(*keys).sortWithinPartitions(*keys).persist()
+    try:
+        yield EdgeLoop(cached, hubs, home=spark)
+    finally:
+        cached.unpersist()
+        if stored is not edges:
+            stored.discard()

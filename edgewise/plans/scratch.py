@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -61,9 +61,9 @@ class Stored:
     metrics: dict[str, Any]
     _path: str
 
-    def rows_in(self, spark: SparkSession) -> DataFrame:
-        """The same rows, to be planned with the settings of another session."""
-        return spark.read.schema(self.rows.schema).parquet(self._path)
+    def seen_from(self, spark: SparkSession) -> Stored:
+        """The same table, whose `rows` are planned with the settings of another session."""
+        return replace(self, rows=spark.read.schema(self.rows.schema).parquet(self._path))
 
     def hot_keys(self, *columns: str) -> HotKeys:
         """The values that fill many rows of any of these columns."""

@@ -1,10 +1,11 @@
-"""Session settings that hold for the length of a block."""
+"""SQL settings that hold for the length of a block, or in a session of their own."""
 
 import threading
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _lock = threading.Lock()
 
@@ -12,6 +13,28 @@ _lock = threading.Lock()
 _layers: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
 
 
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for `settings`, which no other query gets to see."""
+    private = spark.newSession()
+    at_start = private.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if at_start.get(key) != value:
+            private.conf.set(key, value)
+    return private
+
+
+def in_session(table: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same table, to be planned with the settings of another session of the application."""
+    if table.sparkSession is spark:
+        return table
+    name = f"edgewise_{uuid.uuid4().hex}"
+    table.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings until the block ends.

@@ -77,7 +77,7 @@ class StreamView(ABC):
         # that the tables ignore, and tells the planner how small it is.
         try:
             with scratch_scope():
-                self.update(batch_id + 1, store(rows).rows_in(self.spark))
+                self.update(batch_id + 1, store(rows).seen_from(self.spark).rows)
         except Exception as failure:
             self._failure = failure
             raise

@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from edgewise.plans import scratch
 from edgewise.plans.settings import session_settings
 from edgewise.plans.skew import HOT_KEY_ROWS
 from tests.odd_tables import write_odd_tables
@@ -31,14 +32,29 @@ def salted(spark):
         yield
 
 
+@pytest.fixture
+def rows_stored(monkeypatch):
+    """The sizes of all intermediate tables that are written during the test."""
+    sizes, note = [], scratch._note_in_scope
+    monkeypatch.setattr(scratch, "_note_in_scope", lambda t: (sizes.append(t.count), note(t)))
+    return sizes
+
+
+@pytest.fixture(scope="session")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def medium_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")

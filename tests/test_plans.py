@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from edgewise.jobs import degrees, graphs, neighbors
 from edgewise.plans.loops import edge_loop, partitions_for
-from edgewise.plans.scratch import scratch_scope, shared_folder, store
+from edgewise.plans.scratch import scratch_scope, shared_folder, store, store_result
 from edgewise.plans.settings import session_settings
 from edgewise.plans.skew import HOT_KEY_ROWS, HotKeys, join_both_skewed
 from tests.helpers import CYCLE, graph_of, rows
@@ -80,6 +80,20 @@ def test_a_loop_spreads_a_hub_and_shuffles_only_the_state(spark, like_a_cluster,
     assert above_the_cache.count("Sort (") == 1
 
 
+def test_a_loop_leaves_the_settings_of_its_caller_alone_but_inherits_them(spark):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        before = spark.conf.getAll
+        with edge_loop(graph_of(spark, CYCLE).distinct_edges) as loop:
+
+            def step(state):
+                assert spark.conf.getAll == before
+                return loop.out_edges(state).selectExpr("dst AS id", "current_timezone() AS zone")
+
+            result = loop.repeat(spark.range(1), step, 1)
+    assert rows(result) == [(1, "Asia/Tokyo")]
+    assert result.sparkSession is spark
+
+
 def test_a_failed_loop_restores_the_session(spark):
     before = spark.conf.getAll
     with pytest.raises(InterruptedError), edge_loop(graph_of(spark, CYCLE).edges) as loop:
@@ -123,6 +137,17 @@ def test_a_scope_frees_only_what_was_stored_in_it(spark):
     assert outside.rows.count() == 3
 
 
+def test_only_the_result_of_a_computation_stays_stored(spark):
+    steps = []
+
+    def build():
+        steps.extend(Path(urlparse(file).path) for file in store(spark.range(3)).rows.inputFiles())
+        return spark.read.parquet(*map(str, steps)).where("id > 0")
+
+    assert rows(store_result(build).rows) == [(1,), (2,)]
+    assert steps and not any(file.exists() for file in steps)
+
+
 def test_overlapping_settings_may_end_in_any_order(spark):
     key = "spark.sql.shuffle.partitions"
     original, first, second = spark.conf.get(key), ExitStack(), ExitStack()
