@@ -56,7 +56,7 @@ def apply_edge_changes(
     a later feed into it, pass the next `batch` number.
     """
     table = EdgeTable(spark, output or scratch_path(spark, "edges"))
-    table.load(GRAPH_EDGES.read(spark, data_dir))
+    table.load(GRAPH_EDGES.read(spark, data_dir, "strength"))
     table.apply(batch, EDGE_CHANGES.read(spark, data_dir))
     return table.edges()
 
@@ -89,7 +89,7 @@ FROM vertices LEFT JOIN graph_vertices USING (id)"""
 
 def map_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the integer strength of every link into a floating-point weight."""
-    weighted = link_graph(spark, data_dir).map_edges(weight="double(strength)")
+    weighted = link_graph(spark, data_dir, "strength").map_edges(weight="double(strength)")
     return weighted.edges.select("src", "dst", "weight")
 
 
@@ -101,7 +101,7 @@ def subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An account that is left without a link gets a row of its own, with a null ``dst``.
     """
-    graph = account_graph(spark, data_dir, "kind")
+    graph = account_graph(spark, data_dir, "kind", of_links=["strength"])
     kept = graph.subgraph("strength >= 2 AND src_attr.kind = dst_attr.kind")
     edges = kept.edges.select("src", "dst", "strength")
     return edges.unionByName(kept.isolated_vertices().toDF("src"), allowMissingColumns=True)
@@ -147,7 +147,7 @@ def triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every link with the name and kind of both its accounts."""
     attributes = ("name", "kind")
     flat = [f"{end}_attr.{name} AS {end}_{name}" for end in ("src", "dst") for name in attributes]
-    graph = account_graph(spark, data_dir, *attributes)
+    graph = account_graph(spark, data_dir, *attributes, of_links=["strength"])
     return graph.triplets().selectExpr("src", "dst", "strength", *flat)
 
 

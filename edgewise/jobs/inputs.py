@@ -1,5 +1,7 @@
 """The graphs that the jobs build from the tables, each also stated in SQL."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.graph import Graph
@@ -9,15 +11,23 @@ from edgewise.sources import tables
 SOURCE_VERTEX = 1
 
 
-def link_graph(spark: SparkSession, data_dir: str) -> Graph:
-    """The links between accounts. Only their ends are vertices."""
-    return Graph.from_edges(tables.GRAPH_EDGES.read(spark, data_dir))
+def link_graph(spark: SparkSession, data_dir: str, *needed: str) -> Graph:
+    """The links between accounts, with the `needed` attributes. Only their ends are vertices."""
+    return Graph.from_edges(tables.GRAPH_EDGES.read(spark, data_dir, *needed))
+
 
+def account_graph(
+    spark: SparkSession, data_dir: str, *attributes: str, of_links: Sequence[str] = ()
+) -> Graph:
+    """`link_graph` with all registered accounts, and the named attributes of theirs.
 
-def account_graph(spark: SparkSession, data_dir: str, *attributes: str) -> Graph:
-    """`link_graph` with all registered accounts, and the named attributes of theirs."""
-    register = tables.GRAPH_VERTICES.read(spark, data_dir).select("id", *attributes)
-    return Graph.from_edges(tables.GRAPH_EDGES.read(spark, data_dir), register)
+    A job that needs no attribute also runs on a folder without a register.
+    """
+    links = tables.GRAPH_EDGES.read(spark, data_dir, *of_links)
+    if not attributes and not tables.GRAPH_VERTICES.folder(spark, data_dir).exists():
+        return Graph.from_edges(links)
+    register = tables.GRAPH_VERTICES.read(spark, data_dir, *attributes)
+    return Graph.from_edges(links, register.select("id", *attributes))
 
 
 def topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,14 +17,27 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.hadoop_path.getName()
+
     @property
     def uri(self) -> str:
         """The path with its file system spelled out."""
         return self.file_system.makeQualified(self.hadoop_path).toUri().toString()
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self.file_system.exists(self.hadoop_path)
+
+    def size(self) -> int:
+        """The bytes of all files at or under the path."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
     def require_absent(self) -> None:
         """Raise `FileExistsError` if the path is taken, so a job can fail before its work."""
-        if self.file_system.exists(self.hadoop_path):
+        if self.exists():
             raise FileExistsError(f"{self.path} already exists")
 
     def write(self, name: str, content: bytes) -> None:
@@ -35,10 +48,22 @@ class Folder:
         finally:
             stream.close()
 
+    def publish_as(self, target: Folder) -> None:
+        """Give the folder its final path, so that a reader of that path sees all of it or none."""
+        self.file_system.mkdirs(target.hadoop_path.getParent())
+        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def mark(self, marker: str) -> None:
         """Create an empty file of that name in the folder."""
         self.file_system.createNewFile((self / marker).hadoop_path)
 
+    def subfolders(self) -> list[Folder]:
+        """The folders in this one, in order of name."""
+        entries = self.file_system.listStatus(self.hadoop_path)
+        names = sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return [self / name for name in names]
+
     def marked_children(self, marker: str) -> list[str]:
         """The sorted names of the subfolders that hold a file of that name."""
         found = self.file_system.globStatus((self / f"*/{marker}").hadoop_path) or []

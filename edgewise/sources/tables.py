@@ -4,42 +4,65 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgewise.schema import require_columns
+from edgewise.schema import ID_TYPES, require_columns
+from edgewise.sources.folders import Folder
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table stored as ``<name>.parquet``, a file or a folder, in a data folder."""
+    """A table stored as ``<name>.parquet``, a file or a folder, in a data folder.
+
+    Its `optional` columns may be missing unless a job needs them. If the data folder is a stored
+    graph, the table is looked for under its `name_in_graph`.
+    """
 
     name: str
     columns: dict[str, str]
+    optional: tuple[str, ...] = ()
+    name_in_graph: str | None = None
 
     @property
     def ddl(self) -> str:
         """The schema as SQL text."""
         return ", ".join(f"{column} {sql_type}" for column, sql_type in self.columns.items())
 
-    def check(self, rows: DataFrame) -> None:
-        """Raise `SchemaError` if a declared column is missing or has another type."""
-        require_columns(rows, self.name, **self.columns)
-
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Check the stored table and return its declared columns."""
-        rows = spark.read.parquet(f"{data_dir}/{self.name}.parquet")
-        self.check(rows)
-        return rows.selectExpr(*self.columns)
-
-
-# The raw log of directed links between accounts, with repeats and nulls.
+    def folder(self, spark: SparkSession, data_dir: str) -> Folder:
+        """Where the table is, or would be."""
+        usual = Folder(spark, f"{data_dir}/{self.name}.parquet")
+        if self.name_in_graph and not usual.exists():
+            in_graph = Folder(spark, f"{data_dir}/{self.name_in_graph}")
+            return in_graph if in_graph.exists() else usual
+        return usual
+
+    def check(self, rows: DataFrame, *needed: str) -> list[str]:
+        """Raise `SchemaError` for missing or mistyped columns; return the declared ones found."""
+        absent = set(self.optional) - {*rows.columns, *needed}
+        wanted = {name: sql_type for name, sql_type in self.columns.items() if name not in absent}
+        if self.name_in_graph:
+            wanted |= dict.fromkeys(wanted.keys() & {"id", "src", "dst"}, ID_TYPES)
+        require_columns(rows, self.name, **wanted)
+        return list(wanted)
+
+    def read(self, spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
+        """The declared columns of the stored table, among them the `needed` optional ones."""
+        rows = spark.read.parquet(self.folder(spark, data_dir).path)
+        return rows.selectExpr(*self.check(rows, *needed))
+
+
+# The raw log of directed links between accounts, with repeats and nulls. Ids may also be strings.
 GRAPH_EDGES = Table(
     "graph_edges",
     {"src": "bigint", "dst": "bigint", "strength": "int", "seen_at": "timestamp_ntz"},
+    optional=("strength", "seen_at"),
+    name_in_graph="edges",
 )
 
 # The account register. Ids are unique, but a linked account may be missing.
 GRAPH_VERTICES = Table(
     "graph_vertices",
     {"id": "bigint", "name": "string", "kind": "string", "score": "double"},
+    optional=("name", "kind", "score"),
+    name_in_graph="vertices",
 )
 
 # Later changes to the links. A valid op is 'put' or 'delete'; a change may arrive twice.
@@ -59,7 +82,9 @@ EDGE_CHANGES = Table(
 VERTEX_LABELS = Table("vertex_labels", {"id": "bigint", "label": "string"})
 
 # A routing network of one-way edges, in the same id space as the accounts.
-WEIGHTED_EDGES = Table("weighted_edges", {"src": "bigint", "dst": "bigint", "weight": "double"})
+WEIGHTED_EDGES = Table(
+    "weighted_edges", {"src": "bigint", "dst": "bigint", "weight": "double"}, name_in_graph="edges"
+)
 
 # A few vertices of special interest.
 LANDMARKS = Table("landmarks", {"id": "bigint", "name": "string"})

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from edgewise import Graph, SchemaError
 from edgewise.graph import union_edges
 from edgewise.jobs import graphs as jobs
+from edgewise.jobs.triangles import triangle_count, triangles_per_vertex
 from edgewise.operators.degrees import degree_assortativity, degree_distribution
 from edgewise.sources.graph_files import ingest_edges, read_graph, write_graph
+from edgewise.sources.random_graph import lognormal_graph
 from edgewise.sources.tables import GRAPH_EDGES
+from tests import brute_force
 from tests.helpers import BARBELL, CYCLE, FORK, as_dict, graph_of, link_pairs, query, rows, table
 
 
@@ -30,7 +33,24 @@ def test_a_stored_table_with_a_wrong_schema_is_refused(spark, tmp_path):
     mistyped = spark.range(1).selectExpr("id AS src", "id AS dst", "id AS strength")
     mistyped.write.parquet(f"{tmp_path}/graph_edges.parquet")
     with pytest.raises(SchemaError, match="strength is bigint, not int; column seen_at is missing"):
-        GRAPH_EDGES.read(spark, tmp_path)
+        GRAPH_EDGES.read(spark, tmp_path, "seen_at")
+
+
+def test_jobs_read_bare_pairs_and_stored_graphs(spark, tmp_path):
+    table(spark, BARBELL, "src bigint, dst bigint").write.parquet(f"{tmp_path}/graph_edges.parquet")
+    jobs.graph_from_edges(spark, tmp_path, f"{tmp_path}/merged")
+    with_names = Graph.from_pairs(spark, [(f"v{a}", f"v{b}") for a, b in BARBELL])
+    write_graph(with_names, f"{tmp_path}/named")
+    for folder in (tmp_path, tmp_path / "merged", tmp_path / "named"):
+        assert rows(triangle_count(spark, folder)) == [(2,)]
+        assert set(as_dict(triangles_per_vertex(spark, folder)).values()) == {1}
+
+    random_graph = lognormal_graph(spark, 12)
+    write_graph(random_graph, f"{tmp_path}/random")
+    expected = sum(brute_force.triangles_at(rows(random_graph.distinct_edges)).values()) // 3
+    assert rows(triangle_count(spark, f"{tmp_path}/random")) == [(expected,)]
+    with pytest.raises(SchemaError, match="strength is missing"):
+        jobs.map_edges(spark, tmp_path)
 
 
 def test_unlisted_ends_get_the_default_attributes(spark):
