@@ -2,6 +2,10 @@
 
 Only edges of finite weight can be travelled, and of parallel edges the cheapest counts.
 Zero and negative weights are valid.
+
+A path's length is carried as its nearest double, ``distance``, and the ``remainder`` that
+rounding left out. In plain doubles (0.1 + 0.4) - 0.4 < 0.1, so a cycle of weight 0 would seem
+negative. The pair is exact while no distance exceeds about 1e15 times the smallest weight.
 """
 
 from collections.abc import Sequence
@@ -27,35 +31,56 @@ _FEWEST_HOPS = Rule(
     update={"hops": "best"},
 )
 
+
+def _extended_length() -> str:
+    """SQL for the struct fields of a length plus ``weight``, by Knuth's error-free addition."""
+    rounded = "(distance + weight)"
+    of_weight = f"({rounded} - distance)"
+    lost = f"((distance - ({rounded} - {of_weight})) + (weight - {of_weight}) + remainder)"
+    distance = f"nanvl({rounded} + {lost}, {rounded})"
+    remainder = f"nanvl({lost} - (({rounded} + {lost}) - {rounded}), 0D)"
+    return f"{distance} AS distance, {remainder} AS remainder"
+
+
+EXTENDED_LENGTH = _extended_length()
+
+_IS_SHORTER = """distance IS NULL OR best.distance < distance
+    OR best.distance = distance AND best.remainder < remainder"""
+
+_NO_LENGTH = ("0D AS distance", "0D AS remainder")
+
 # All offers of one round have equally many edges, and only a cheaper one is accepted
 # later. A vertex thus ends with the fewest edges and then the smallest predecessor.
 _BEST_ROUTE = Rule(
-    send={"offer": "struct(distance + weight AS distance, id AS previous, route)"},
+    send={"offer": f"struct({EXTENDED_LENGTH}, id AS previous, route)"},
     combine={"best": "min(offer)"},
-    accept="distance IS NULL OR best.distance < distance",
+    accept=_IS_SHORTER,
     update={
         "distance": f"if(array_contains(best.route, id), {_UNBOUNDED}, best.distance)",
+        "remainder": "if(array_contains(best.route, id), 0D, best.remainder)",
         "route": "array_append(best.route, id)",
     },
 )
 
 
-def _least_distance(vertex_count: int, priority: str = "distance + weight") -> Rule:
+def _least_distance(vertex_count: int) -> Rule:
     """Relax edges, and notice negative cycles long before `vertex_count` rounds prove them.
 
     A path remembers one vertex that it passed, its anchor, and renews it at every power
     of two, as in Brent's cycle detection. A path that improves on its own anchor has
-    gone round a negative cycle. `priority` decides among equally short paths.
+    gone round a negative cycle.
     """
-    looped = f"best_anchor = id OR round >= {vertex_count}"
+    looped = f"best.anchor = id OR round >= {vertex_count}"
     return Rule(
-        send={"offer": "distance + weight", "offer_anchor": "anchor", "priority": priority},
-        combine={"best": "min(offer)", "best_anchor": "min_by(offer_anchor, priority)"},
-        accept="distance IS NULL OR best < distance",
+        send={"offer": f"struct({EXTENDED_LENGTH}, anchor)"},
+        combine={"best": "min(offer)"},
+        accept=_IS_SHORTER,
         update={
-            "distance": f"if({looped}, {_UNBOUNDED}, best)",
-            "anchor": "if(bit_count(round) = 1, id, best_anchor)",
+            "distance": f"if({looped}, {_UNBOUNDED}, best.distance)",
+            "remainder": f"if({looped}, 0D, best.remainder)",
+            "anchor": "if(bit_count(round) = 1, id, best.anchor)",
         },
+        senders="anchor IS NOT NULL",
     )
 
 
@@ -72,13 +97,16 @@ def relax(
     vertex_count: int,
     per: Sequence[str] = (),
     expected_rows: int = 0,
+    frontier: str = "true",
 ) -> DataFrame:
-    """Lower the ``(id, *per, distance)`` rows until none of the `travelable_edges` can.
+    """Lower ``(id, *per, distance, remainder)`` rows until none of the `travelable_edges` can.
 
-    Vertices that are reached on the way are added, and so is the ``round`` in which a
+    The search starts from the rows that pass the test `frontier`; the others must have nothing
+    to offer. Vertices that are reached on the way are added, and so is the ``round`` in which a
     row last fell, 0 if never. Raises `NegativeCycleError`.
     """
-    anchored = start.withColumn("anchor", F.col("id"))
+    anchor = f"if({frontier}, id, NULL) AS anchor"
+    anchored = start.selectExpr("id", *per, "distance", "remainder", anchor)
     reached = _search(anchored, edges, _least_distance(vertex_count), per, expected_rows)
     return reached.drop("anchor")
 
@@ -90,8 +118,8 @@ def shortest_paths(graph: Graph, source: VertexId, weight: str = "weight") -> Da
     """
     edges = travelable_edges(graph.edges, weight)
     vertices = store(graph.vertex_ids)
-    start = _only(vertices.rows, source).withColumn("distance", F.lit(0.0))
-    reached = relax(start, edges, vertices.count).drop("round")
+    start = _only(vertices.rows, source).selectExpr("id", *_NO_LENGTH)
+    reached = relax(start, edges, vertices.count).select("id", "distance")
     return vertices.rows.join(reached, "id", "left").fillna({"distance": INFINITY})
 
 
@@ -101,7 +129,7 @@ def shortest_path_routes(graph: Graph, source: VertexId, weight: str = "weight")
     Of the cheapest paths, the one with the fewest edges and then the smallest
     ``previous`` vertex is chosen. Raises `NegativeCycleError`.
     """
-    start = _only(graph.vertex_ids, source).selectExpr("id", "0D AS distance", "array(id) AS route")
+    start = _only(graph.vertex_ids, source).selectExpr("id", *_NO_LENGTH, "array(id) AS route")
     return _search(start, travelable_edges(graph.edges, weight), _BEST_ROUTE).selectExpr(
         "id", "distance", "round AS hops", "try_element_at(route, -2) AS previous", "route"
     )
@@ -116,7 +144,7 @@ def landmark_distances(graph: Graph, landmarks: DataFrame, weight: str = "weight
     edges = travelable_edges(graph.edges, weight)
     marks = landmarks.selectExpr("id", "id AS landmark").distinct()
     vertices = store(graph.vertex_ids.join(marks, "id", "left"), sources="count(landmark)")
-    start = vertices.rows.where("landmark IS NOT NULL").withColumn("distance", F.lit(0.0))
+    start = vertices.rows.where("landmark IS NOT NULL").selectExpr("*", *_NO_LENGTH)
     expected_rows = vertices.count * vertices.metrics["sources"]
     reached = relax(start, edges, vertices.count, ["landmark"], expected_rows)
     nearest = "row_number() OVER (PARTITION BY id ORDER BY distance, landmark) = 1"
@@ -127,10 +155,9 @@ def negative_cycle_vertices(graph: Graph, weight: str = "weight") -> DataFrame:
     """``(id)`` for the vertices that lie on a negative cycle or can be reached from one."""
     edges = travelable_edges(graph.edges, weight)
     vertices = store(graph.vertex_ids)
-    start = vertices.rows.selectExpr("id", "0D AS distance", "id AS anchor")
-    # The search goes on past the first cycle, so a retried task must break ties as before.
-    rule = _least_distance(vertices.count, priority="struct(distance + weight, anchor)")
-    return propagate(start, edges, rule).where(_IS_UNBOUNDED).select("id")
+    start = vertices.rows.selectExpr("id", *_NO_LENGTH, "id AS anchor")
+    lowered = propagate(start, edges, _least_distance(vertices.count))
+    return lowered.where(_IS_UNBOUNDED).select("id")
 
 
 def hop_counts(graph: Graph, source: VertexId) -> DataFrame:

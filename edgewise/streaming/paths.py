@@ -5,19 +5,25 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.expressions import INFINITY, is_finite, named
 from edgewise.graph import HAS_BOTH_ENDS, edge_ends
-from edgewise.operators.paths import relax, travelable_edges
-from edgewise.plans.scratch import store
+from edgewise.operators.paths import EXTENDED_LENGTH, relax, travelable_edges
+from edgewise.plans.scratch import Stored, store
 from edgewise.schema import NUMBER_TYPES, require_columns
 from edgewise.sources.batch_tables import KeyedTable
 from edgewise.streaming.view import StreamView
 
+# A fall that is still spreading after so many steps is worth laying out all edges for a loop.
+_LOOKUP_STEPS = 3
+
+# So is one that has reached so many vertices in one step.
+_WIDE_FALL_VERTICES = 100_000
+
 
 class ShortestPaths(StreamView):
     """``(id, distance)`` from `source` for every vertex so far; +Infinity if unreachable.
 
-    Edges are only added, so distances only fall: each batch relaxes the stored ones
-    further and writes those that changed. A batch that puts a negative cycle within
-    reach raises `NegativeCycleError` and leaves the distances as they were.
+    Edges are only added, so distances only fall. A batch tries its own edges, follows what falls
+    by looking up the edges of those vertices, and writes the rows that changed. One that puts a
+    negative cycle within reach raises `NegativeCycleError` and leaves the distances as they were.
     """
 
     def __init__(self, spark: SparkSession, path: str, source: int):
@@ -26,9 +32,8 @@ class ShortestPaths(StreamView):
         self._edges = KeyedTable(
             spark, f"{path}/edges", "src bigint, dst bigint, weight double", travelable_edges
         )
-        self._distances = KeyedTable(
-            spark, f"{path}/distances", "id bigint, distance double", _least_distances
-        )
+        schema = "id bigint, distance double, remainder double"
+        self._distances = KeyedTable(spark, f"{path}/distances", schema, _least)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         require_columns(stream, "edges", src="bigint", dst="bigint", weight=NUMBER_TYPES)
@@ -37,14 +42,46 @@ class ShortestPaths(StreamView):
     def update(self, batch: int, rows: DataFrame) -> None:
         self._edges.upsert(batch, rows)
         at_first = F.when(F.col("id") == self._source, 0.0).otherwise(INFINITY)
-        ends = edge_ends(rows).withColumn("distance", at_first)
-        known = store(_least_distances(self._distances.read(before=batch).union(ends)))
-        reached = relax(known.rows.where(is_finite("distance")), self._edges.read(), known.count)
-        self._distances.upsert(batch, ends.union(reached.where("round > 0").drop("round")))
+        news = edge_ends(rows).distinct().select("id", *named(distance=at_first, remainder="0D"))
+        fallen = self._try_edges(travelable_edges(rows), news, batch)
+        for _ in range(_LOOKUP_STEPS):
+            if not fallen.count or fallen.count >= _WIDE_FALL_VERTICES:
+                break
+            news = news.union(fallen.rows)
+            senders = fallen.rows.selectExpr("id AS src")
+            onward = self._edges.lookup(senders, hot=self._edges.hot_keys("src"))
+            fallen = self._try_edges(onward, news, batch)
+        if fallen.count:
+            news = news.union(self._search_from(fallen.rows, news, batch))
+        self._distances.upsert(batch, news)
 
     def result(self) -> DataFrame:
-        return self._distances.read()
+        return self._distances.read().drop("remainder")
+
+    def _try_edges(self, edges: DataFrame, news: DataFrame, batch: int) -> Stored:
+        """The distances that these edges lower, given the stored ones and the batch's `news`."""
+        tried = store(edges)
+        stored = self._distances.lookup(edge_ends(tried.rows).distinct(), before=batch)
+        known = _least(stored.union(news))
+        senders = known.where(is_finite("distance")).withColumnRenamed("id", "src")
+        offers = tried.hot_keys("src").join(tried.rows, senders, "src")
+        offers = offers.selectExpr("dst AS id", f"inline(array(struct({EXTENDED_LENGTH})))")
+        return store(_least_marked(known, offers).where("fell").drop("fell"))
+
+    def _search_from(self, fallen: DataFrame, news: DataFrame, batch: int) -> DataFrame:
+        """These distances, and all that fall in their wake."""
+        known = store(_least_marked(self._distances.read(before=batch).union(news), fallen))
+        start = known.rows.where(is_finite("distance"))
+        reached = relax(start, self._edges.read(), known.count, frontier="fell")
+        return fallen.union(reached.where("round > 0").drop("round"))
+
+
+def _least(rows: DataFrame) -> DataFrame:
+    """Each id's least row, by its other columns in their order."""
+    least = F.min(F.struct(*rows.columns[1:])).alias("least")
+    return rows.groupBy("id").agg(least).select("id", "least.*")
 
 
-def _least_distances(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("id").agg(*named(distance="min(distance)"))
+def _least_marked(known: DataFrame, offers: DataFrame) -> DataFrame:
+    """`_least` of both, and as ``fell`` whether an offer is strictly less than what was known."""
+    return _least(known.selectExpr("*", "false AS fell").union(offers.selectExpr("*", "true")))

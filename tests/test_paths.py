@@ -110,6 +110,36 @@ def test_a_cycle_of_zero_weight_is_not_negative(spark):
     assert rows(paths.negative_cycle_vertices(graph)) == []
 
 
+def zero_cycles_at_all_depths(entry_weight, cycle_weight):
+    """From vertex 1, paths of 1 to 8 edges that each end in a cycle of total weight 0."""
+    edges = []
+    for depth in range(1, 9):
+        *path, last, beyond = [1, *range(100 * depth, 100 * depth + depth + 1)]
+        edges += [(src, dst, 0) for src, dst in zip(path, path[1:])]
+        edges += [(path[-1], last, entry_weight)]
+        edges += [(last, beyond, cycle_weight), (beyond, last, -cycle_weight)]
+    return edges
+
+
+def test_rounding_does_not_make_a_cycle_of_zero_weight_negative(spark):
+    graph = weighted_graph(spark, zero_cycles_at_all_depths(0.1, 0.4))
+    distances = as_dict(paths.shortest_paths(graph, 1))
+    assert [distances[v] for v in (1, 806, 807, 808)] == [0, 0, 0.1, 0.5]
+    assert set(distances.values()) == {0, 0.1, 0.5}
+    routes = paths.shortest_path_routes(graph, 1)
+    from_landmark = paths.landmark_distances(graph, table(spark, [(1,)], "id bigint"))
+    for other in (routes, from_landmark):
+        assert as_dict(other.select("id", "distance")) == distances
+    downhill = weighted_graph(spark, zero_cycles_at_all_depths(-0.1, -0.2))
+    assert rows(paths.negative_cycle_vertices(downhill)) == []
+
+
+def test_a_barely_negative_cycle_fails_even_far_from_the_source(spark):
+    graph = weighted_graph(spark, [(1, 2, 1e9), (2, 3, 0.4), (3, 2, -0.4 - 1e-9)])
+    with pytest.raises(NegativeCycleError):
+        paths.shortest_paths(graph, 1)
+
+
 def test_pagerank_spreads_the_score_of_dead_ends(spark):
     scores = as_dict(pagerank(graph_of(spark, FORK), rounds=1, damping=0.5))
     assert scores == pytest.approx({0: 5 / 18, 1: 13 / 36, 2: 13 / 36})
