@@ -23,11 +23,6 @@ def write_lines(lines: DataFrame, path: str) -> None:
     _file_content(lines).write.text(path)
 
 
-def append_lines(lines: DataFrame, path: str) -> None:
-    """Like `write_lines`, but add files to a folder that may exist."""
-    _file_content(lines).write.mode("append").text(path)
-
-
 def write_tuples(table: DataFrame, key: str, value: str, path: str) -> None:
     """Write two columns as ``(key,value)`` lines to a folder that must not exist."""
     write_lines(table.select(tuple_line(key, value).alias("value")), path)

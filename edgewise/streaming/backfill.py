@@ -1,35 +1,93 @@
-"""Loading a table that already exists into a view, by way of the folder that it follows.
+"""Loading a table that already exists into a view, in order and in batches of bounded size.
 
-The table goes into the folder in slices, and the view catches up after each one from its
-checkpoint. That keeps micro-batches to a chosen size.
+A table of several files is streamed where it lies. A single file, or a table that must arrive as
+text, is first cut into slices in one pass. The slices then move one by one into the view's
+``inbox``, each under a fixed name, so a run that was stopped can tell which are left.
 """
 
-from collections.abc import Iterator
+import math
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from edgewise.plans.loops import partitions_for
-from edgewise.sources.text import append_lines
+from edgewise.sources.folders import Folder
+from edgewise.sources.tables import Table
+from edgewise.sources.text import write_lines
 from edgewise.streaming.view import StreamView
 
+BATCH_BYTES = "spark.edgewise.batchBytes"
+DEFAULT_BATCH_BYTES = 16 << 30
 
-def backfill_rows(view: StreamView, table: DataFrame, inbox: str, batches: int) -> None:
-    """Deliver a table to `inbox` as Parquet files, sizing the view's state to it."""
-    state_partitions = partitions_for(view.spark, table.count())
-    for rows in _slices(table, batches):
-        rows.write.mode("append").parquet(inbox)
-        view.catch_up(view.spark.readStream.schema(table.schema).parquet(inbox), state_partitions)
+_FEWEST_BATCHES = 3
+_COMPLETE = "_COMPLETE"
 
 
-def backfill_lines(view: StreamView, table: DataFrame, inbox: str, batches: int) -> None:
-    """Deliver the ``value`` column of a table to `inbox` as text files."""
-    for rows in _slices(table, batches):
-        append_lines(rows, inbox)
-        view.catch_up(view.spark.readStream.text(inbox))
+def backfill_rows(view: StreamView, table: Table, data_dir: str) -> None:
+    """Bring the view up to date with the rows of a table, sizing its state to them."""
+    rows, source = table.read(view.spark, data_dir), table.folder(view.spark, data_dir)
+    state_partitions = partitions_for(view.spark, rows.count())
+    reader = view.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    if len(rows.inputFiles()) > 1 and not _inbox(view).exists():
+        limited = reader.option("maxBytesPerTrigger", math.ceil(source.size() / _batches(source)))
+        view.catch_up(limited.parquet(source.path), state_partitions)
+        return
 
+    def catch_up() -> None:
+        view.catch_up(reader.parquet(_inbox(view).path), state_partitions)
 
-def _slices(table: DataFrame, count: int) -> Iterator[DataFrame]:
-    if count < 1:
-        raise ValueError(f"there must be at least one batch, got {count}")
-    for number in range(count):
-        yield table.where(f"pmod(xxhash64({', '.join(table.columns)}), {count}) = {number}")
+    _deliver(view, _slices(view, rows, source), lambda staged: staged, catch_up)
+
+
+def backfill_lines(view: StreamView, table: Table, data_dir: str) -> None:
+    """Bring the view up to date with the ``value`` column of a table, delivered as text files."""
+    rows, source = table.read(view.spark, data_dir), table.folder(view.spark, data_dir)
+
+    def as_text(staged: Folder) -> Folder:
+        text = Folder(view.spark, f"{view.path}/staged/text-{uuid.uuid4().hex}")
+        write_lines(view.spark.read.schema(rows.schema).parquet(staged.path), text.path)
+        return text
+
+    def catch_up() -> None:
+        view.catch_up(view.spark.readStream.text(_inbox(view).path, recursiveFileLookup=True))
+
+    _deliver(view, _slices(view, rows, source), as_text, catch_up)
+
+
+def _inbox(view: StreamView) -> Folder:
+    return Folder(view.spark, view.path) / "inbox"
+
+
+def _batches(source: Folder) -> int:
+    batch_bytes = int(source.spark.conf.get(BATCH_BYTES, str(DEFAULT_BATCH_BYTES)))
+    return max(_FEWEST_BATCHES, math.ceil(source.size() / batch_bytes))
+
+
+def _slices(view: StreamView, rows: DataFrame, source: Folder) -> list[Folder]:
+    """The staged slices, in order. Slice n holds the n-th stretch of each of the table's files."""
+    staged = Folder(view.spark, view.path) / "staged"
+    if not staged.marked_children(_COMPLETE):
+        position = F.col("_metadata.row_index")
+        longest_file = (rows.select(position).agg(F.max("row_index")).first()[0] or 0) + 1
+        number = F.format_string("%09d", F.floor(position * _batches(source) / longest_file))
+        attempt = staged / f"slices-{uuid.uuid4().hex}"
+        rows.withColumn("slice", number).write.partitionBy("slice").parquet(attempt.path)
+        attempt.mark(_COMPLETE)
+    return (staged / staged.marked_children(_COMPLETE)[0]).subfolders()
+
+
+def _deliver(
+    view: StreamView,
+    slices: list[Folder],
+    prepare: Callable[[Folder], Folder],
+    catch_up: Callable[[], None],
+) -> None:
+    inbox = _inbox(view)
+    if inbox.exists():
+        catch_up()
+    for staged in slices:
+        if not (inbox / staged.name).exists():
+            prepare(staged).publish_as(inbox / staged.name)
+            catch_up()

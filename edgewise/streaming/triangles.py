@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgewise.functions.expressions import named
 from edgewise.graph import HAS_BOTH_ENDS
-from edgewise.links import Links
-from edgewise.operators.triangles import corners, find_triangles
-from edgewise.plans.skew import HotKeys
+from edgewise.links import Links, both_ways
+from edgewise.operators.triangles import corners
+from edgewise.plans.relational import sum_by_id
+from edgewise.plans.scratch import Stored, store
+from edgewise.plans.skew import HotKeys, join_both_skewed
 from edgewise.schema import require_columns
 from edgewise.sources.batch_tables import KeyedTable, summed_by
 from edgewise.streaming.view import StreamView
@@ -14,16 +17,16 @@ from edgewise.streaming.view import StreamView
 class TriangleCounts(StreamView):
     """``(id, triangles)`` for every end of an edge so far.
 
-    A triangle is counted in the batch that brings its last side. All its sides then touch
-    an end of a new link, so only that part of the stored graph is searched.
+    A triangle is counted in the batch that brings its last side. Each new link is extended by
+    the links of its end with fewer neighbours, and the closing link is looked up. So a new link
+    at a hub costs as little as its other end.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._links = KeyedTable(spark, f"{path}/links", "a bigint, b bigint", lambda rows: rows)
-        self._counts = KeyedTable(
-            spark, f"{path}/counts", "id bigint, triangles bigint", summed_by("id")
-        )
+        schema = "id bigint, neighbors bigint, triangles bigint"
+        self._counts = KeyedTable(spark, f"{path}/counts", schema, summed_by("id"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         require_columns(stream, "edges", src="bigint", dst="bigint")
@@ -31,21 +34,38 @@ class TriangleCounts(StreamView):
         return pairs.dropDuplicates()
 
     def update(self, batch: int, rows: DataFrame) -> None:
-        new = rows.where("a <> b")
-        ends = rows.selectExpr("explode(array(a, b)) AS id").distinct()
-        old = _touching(self._links.read(before=batch), ends)
-        nearby = new.selectExpr("*", "true AS is_new").union(old.selectExpr("*", "false"))
-        closed = find_triangles(Links.store(nearby), "is_new").where("uv OR uw OR vw")
-        self._counts.upsert(batch, corners(closed).union(ends.selectExpr("id", "0L")))
-        self._links.upsert(batch, new)
+        new = Links.store(rows.where("a <> b"))
+        gains = sum_by_id(rows.selectExpr("explode(array(a, b)) id", "bigint(a <> b) neighbors"))
+        before = self._counts.lookup(gains.select("id"), before=batch).drop("triangles")
+        old = self._links.read(before=batch).selectExpr("*", "false AS is_new")
+        links = old.union(new.rows.selectExpr("*", "true"))
+        closed = _triangles_at(_from_lesser_end(new, sum_by_id(gains, before)), links)
+        self._counts.upsert(batch, sum_by_id(gains, corners(closed)))
+        self._links.upsert(batch, new.rows)
 
     def result(self) -> DataFrame:
-        return self._counts.read()
+        return self._counts.read().drop("neighbors")
 
 
-def _touching(links: DataFrame, ids: DataFrame) -> DataFrame:
-    """The links that have an end among the distinct `ids`."""
-    hubs = HotKeys.find(links, "a", "b")
+def _from_lesser_end(links: Links, degrees: DataFrame) -> Stored:
+    """``(u, v)`` for each link, where ``u`` has no more ``neighbors`` than ``v``."""
+    rows = links.rows
     for end in ("a", "b"):
-        links = hubs.join(links, ids.selectExpr(f"id {end}", f"true {end}_found"), end, "left")
-    return links.where("a_found OR b_found").select("a", "b")
+        rows = links.hubs.join(rows, degrees.toDF(end, f"{end}_count"), end)
+    ends = named(u="if(a_count <= b_count, a, b)", v="if(a_count <= b_count, b, a)")
+    return store(rows.select(*ends))
+
+
+def _triangles_at(new: Stored, links: DataFrame) -> DataFrame:
+    """``(u, v, w)`` once for each triangle of ``(a, b, is_new)`` links that has a new side.
+
+    Of several new sides, the one opposite the largest corner reports it.
+    """
+    hubs = HotKeys.find(links, "a", "b")
+    onward = both_ways(links, "is_new").toDF("u", "w", "uw_is_new")
+    wedges = (
+        join_both_skewed(onward, hubs, new.rows, new.hot_keys("u"), "u")
+        .where("w <> v AND (w > v OR NOT uw_is_new)")
+        .selectExpr("u", "v", "w", "least(v, w) AS a", "greatest(v, w) AS b")
+    )
+    return hubs.join(wedges, links, ["a", "b"], by=["u"]).where("w > u OR NOT is_new")

@@ -1,22 +1,36 @@
 from datetime import date, datetime
+from functools import partial
 from itertools import permutations
 
 import pytest
 
 from edgewise import NegativeCycleError
 from edgewise.jobs import graphs, streams
+from edgewise.jobs.catalog import table_jobs
 from edgewise.operators.changes import EdgeTable
+from edgewise.plans.settings import session_settings
 from edgewise.sources.batch_tables import KeyedTable, summed_by
 from edgewise.sources.folders import Folder
 from edgewise.sources.tables import EDGE_CHANGES, WEIGHTED_EDGES
+from edgewise.streaming.backfill import BATCH_BYTES, backfill_rows
 from edgewise.streaming.changes import EdgeStates
 from edgewise.streaming.communities import Communities
 from edgewise.streaming.degrees import DailyDegrees, DegreeDistribution
 from edgewise.streaming.paths import ShortestPaths
 from edgewise.streaming.text import AdjacencyEdges, WordCounts
 from edgewise.streaming.triangles import TriangleCounts
+from edgewise.streaming.view import StreamView
 from tests import brute_force
-from tests.helpers import INF, as_dict, link_pairs, query, random_pairs, rows, table
+from tests.helpers import (
+    INF,
+    as_dict,
+    assert_same_rows,
+    link_pairs,
+    query,
+    random_pairs,
+    rows,
+    table,
+)
 
 PAIRS = "src bigint, dst bigint"
 
@@ -183,3 +197,77 @@ def test_streamed_communities_cover_every_vertex_and_spare_the_untouched(spark,
     assert labels.keys() >= {*at_first, *brute_force.vertices_of(final_edges)}
     assert at_first.keys() - touched
     assert all(labels[vertex] == at_first[vertex] for vertex in at_first.keys() - touched)
+
+
+@pytest.mark.parametrize("name", [name for name in table_jobs() if name.startswith("stream_")])
+def test_a_job_resumes_after_stops_in_delivery_and_in_a_batch(
+    spark, odd_dir, tmp_path, monkeypatch, name
+):
+    job = getattr(streams, name)
+
+    def run_until(method, is_fatal):
+        def or_stop(folder, argument, works=getattr(Folder, method)):
+            if is_fatal(folder, argument):
+                raise InterruptedError
+            works(folder, argument)
+
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(Folder, method, or_stop)
+            job(spark, odd_dir, output=str(tmp_path))
+
+    run_until("mark", lambda folder, _: folder.name.startswith("slices"))
+    run_until("publish_as", lambda _, target: target.name.endswith("1"))
+    run_until("mark", lambda folder, _: "2-delta" in folder.name)
+    resumed = job(spark, odd_dir, output=str(tmp_path))
+    sql = getattr(streams, f"{name.upper()}_SQL", None)
+    assert_same_rows(resumed, query(odd_dir, sql) if sql else rows(job(spark, odd_dir)))
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_backfill_keeps_the_order_and_takes_more_batches_for_more_bytes(spark, tmp_path, files):
+    class Arrivals(StreamView):
+        batches = []
+
+        def update(self, batch, rows):
+            self.batches.append(sorted(row.src for row in rows.collect()))
+
+        def result(self):
+            raise NotImplementedError
+
+    source = WEIGHTED_EDGES.folder(spark, tmp_path)
+    for start in range(0, 60, 60 // files):
+        edges = spark.range(start, start + 60 // files, numPartitions=1)
+        edges.selectExpr("id src", "id dst", "1D weight").write.mode("append").parquet(source.path)
+    with session_settings(spark, {BATCH_BYTES: str(source.size() // 6 + 1)}):
+        for _ in range(2):
+            backfill_rows(Arrivals(spark, f"{tmp_path}/view"), WEIGHTED_EDGES, tmp_path)
+    assert Arrivals.batches == [list(range(start, start + 10)) for start in range(0, 60, 10)]
+
+
+def test_a_streamed_cycle_of_zero_weight_is_not_negative(deliver):
+    from_one = partial(ShortestPaths, source=1)
+    edges = [(1, 2, 0.0), (2, 3, 0.0), (3, 4, 0.0), (4, 5, 0.1), (5, 6, 0.4), (6, 5, -0.4)]
+    deliver(from_one, WEIGHTED_EDGES.ddl, [*edges, (5, 7, 0.4)])
+    view = deliver(from_one, WEIGHTED_EDGES.ddl, [(7, 5, -0.4)])
+    assert as_dict(view.result()) == {1: 0, 2: 0, 3: 0, 4: 0, 5: 0.1, 6: 0.5, 7: 0.5}
+
+
+@pytest.mark.parametrize(
+    "open_view, expected",
+    [(TriangleCounts, {0: 2, 2: 1, 9000: 1}), (partial(ShortestPaths, source=0), {2: 1, 9000: 1})],
+)
+def test_new_edges_at_a_hub_rewrite_only_a_few_rows(deliver, rows_stored, open_view, expected):
+    deliver(open_view, WEIGHTED_EDGES.ddl, [(0, v, 1.0) for v in range(1, 5000)])
+    rows_stored.clear()
+    view = deliver(open_view, WEIGHTED_EDGES.ddl, [(0, 9000, 1.0), (7, 9000, 1.0), (1, 2, 1.0)])
+    assert as_dict(view.result()).items() >= expected.items()
+    assert sum(rows_stored) < 50
+
+
+def test_a_newcomer_at_a_hub_makes_only_a_few_vote(spark, tmp_path, deliver, rows_stored):
+    edges = [(1, 2, 1), *((0, v, 1) for v in range(1, 5000))]
+    Communities(spark, f"{tmp_path}/view").load(table(spark, edges, f"{PAIRS}, strength int"))
+    rows_stored.clear()
+    view = deliver(Communities, EDGE_CHANGES.ddl, [(1, 0, 9000, "put", None, on_day(1))])
+    assert view.result().count() == 5001
+    assert sum(rows_stored) < 50
