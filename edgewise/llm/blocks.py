@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.llm import arrays
-from edgewise.llm.tasks import Columns, table_maker
+from edgewise.functions import arrays
+from edgewise.plans.batches import Columns, table_maker
 
 BLOCK_BYTES = "spark.edgewise.llm.blockBytes"
 DEFAULT_BLOCK_BYTES = 4 << 20

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from edgewise.functions.expressions import named
 from edgewise.functions.forest import unite
 from edgewise.links import Links
-from edgewise.llm.tasks import Columns, settle, splittable
+from edgewise.llm.tasks import settle, splittable
 from edgewise.operators.components import component_roots
+from edgewise.plans.batches import Columns
 from edgewise.plans.relational import union_padded
 
 TALLY_SCHEMA = "id bigint, links bigint, root bigint"

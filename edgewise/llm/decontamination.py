@@ -16,11 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.functions import arrays
 from edgewise.functions.expressions import named
-from edgewise.llm import arrays, documents
+from edgewise.llm import documents
 from edgewise.llm.documents import INTEGER_TYPES, ROW_KEY, SPANS_TYPE
-from edgewise.llm.tasks import Columns, settle, text_function
+from edgewise.llm.tasks import settle, text_function
 from edgewise.llm.texts import ALPHANUMERIC, Texts, Words
+from edgewise.plans.batches import Columns
 from edgewise.plans.scratch import store_result
 from edgewise.schema import require_columns
 

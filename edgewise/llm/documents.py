@@ -5,10 +5,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.functions import arrays
 from edgewise.functions.expressions import named
-from edgewise.llm import arrays
-from edgewise.llm.tasks import Columns, text_function
+from edgewise.llm.tasks import text_function
 from edgewise.llm.texts import Texts
+from edgewise.plans.batches import Columns
 from edgewise.schema import require_columns
 
 INTEGER_TYPES = ("bigint", "int", "smallint", "tinyint")

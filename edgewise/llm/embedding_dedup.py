@@ -16,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.functions import arrays
 from edgewise.functions.draws import DEFAULT_SEED, uniform
 from edgewise.functions.expressions import is_finite, named
-from edgewise.llm import arrays
 from edgewise.llm.clusters import TALLY_SCHEMA, LinkTally, cluster
 from edgewise.llm.documents import INTEGER_TYPES
 from edgewise.llm.quantization import PROBED_BITS, Quantizer, keys_meet, unit_rows
-from edgewise.llm.tasks import Columns, map_batches, settle, table_maker, tiled
+from edgewise.llm.tasks import settle, tiled
+from edgewise.plans.batches import Columns, map_batches, table_maker
 from edgewise.plans.scratch import Stored, store_result
 from edgewise.schema import require_columns
 

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgewise.functions.expressions import named
-from edgewise.llm.tasks import Columns, map_batches, settle
+from edgewise.llm.tasks import settle
 from edgewise.llm.warc import Record, split_records
+from edgewise.plans.batches import Columns, map_batches
 from edgewise.schema import require_columns
 
 # The bits by which a node's number is shorter than its children's, from the leaves up. A leaf's

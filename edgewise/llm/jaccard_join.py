@@ -19,8 +19,9 @@ from edgewise.llm.blocks import SUM_OR_MORE, Blocks, Question
 from edgewise.llm.clusters import cluster
 from edgewise.llm.documents import ROW_KEY
 from edgewise.llm.set_join import ORDERED_SET_SCHEMA, Limits, link_sets, ordered_sets
-from edgewise.llm.tasks import Columns, map_batches, settle
+from edgewise.llm.tasks import settle
 from edgewise.llm.texts import NON_SPACE, Words
+from edgewise.plans.batches import Columns, map_batches
 from edgewise.plans.scratch import Stored, store_result
 
 _DIGEST = "unhex(sha2(coalesce(text, ''), 256))"

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgewise.functions.expressions import named
-from edgewise.llm.tasks import Columns, map_batches, settle, text_function
+from edgewise.llm.tasks import settle, text_function
 from edgewise.llm.texts import ALPHABETIC, SPACE, Texts, chunks
+from edgewise.plans.batches import Columns, map_batches
 from edgewise.plans.scratch import scratch_scope
 from edgewise.schema import require_columns
 

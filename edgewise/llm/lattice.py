@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import sentencepiece
 
-from edgewise.llm import arrays
+from edgewise.functions import arrays
 from edgewise.llm.texts import chunks
 
 # Piece 0 ends a text. A vocabulary has no score for it, so it starts with this probability.

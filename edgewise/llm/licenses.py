@@ -15,12 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from edgewise.functions import arrays
 from edgewise.functions.expressions import named
-from edgewise.llm import arrays, documents
+from edgewise.llm import documents
 from edgewise.llm.documents import ROW_KEY, ROW_KEY_SCHEMA
 from edgewise.llm.license_templates import NOTICES, PHRASES, Template
-from edgewise.llm.tasks import Columns, map_batches, map_texts, text_function
+from edgewise.llm.tasks import map_texts, text_function
 from edgewise.llm.texts import ALPHANUMERIC, Texts, Words
+from edgewise.plans.batches import Columns, map_batches
 
 # The templates go to every executor, so their size is checked.
 MAX_TEMPLATE_WORDS = 1_000_000

@@ -14,12 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgewise.functions import arrays
 from edgewise.functions.expressions import Expression, as_column
-from edgewise.llm import arrays, documents
+from edgewise.llm import documents
 from edgewise.llm.blocks import SUM, Blocks, Question
 from edgewise.llm.lattice import END, PieceModel
-from edgewise.llm.tasks import Columns, map_batches, settle, text_function
+from edgewise.llm.tasks import settle, text_function
 from edgewise.llm.texts import NON_SPACE, Texts, Words, chunks
+from edgewise.plans.batches import Columns, map_batches
 from edgewise.plans.scratch import scratch_scope
 
 # Larger than usual, since a longer chunk has fewer distinct words per byte.

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from edgewise.llm import arrays
+from edgewise.functions import arrays
 
 
 @dataclass(frozen=True)

@@ -15,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.functions import arrays
 from edgewise.functions.draws import DEFAULT_SEED, uniform_index
-from edgewise.llm import arrays, documents
-from edgewise.llm.tasks import Columns, map_batches, map_texts, whole_groups
+from edgewise.llm import documents
+from edgewise.llm.tasks import map_texts
 from edgewise.llm.tokenizing import ID_TYPE, encoder_for
+from edgewise.plans.batches import Columns, map_batches, whole_groups
 
 CAPACITY = 4096
 GROUP_DOCUMENTS = 4096

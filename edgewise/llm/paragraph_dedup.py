@@ -18,15 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.functions import arrays
 from edgewise.functions.expressions import named
-from edgewise.llm import arrays, documents
+from edgewise.llm import documents
 from edgewise.llm.blocks import MINIMUM, SUM_OR_MORE, Blocks, Question
 from edgewise.llm.clusters import cluster
 from edgewise.llm.documents import ROW_KEY, ROW_KEY_SCHEMA
 from edgewise.llm.jaccard_join import jaccard_groups, similarity_threshold
 from edgewise.llm.minhash import Banding
-from edgewise.llm.tasks import Columns, map_batches, settle, splittable
+from edgewise.llm.tasks import settle, splittable
 from edgewise.llm.texts import NON_SPACE, Texts, Words, chunks
+from edgewise.plans.batches import Columns, map_batches
 from edgewise.plans.scratch import Stored, store_result
 
 _SPAN_SCHEMA = f"{ROW_KEY_SCHEMA}, start bigint, end bigint"

@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.llm import arrays
+from edgewise.functions import arrays
 from edgewise.llm.clusters import TALLY_SCHEMA, LinkTally
-from edgewise.llm.tasks import Columns, map_batches, settle, tiled, whole_groups
+from edgewise.llm.tasks import settle, tiled
+from edgewise.plans.batches import Columns, map_batches, whole_groups
 
 ORDERED_SET_SCHEMA = "size bigint, family bigint, indexed boolean, tokens array<bigint>"
 

@@ -23,13 +23,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.functions import arrays
 from edgewise.functions.expressions import named
-from edgewise.llm import arrays, documents
+from edgewise.llm import documents
 from edgewise.llm.blocks import SUM_OR_MORE, Blocks, Question
 from edgewise.llm.documents import ROW_KEY, ROW_KEY_SCHEMA
 from edgewise.llm.multikey import SortedStrings
-from edgewise.llm.tasks import Columns, map_batches, settle, splittable
+from edgewise.llm.tasks import settle, splittable
 from edgewise.llm.texts import GOLDEN, Texts, eight_bytes, hash_slices
+from edgewise.plans.batches import Columns, map_batches
 from edgewise.plans.scratch import Stored, store_result
 
 SHORTEST_WINDOW = 24

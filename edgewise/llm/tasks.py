@@ -1,22 +1,16 @@
-"""Running NumPy code inside Spark tasks, on pieces of bounded size."""
+"""Dividing the work on a corpus into steps, chunks and tiles of bounded size."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from edgewise.functions.expressions import Expression
-from edgewise.llm import arrays
 from edgewise.llm.texts import CHUNK_BYTES, Texts, chunks
+from edgewise.plans.batches import Columns, map_batches, table_maker
 from edgewise.plans.scratch import Stored, store
 from edgewise.plans.settings import session_settings
-from edgewise.plans.shipping import ship_package
-
-Columns = Mapping[str, np.ndarray | arrays.ArrowColumn | list]
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -36,26 +30,6 @@ def splittable(table: DataFrame) -> DataFrame:
     return table.hint("rebalance")
 
 
-def table_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.Table]:
-    """A function with which a task turns its arrays into a table of this SQL schema."""
-    ship_package(spark)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return lambda columns: pa.table(dict(columns), schema=arrow_schema)
-
-
-def map_batches(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
-) -> DataFrame:
-    """Stream each partition through `work`."""
-    make = table_maker(rows.sparkSession, schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            yield from make(columns).to_batches()
-
-    return rows.mapInArrow(run, schema)
-
-
 def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Call `work` on as many rows at a time as hold a chunk of ``text``."""
 
@@ -104,16 +78,3 @@ def tiled(rows: DataFrame, key: str, member: str, shard_rows: int) -> DataFrame:
             F.expr("tinyint(sign(own - other)) AS side"),
         )
     )
-
-
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by `key`, so that no key is divided between two."""
-    unfinished = []
-    for batch in batches:
-        rows = pa.concat_batches([*unfinished, batch])
-        keys = rows[key].to_numpy()
-        last_group = int(np.searchsorted(keys, keys[-1]))
-        if last_group:
-            yield rows[:last_group]
-        unfinished = [rows[last_group:]]
-    yield from unfinished

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from edgewise.llm import arrays
+from edgewise.functions import arrays
 
 SPACE = ord(" ")
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import AddedToken, Tokenizer
 
-from edgewise.llm import arrays
+from edgewise.functions import arrays
 from edgewise.llm.texts import NON_SPACE_CASED, Words, chunks
 
 ID_TYPE = np.dtype("<u4")

@@ -6,9 +6,10 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from edgewise.llm import arrays
-from edgewise.llm.tasks import tiled, whole_groups
+from edgewise.functions import arrays
+from edgewise.llm.tasks import tiled
 from edgewise.llm.texts import ALPHANUMERIC, NON_SPACE, Words
+from edgewise.plans.batches import whole_groups
 from tests.llm import brute_force
 
 TEXTS = st.lists(st.none() | st.text("aB \n.é\x00", max_size=40), max_size=6)

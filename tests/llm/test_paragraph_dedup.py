@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from edgewise.llm import arrays
+from edgewise.functions import arrays
 from edgewise.llm.minhash import Banding
 from edgewise.llm.paragraph_dedup import Settings, remove_repeated_paragraphs
 from tests.llm import brute_force

@@ -8,7 +8,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from edgewise.llm import arrays, jobs
+from edgewise.functions import arrays
+from edgewise.llm import jobs
 from edgewise.llm.multikey import SortedStrings
 from edgewise.llm.suffix_dedup import remove_repeats
 from tests.llm import brute_force
