@@ -6,18 +6,20 @@ A job's required parameters become positional arguments, and the others become o
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.jobs.catalog import all_jobs
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def build_parser() -> argparse.ArgumentParser:
+
+def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="edgewise", description="Graph analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="edgewise", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
@@ -34,9 +36,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job in the session that ``spark-submit`` set up, or in a local one."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run a job, by default a graph job, in the session of ``spark-submit`` or a local one."""
+    arguments = vars(build_parser(jobs or all_jobs()).parse_args(argv))
     job, save = arguments.pop("job"), arguments.pop("save")
     logging.basicConfig()
     logging.getLogger("edgewise").setLevel(logging.INFO)

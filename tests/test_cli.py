@@ -6,7 +6,7 @@ from tests.helpers import link_pairs, rows
 
 
 def test_every_job_is_listed_with_its_purpose():
-    listing = " ".join(build_parser().format_help().split())
+    listing = " ".join(build_parser(all_jobs()).format_help().split())
     for name, job in all_jobs().items():
         assert f"{name} {inspect.getdoc(job).split()[0]}" in listing
 
