@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from edgewise.functions.expressions import named
 from edgewise.llm import packing
 from edgewise.llm.decontamination import find_contamination
+from edgewise.llm.documents import read_table
 from edgewise.llm.embedding_dedup import embedding_groups
 from edgewise.llm.jaccard_join import jaccard_groups
 from edgewise.llm.language_id import LanguageFilters, identify_languages
@@ -27,11 +28,6 @@ END_OF_DOCUMENT = 2
 _REMOVED_BYTES = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start)"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet``. Each operator checks the columns that it needs."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur twice."""
     return remove_repeats(read_table(spark, data_dir, "documents")).select(

@@ -45,7 +45,8 @@ def test_damage_costs_no_byte_and_no_later_record(pack, at, junk):
     first, second = pack(record(1, b"some text")), pack(record(2, b"more"))
     content = first[:at] + junk + first[at + 1 :] + second
     records = list(split_records(content))
-    assert [0, *accumulate(r.length for r in records)] == [*(r.offset for r in records), len(content)]
+    offsets, lengths, _ = zip(*records)
+    assert [0, *accumulate(lengths)] == [*offsets, len(content)]
     assert records[-1] == (len(content) - len(second), len(second), "<2>")
 
 

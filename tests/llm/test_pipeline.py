@@ -39,7 +39,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     ]
     write_corpus(tmp_path)
     pq.write_table(document_table(list(enumerate(texts))), tmp_path / "documents.parquet")
-    tokens = dict(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "doc_tokens").collect())
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    tokens = dict(pieces.select("doc_id", "doc_tokens").collect())
     assert tokens.keys() == {0, 3, 4, 6}
     assert tokens[4] == tokens[6]
 
