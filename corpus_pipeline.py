@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.llm.decontamination import drop_contaminated
-from edgewise.llm.documents import unused_name
+from edgewise.llm.documents import read_table, unused_name
 from edgewise.llm.jaccard_join import drop_near_duplicates
-from edgewise.llm.jobs import packing_plan, read_table
+from edgewise.llm.jobs import packing_plan
 from edgewise.llm.language_id import LanguageFilters, keep_identified
 from edgewise.llm.paragraph_dedup import remove_repeated_paragraphs
 from edgewise.llm.tasks import settle
