@@ -9,6 +9,7 @@ from edgewise.functions.expressions import named, stack
 from edgewise.graph import Graph
 from edgewise.links import both_ways, link_rows
 from edgewise.plans.relational import union_padded
+from edgewise.plans.scratch import store
 
 Direction = Literal["out", "in", "either"]
 
@@ -25,9 +26,20 @@ def _incident(graph: Graph, direction: Direction) -> DataFrame:
 
 
 def adjacency_lists(graph: Graph, direction: Direction = "out") -> DataFrame:
-    """`neighbor_ids` without the empty lists."""
-    by_vertex = _incident(graph, direction).groupBy("id")
-    return by_vertex.agg(*named(neighbors="sort_array(collect_list(neighbor))"))
+    """`neighbor_ids` without the empty lists.
+
+    A hub's neighbours are sorted in many tasks, a range of ids each, and only then put together.
+    """
+    incident, is_hub = _incident(graph, direction), graph.hubs.holds("id")
+    in_order = named(neighbors="sort_array(collect_list(neighbor))")
+    lists = incident.where(~is_hub).groupBy("id").agg(*in_order)
+    if not graph.hubs:
+        return lists
+    ranges = incident.where(is_hub).repartitionByRange("id", "neighbor")
+    numbered = ranges.withColumn("chunk", F.spark_partition_id())
+    chunks = store(numbered.groupBy("id", "chunk").agg(*in_order)).rows
+    joined = "flatten(sort_array(collect_list(struct(chunk, neighbors))).neighbors)"
+    return lists.union(chunks.groupBy("id").agg(*named(neighbors=joined)))
 
 
 def neighbor_ids(graph: Graph, direction: Direction = "out") -> DataFrame:

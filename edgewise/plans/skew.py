@@ -70,6 +70,10 @@ class HotKeys:
         """The extra join keys that `spread` and `copy` add."""
         return [SHARD] if self else []
 
+    def holds(self, key: str) -> Column:
+        """Whether the value of a column is one of these keys."""
+        return self._shards_of(key) > 1 if self else F.lit(False)
+
     def spread(self, rows: DataFrame, key: str, by: Sequence[Column | str] = ()) -> DataFrame:
         """Assign each row of a hot key to a shard, by a hash of `by` or of the whole row."""
         if not self:

@@ -1,4 +1,5 @@
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 
@@ -7,8 +8,20 @@ from edgewise.operators import reach
 from edgewise.operators.messages import Rule, aggregate_messages, propagate
 from edgewise.operators.neighbors import neighbor_ids, neighbor_pages
 from edgewise.operators.suggestions import link_candidates
+from edgewise.plans.settings import session_settings
+from edgewise.plans.skew import HOT_KEY_ROWS
 from tests import brute_force
-from tests.helpers import CYCLE, FORK, as_dict, graph_of, link_pairs, random_pairs, rows, table
+from tests.helpers import (
+    BARBELL,
+    CYCLE,
+    FORK,
+    as_dict,
+    graph_of,
+    link_pairs,
+    random_pairs,
+    rows,
+    table,
+)
 
 SMALLEST = Rule(
     send={"offer": "value"},
@@ -68,6 +81,37 @@ def test_a_rule_may_not_confuse_vertex_and_edge_columns(spark):
         propagate(graph.vertices, graph.edges, SMALLEST)
 
 
+def test_a_rule_sees_both_ends_and_sends_to_either(spark, salted):
+    graph = graph_of(spark, BARBELL)
+    vote = Rule(
+        send={"vote": "if(receiver.name <> name, label, NULL)"},
+        combine={"winner": "mode(vote, true)"},
+        accept="winner IS NOT NULL",
+        update={"label": "winner"},
+        to="both",
+        sees_receiver=True,
+    )
+    start = graph.vertices.selectExpr("id", "string(id) AS name", "id AS label")
+    looped = graph.distinct_edges.union(graph.vertices.select("id", "id"))
+    labels = propagate(start, looped, vote, max_rounds=3).select("id", "label")
+    assert as_dict(labels) == brute_force.propagated_labels(BARBELL, 3)
+
+
+def test_a_rule_sends_against_the_edges(spark):
+    start = table(spark, [(3, 7)], "id bigint, value bigint")
+    spread = propagate(start, graph_of(spark, BARBELL).edges, replace(SMALLEST, to="src"))
+    assert as_dict(spread.select("id", "round")) == {3: 0, 2: 1, 5: 1, 1: 2, 4: 2, 0: 3}
+
+
+def test_the_list_of_a_hub_is_sorted_in_chunks_and_stays_whole(spark, rows_stored):
+    pairs = [(0, v * 7919 % 3000) for v in range(3000)] + [(1, 5), (1, 4)]
+    settings = {HOT_KEY_ROWS: "500", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, settings):
+        lists = as_dict(neighbor_ids(graph_of(spark, pairs)))
+    assert (lists[0], lists[1], lists[2]) == (sorted([*range(3000)] * 2), [4, 4, 5, 5], [])
+    assert rows_stored == [8]
+
+
 @pytest.mark.parametrize("junction_degree", [0, 4, 12])
 def test_candidates_are_exact_whichever_vertices_are_junctions(spark, salted, junction_degree):
     pairs = random_pairs(5, vertices=60, edges=330, hub_share=0.25)
@@ -85,7 +129,10 @@ def test_candidates_are_exact_for_a_source_with_very_many_targets(spark):
 
 def test_reach_is_close_to_the_true_count(spark, sample_dir):
     around = brute_force.neighbor_sets(link_pairs(sample_dir))
-    for (vertex, radius), estimate in as_dict(approx_reach(spark, sample_dir)).items():
+    estimates = as_dict(approx_reach(spark, sample_dir))
+    vertices, radii = map(set, zip(*estimates))
+    assert vertices >= around.keys() and len(estimates) == len(vertices) * len(radii)
+    for (vertex, radius), estimate in estimates.items():
         true = len(brute_force.ball(around, vertex, radius))
         assert abs(estimate - true) <= max(2, 0.1 * true)
 
