@@ -1,5 +1,10 @@
 """Clustering coefficients: how closely the neighbours of a vertex are linked."""
 
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,36 +100,60 @@ def global_clustering(graph: Graph) -> DataFrame:
     )
 
 
-def approx_clustering(
-    graph: Graph, exact_up_to: int = 100, samples: int = 1200, seed: int = DEFAULT_SEED
-) -> DataFrame:
+@dataclass(frozen=True)
+class SampleSizes:
+    """How much `approx_clustering` looks at, for a given tolerance.
+
+    Attributes:
+        pairs: The random pairs of neighbours that are tested for a vertex.
+        pool: The random neighbours from which a vertex that has more draws its pairs.
+        exact_up_to: The most neighbours for which counting costs no more than sampling.
+    """
+
+    pairs: int
+    pool: int
+    exact_up_to: int
+
+    @classmethod
+    def for_tolerance(cls, tolerance: float) -> SampleSizes:
+        """Sizes at which the standard error is at most a third of `tolerance`.
+
+        The variance is at most ``1 / (4 * pairs) + 1 / pool``, of which the pairs get four fifths.
+        """
+        if not 0 < tolerance < 1:
+            raise ValueError(f"the tolerance must lie between 0 and 1, got {tolerance}")
+        variance = (tolerance / 3) ** 2
+        pairs = math.ceil(5 / (16 * variance))
+        return cls(pairs, pool=math.ceil(5 / variance), exact_up_to=math.isqrt(8 * pairs))
+
+
+def approx_clustering(graph: Graph, tolerance: float = 0.05, seed: int = DEFAULT_SEED) -> DataFrame:
     """``(id, neighbors, estimate)`` of the undirected coefficient, at a cost linear in edges.
 
-    Vertices with at most `exact_up_to` neighbours get the exact value. For the others,
-    `samples` random neighbour pairs are tested (Schank and Wagner, 2005), which gives a
-    standard error of at most ``0.5 / sqrt(samples)``. Triangles among those vertices,
-    which make exact counting costly, are never listed.
+    Random pairs of a vertex's neighbours are tested (Schank and Wagner, 2005), so many that
+    `tolerance` is three standard errors at any degree. A vertex with few neighbours gets the
+    exact value, which is cheaper. Triangles among the others, which make exact counting costly,
+    are never listed.
     """
-    if exact_up_to < 1 or samples < 1:
-        raise ValueError("exact_up_to and samples must be at least 1")
+    sizes = SampleSizes.for_tolerance(tolerance)
+    exact_up_to = sizes.exact_up_to
     links = graph.links
     counts = links.neighbor_counts()
     exact = corners(find_triangles(links, max_neighbors=exact_up_to))
-    sampled = _closed_share(links, counts.where(f"neighbors > {exact_up_to}"), samples, seed)
+    sampled = _closed_share(links, counts.where(f"neighbors > {exact_up_to}"), sizes, seed)
     estimate = f"if(neighbors > {exact_up_to}, share, {_per_ordered_pair('2 * triangles')})"
     totals = sum_by_id(counts, exact, sampled, graph.ids_beside_links)
     return totals.select("id", "neighbors", *named(estimate=estimate))
 
 
-def _closed_share(links: Links, centers: DataFrame, samples: int, seed: int) -> DataFrame:
+def _closed_share(links: Links, centers: DataFrame, sizes: SampleSizes, seed: int) -> DataFrame:
     """``(id, share)`` of random neighbour pairs that are linked, per ``(id, neighbors)`` row.
 
     The pairs come from a random pool of the neighbours, so a hub's row stays small.
     """
-    pool_size = 16 * samples
     pools = (
         links.hubs.join(both_ways(links.rows), centers.toDF("src", "neighbors"), "src")
-        .where(uniform(seed, "src", "dst") * F.col("neighbors") < pool_size)
+        .where(uniform(seed, "src", "dst") * F.col("neighbors") < sizes.pool)
         .groupBy(*named(id="src"))
         .agg(*named(pool="sort_array(collect_list(dst))"))
         .where("size(pool) > 1")
@@ -133,7 +162,7 @@ def _closed_share(links: Links, centers: DataFrame, samples: int, seed: int) ->
     first = uniform_index(size, seed, F.lit("first"), "id", "trial")
     second = (first + 1 + uniform_index(size - 1, seed, F.lit("second"), "id", "trial")) % size
     ends = [F.get("pool", index.cast("int")) for index in (first, second)]
-    pairs = pools.withColumn("trial", F.expr(f"explode(sequence(1, {samples}))")).select(
+    pairs = pools.withColumn("trial", F.expr(f"explode(sequence(1, {sizes.pairs}))")).select(
         *named(id="id", a=F.least(*ends), b=F.greatest(*ends))
     )
     closing = links.rows.selectExpr("a", "b", "true AS linked")

@@ -15,6 +15,7 @@ from tests.helpers import (
     as_dict,
     graph_of,
     link_pairs,
+    query,
     random_pairs,
     rows,
 )
@@ -94,16 +95,27 @@ def test_the_undirected_estimate_ignores_direction_and_repeats(spark, sample_dir
 def test_approximate_clustering_is_close_on_the_sample_tables(spark, sample_dir):
     pairs = link_pairs(sample_dir)
     true, around = brute_force.undirected_clustering(pairs), brute_force.neighbor_sets(pairs)
-    for row in jobs.approx_clustering(spark, sample_dir).collect():
+    result = jobs.approx_clustering(spark, sample_dir).collect()
+    registered = {vertex for (vertex,) in query(sample_dir, "SELECT id FROM graph_vertices")}
+    assert sorted(row.id for row in result) == sorted(registered | true.keys())
+    for row in result:
         assert row.neighbors == len(around[row.id])
         assert row.estimate == pytest.approx(true.get(row.id, 0), abs=0.05)
 
 
 def test_approximate_clustering_is_close_where_it_samples(spark, salted):
-    pairs = random_pairs(4, vertices=120, edges=3500) + list(combinations(range(200, 230), 2))
+    pairs = random_pairs(4, vertices=160, edges=14000) + list(combinations(range(200, 230), 2))
     pairs += [(300, 0), (300, 1), (0, 1)]
     true = brute_force.undirected_clustering(pairs)
-    result = clustering.approx_clustering(graph_of(spark, pairs), exact_up_to=10)
+    result = clustering.approx_clustering(graph_of(spark, pairs))
     errors = [abs(row.estimate - true[row.id]) for row in result.collect()]
     assert len(errors) == len(true)
     assert 0 < max(errors) < 0.05
+
+
+def test_approximate_clustering_is_close_for_a_hub_that_exceeds_the_pool(spark):
+    pairs = [(-1, v) for v in range(400)] + list(combinations(range(280), 2))
+    assert clustering.SampleSizes.for_tolerance(0.4).pool < 400
+    hub = clustering.approx_clustering(graph_of(spark, pairs), 0.4).where("id = -1").first()
+    assert hub.neighbors == 400
+    assert hub.estimate == pytest.approx(280 * 279 / (400 * 399), abs=0.4)
