@@ -79,8 +79,9 @@ def cut_spans(docs: DataFrame, into: str) -> DataFrame:
     """
     cut = text_function(docs.sparkSession, _cut, f"kept binary, removed {SPANS_TYPE}")
     result = unused_name(docs, "cut")
+    # The mark keeps Spark from cutting every text a second time for a later filter on the result.
     return (
-        docs.withColumn(result, cut("text", "removed"))
+        docs.withColumn(result, cut.asNondeterministic()("text", "removed"))
         .withColumns({into: F.col(result)["kept"], "removed": F.col(result)["removed"]})
         .drop(result)
     )
