@@ -7,7 +7,7 @@ from edgewise.graph import Graph
 from edgewise.links import both_ways
 from edgewise.operators.messages import Rule, propagate
 from edgewise.operators.triangles import triangle_list
-from edgewise.plans.scratch import store
+from edgewise.plans.scratch import Stored, store, store_result
 
 _SIDES = (("a", "b"), ("a", "c"), ("b", "c"))
 _LINK = ["x", "y"]
@@ -39,21 +39,29 @@ def k_truss(graph: Graph, min_support: int) -> DataFrame:
     """
     if min_support < 1:
         raise ValueError(f"min_support must be at least 1, got {min_support}")
-    is_weak = f"support < {min_support}"
-    triangles = store(triangle_list(graph).select("a", "b", "c"))
+    triangles = triangle_list(graph).select("a", "b", "c")
+    return store_result(lambda: _peel_links(store(triangles), f"support < {min_support}")).rows
+
+
+def _peel_links(triangles: Stored, is_weak: str) -> DataFrame:
     hubs = triangles.hot_keys("a", "b")
     while True:
         links = revised = store(_support(triangles.rows), weak=f"count_if({is_weak})")
         while (weak_count := revised.metrics["weak"]) <= _MAX_WEAK_SHARE * links.count:
             broken = hubs.join(_sides(triangles.rows), revised.rows.where(is_weak), _LINK, "semi")
+            outdated = revised
             revised = store(_subtract(links.rows, broken), weak=f"count_if({is_weak})")
+            if outdated is not links:
+                outdated.discard()
             if revised.metrics["weak"] == weak_count:
                 final = links.rows.join(revised.rows, _LINK, "anti").union(revised.rows)
                 return final.where(f"NOT {is_weak}").toDF("a", "b", "support")
         intact, weak = triangles.rows, revised.rows.where(is_weak).select(_LINK)
         for side in _SIDES:
             intact = hubs.join(intact, weak.toDF(*side), side, "anti")
-        triangles = store(intact)
+        used_up, triangles = (triangles, links, revised), store(intact)
+        for table in used_up:
+            table.discard()
 
 
 def _subtract(links: DataFrame, broken: DataFrame) -> DataFrame:
