@@ -1,13 +1,17 @@
 from heapq import nlargest
+from itertools import permutations
 
 import numpy as np
 import pytest
 
 from edgewise.jobs import similarity as jobs
+from edgewise.jobs.inputs import page_graph
+from edgewise.operators import walks
 from edgewise.operators.pairs import pair_graph
 from edgewise.operators.simrank import Settings, simrank, simrank_adjacency
 from edgewise.operators.simrank_index import SimRankIndex
-from edgewise.operators.simrank_search import most_similar
+from edgewise.operators.simrank_search import most_similar, top_similar
+from edgewise.sources.tables import EDGE_CHANGES
 from tests import brute_force
 from tests.helpers import FORK, as_dict, graph_of, link_pairs, query, random_pairs, rows, table
 
@@ -73,7 +77,7 @@ def test_a_graph_of_several_tiles_gives_each_pair_once(spark):
 @pytest.mark.parametrize("diagonal", ["propagated", "pinned"])
 def test_an_index_that_leaves_little_out_is_nearly_exact(spark, salted, diagonal):
     pairs = random_pairs(4, vertices=14, edges=24)
-    index = SimRankIndex.build(graph_of(spark, pairs), Settings(0.7, 4, diagonal), min_chance=1e-4)
+    index = SimRankIndex.build(graph_of(spark, pairs), Settings(0.7, 4, diagonal), tolerance=1e-3)
     asked = [(a, b) for a in range(15) for b in range(a)]
     expected = brute_force.simrank(pairs, 4, 0.7, diagonal == "pinned")
     found = as_dict(index.pair_scores(table(spark, asked, "a bigint, b bigint")))
@@ -93,10 +97,10 @@ def top_k_errors(result, pairs, k, rounds=10):
 
 def test_the_search_without_slack_finds_the_best_estimates_behind_a_hub(spark, salted):
     pairs = random_pairs(9, vertices=40, edges=90) + [(0, v) for v in range(1, 50)]
-    index = SimRankIndex.build(graph_of(spark, pairs), Settings(rounds=3))
+    index = SimRankIndex.build(graph_of(spark, pairs), Settings(rounds=3), tolerance=1e-6)
     everyone = [(a, b) for a in range(50) for b in range(50) if a != b]
     estimates = as_dict(index.pair_scores(table(spark, everyone, "a bigint, b bigint")))
-    found = most_similar(index, 2, slack=0, unproven_share=0, max_quiet_visitors=12)
+    found = most_similar(index, 2, slack=0, max_quiet_pairs=144)
     best = {a: nlargest(2, (estimates[a, b] for b in range(50) if b != a)) for a in range(50)}
     expected = {(a, n): score for a in best for n, score in enumerate(best[a], 1) if score > 0}
     assert as_dict(found.select("a", "rank", "score")) == pytest.approx(expected, abs=1e-6)
@@ -104,8 +108,7 @@ def test_the_search_without_slack_finds_the_best_estimates_behind_a_hub(spark, s
 
 def test_large_close_knit_groups_keep_their_scores(spark):
     pairs = random_pairs(1, vertices=70, edges=2500)
-    index = SimRankIndex.build(graph_of(spark, pairs), Settings(rounds=6))
-    result = most_similar(index, 5).collect()
+    result = top_similar(graph_of(spark, pairs), 5, Settings(rounds=6)).collect()
     assert top_k_errors(result, pairs, 5, rounds=6).max() < 0.03
 
 
@@ -113,7 +116,7 @@ def test_the_top_five_are_close_on_the_sample_tables(spark, sample_dir):
     result = sorted(jobs.simrank_top_k(spark, sample_dir).collect(), key=lambda r: (r.a, r.rank))
     assert result == sorted(result, key=lambda row: (row.a, -row.score, row.b))
     assert all(row.a != row.b and row.score > 0 and 1 <= row.rank <= 5 for row in result)
-    assert np.quantile(top_k_errors(result, link_pairs(sample_dir), 5), 0.99) < 0.03
+    assert top_k_errors(result, link_pairs(sample_dir), 5).max() < 0.03
 
 
 def test_pair_scores_are_close_on_odd_rows(spark, odd_dir):
@@ -122,3 +125,47 @@ def test_pair_scores_are_close_on_odd_rows(spark, odd_dir):
     found = as_dict(jobs.simrank_pair_scores(spark, odd_dir))
     assert found == pytest.approx({pair: true.get(pair, 0) for pair in asked}, abs=0.03)
     assert found[72, 73] == 0
+
+
+def test_pair_scores_are_all_close_on_the_sample_tables(spark, sample_dir):
+    position, true = brute_force.simrank_matrix(link_pairs(sample_dir))
+    asked = query(sample_dir, "SELECT DISTINCT src, dst FROM edge_changes WHERE src <> dst")
+    expected = {
+        (a, b): true[position[a], position[b]] if {a, b} <= position.keys() else 0 for a, b in asked
+    }
+    assert as_dict(jobs.simrank_pair_scores(spark, sample_dir)) == pytest.approx(expected, abs=0.03)
+
+
+def test_small_chances_that_add_up_or_run_together_are_not_lost(spark, tmp_path, monkeypatch):
+    pairs = [*permutations(range(29), 2), *((50, v) for v in range(29))]
+    pairs += [(60, 50), (61, 50), (60, 60)]
+    pairs += [pair for v in range(1000, 4000) for pair in ((70, v), (v, 71))]
+    pairs += [(70, 70), (70, 72), (72, 73)]
+    asked = [*((v, 60) for v in range(29)), (71, 73)]
+    changes = [(n, a, b, "put", None, None) for n, (a, b) in enumerate(asked)]
+    table(spark, pairs, "src bigint, dst bigint").write.parquet(f"{tmp_path}/graph_edges.parquet")
+    table(spark, changes, EDGE_CHANGES.ddl).write.parquet(f"{tmp_path}/edge_changes.parquet")
+    monkeypatch.setattr(walks, "SHARD_EDGES", 1000)
+
+    position, true = brute_force.simrank_matrix(pairs)
+    expected = {(a, b): true[position[a], position[b]] for a, b in asked}
+    assert min(expected.values()) > 0.04
+    assert as_dict(jobs.simrank_pair_scores(spark, tmp_path)) == pytest.approx(expected, abs=0.005)
+    assert top_k_errors(jobs.simrank_top_k(spark, tmp_path).collect(), pairs, 5).max() < 0.03
+
+
+def test_the_search_grows_in_step_with_the_followers_of_several_hubs(spark, rows_stored):
+    def work(followers):
+        pairs = [(hub, v) for v in range(10, followers) for hub in range(4) if v >> hub & 1]
+        rows_stored.clear()
+        top_similar(graph_of(spark, pairs), 5, Settings(rounds=2, diagonal="pinned"))
+        return sum(rows_stored)
+
+    assert work(4000) < 2.2 * work(2000)
+
+
+def test_joins_and_dense_matrices_agree_on_the_sample_tables(spark, sample_dir):
+    graph, settings = page_graph(spark, sample_dir), Settings(rounds=4)
+    by_joins = as_dict(simrank(graph, settings, max_dense_vertices=0))
+    assert by_joins == pytest.approx(as_dict(simrank(graph, settings)), rel=1e-12)
+    assert by_joins == {(b, a): score for (a, b), score in by_joins.items()}
