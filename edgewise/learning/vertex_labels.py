@@ -12,8 +12,9 @@ from edgewise.plans.scratch import store
 
 FEATURES = ("near", "far", "prior")
 
-# A neighbour speaks for a label that at least this share of its own neighbours carry.
-_MIN_SHARE = 0.05
+# Voices are decimals, whose sum does not depend on the order of the rows. The share of one
+# among a trillion neighbours still has five digits in this type.
+_VOICE = "decimal(18, 17)"
 
 # Shares are stretched to this range, since the fit keeps one decimal of a feature.
 _FULL_SHARE = 4
@@ -52,6 +53,16 @@ def accuracy(predictions: DataFrame, truth: DataFrame) -> DataFrame:
     return predictions.join(truth, "id").agg(*scores)
 
 
+def voices(around: DataFrame) -> DataFrame:
+    """Divide each vertex's one voice among its ``neighbors``, of which ``near`` carry a label."""
+    return around.selectExpr(
+        "id",
+        "label",
+        f"CAST(near / neighbors AS {_VOICE}) AS voices",
+        f"CAST(1 / neighbors AS {_VOICE}) AS one_voice",
+    )
+
+
 def _evidence(links: Links, labelled: DataFrame) -> DataFrame:
     """``(id, label, own, near, far)`` for the labels found around each vertex."""
     arcs = both_ways(links.rows)
@@ -61,13 +72,8 @@ def _evidence(links: Links, labelled: DataFrame) -> DataFrame:
         .agg(*named(near="count(1)"))
     )
     around = store(counts.join(links.neighbor_counts(), "id")).rows
-    # Voices are decimals, whose sum does not depend on the order of the rows.
-    reports = around.where(f"near >= {_MIN_SHARE} * neighbors").selectExpr(
-        "id AS src", "label", "near", "CAST(1 / neighbors AS decimal(7, 6)) AS one_voice"
-    )
-    hearsay = links.hubs.join(arcs, reports, "src").selectExpr(
-        "dst AS id", "label", "CAST(near * one_voice AS decimal(7, 6)) AS voices", "one_voice"
-    )
+    hearsay = links.hubs.join(arcs, voices(around).withColumnRenamed("id", "src"), "src")
+    hearsay = hearsay.selectExpr("dst AS id", "label", "voices", "one_voice")
     totals = {name: f"coalesce(sum({name}), 0)" for name in ("near", "voices", "one_voice")}
     # The constants in the divisors shrink the shares that rest on little evidence.
     shares = {

@@ -2,11 +2,15 @@ import logging
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
+from edgewise import Graph
 from edgewise.jobs import learning as jobs
+from edgewise.learning.links import fit_link_model, predict_links
 from edgewise.learning.logistic import fit_logistic
-from edgewise.learning.vertex_labels import predict_labels
+from edgewise.learning.vertex_labels import predict_labels, voices
 from tests import brute_force
-from tests.helpers import CYCLE, as_dict, graph_of, link_pairs, query, rows, table
+from tests.helpers import CYCLE, as_dict, graph_of, link_pairs, query, random_pairs, rows, table
 
 LABELS = "id bigint, label string"
 
@@ -73,3 +77,27 @@ def test_predicted_links_are_new_ranked_and_repeatable_on_odd_rows(spark, salted
         assert [rank for _, _, rank in ranked] == list(range(1, 11))[: len(ranked)]
         for _, dst, _ in ranked:
             assert dst in vertices and dst != src and (src, dst) not in edges
+
+
+def test_a_hub_has_one_whole_voice_at_any_degree(spark):
+    degrees = [3, 700_000, 1_900_000, 3_450_000, 10**11]
+    around = [(n, label, near, n) for n in degrees for label, near in (("a", 1), ("b", n - 1))]
+    shares = voices(table(spark, around, f"{LABELS}, near bigint, neighbors bigint"))
+    totals = as_dict(shares.selectExpr("id", "double(voices)").groupBy("id").sum("voices"))
+    assert totals == pytest.approx(dict.fromkeys(degrees, 1), abs=1e-12)
+    assert shares.where("label = 'a' AND voices = one_voice AND voices > 0").count() == len(degrees)
+
+
+def test_the_choice_of_junctions_changes_neither_model_nor_predictions(spark):
+    pairs = random_pairs(5, vertices=60, edges=420, hub_share=0.3)
+    pairs += [(0, v) for v in range(100, 1200)] + [(1, 0), *((1, v) for v in range(100, 1150))]
+    edges = table(spark, pairs, "src bigint, dst bigint")
+    day = "date_add(DATE '2024-01-01', int(pmod(xxhash64(src, dst), 50))) AS seen_at"
+    graph = Graph.from_edges(edges.selectExpr("*", day))
+    models, predictions = [], []
+    for is_junction in ("false", "least(in_degree, out_degree) > 6"):
+        models.append(fit_link_model(graph, 4, is_junction=is_junction))
+        predictions.append(rows(predict_links(graph, models[0], 4, is_junction)))
+    assert models[0] == models[1]
+    assert predictions[0] == predictions[1]
+    assert len(predictions[0]) == 4 * len(brute_force.vertices_of(pairs))
