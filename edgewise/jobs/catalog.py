@@ -13,6 +13,7 @@ from edgewise.jobs import (
     learning,
     neighbors,
     paths,
+    reports,
     similarity,
     streams,
     text,
@@ -30,6 +31,7 @@ _MODULES = (
     text,
     streams,
     learning,
+    reports,
 )
 
 

@@ -1,12 +1,24 @@
 """Jobs that find groups among the accounts."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.jobs.inputs import WITH_ACCOUNTS, account_graph, link_graph, topics
 from edgewise.jobs.triangles import CLUSTERING_TABLES
-from edgewise.operators import communities, components, cores, labels, profile
+from edgewise.operators import (
+    communities,
+    components,
+    cores,
+    labels,
+    modularity,
+    profile,
+    strong_components,
+)
 from edgewise.operators.labels import DEFAULT_ROUNDS
-from edgewise.plans.scratch import scratch_path
+from edgewise.plans.scratch import scratch_path, store
+
+log = logging.getLogger(__name__)
 
 WITH_COMMUNITIES = f"""{WITH_ACCOUNTS},
 ballots AS (SELECT * FROM neighbors UNION ALL SELECT id, id, 0 FROM vertices),
@@ -128,6 +140,20 @@ smallest(id, component) USING KEY (id) AS (
 SELECT id, component, count(*) OVER (PARTITION BY component) AS size FROM smallest"""
 
 
+def strongly_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the graph into the groups whose accounts can all reach each other."""
+    return strong_components.strongly_connected_components(account_graph(spark, data_dir))
+
+
+def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the graph into connected communities of high modularity, and log the value reached."""
+    graph = account_graph(spark, data_dir)
+    found = store(modularity.modularity_communities(graph)).rows
+    summary = communities.community_summary(graph, found.toDF("id", "label"))
+    log.info("modularity: %s", summary.groupBy().sum("modularity").first()[0])
+    return found
+
+
 def k_core(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Strip the graph to the core in which every account has at least `k` neighbours."""
     return cores.k_core(link_graph(spark, data_dir), k)

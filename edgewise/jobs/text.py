@@ -110,7 +110,7 @@ ADJACENCY_SCAN_SQL = f"{WITH_LISTS} SELECT * FROM entries"
 
 def adjacency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find malformed adjacency lines, repeated heads and entries that name no vertex."""
-    return adjacency.audit_lines(ADJACENCY_LINES.read(spark, data_dir))
+    return adjacency.audit_lines(ADJACENCY_LINES.read(spark, data_dir, "line_id"))
 
 
 ADJACENCY_AUDIT_SQL = f"""

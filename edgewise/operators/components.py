@@ -24,7 +24,11 @@ from edgewise.plans.shipping import ship_package
 
 def connected_components(graph: Graph) -> DataFrame:
     """``(id, component, size)`` for every vertex; a component is named by its smallest id."""
-    roots = component_roots(graph.links)
+    return name_components(graph, component_roots(graph.links))
+
+
+def name_components(graph: Graph, roots: Stored) -> DataFrame:
+    """``(id, component, size)`` from ``(id, root)`` rows; a vertex without one stands alone."""
     components = roots.rows.groupBy("root").agg(*named(component="min(id)", size="count(1)"))
     linked = roots.hot_keys("root").join(roots.rows, components, "root")
     return graph.vertex_ids.join(linked, "id", "left").selectExpr(

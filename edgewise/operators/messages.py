@@ -159,7 +159,7 @@ def _round_of(
         if rule.sees_receiver:
             receivers = state.select(*named(_to="id", receiver=F.struct(*attributes)), *per)
             addressed = sent.withColumn("_to", F.coalesce("dst", "id"))
-            sent = loop.look_up(addressed, receivers, ["_to", *per])
+            sent = loop.look_up(addressed, receivers, ["_to", *per], by="src")
         return sent.select(mail).groupBy(keys).agg(*inbox).select(updated)
 
     return step

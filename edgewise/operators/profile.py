@@ -1,11 +1,14 @@
-"""One table with the main measures of every vertex."""
+"""The main measures together, for every vertex or for a whole graph."""
 
 from pyspark.sql import DataFrame
 
+from edgewise.functions.expressions import named
 from edgewise.graph import Graph
 from edgewise.operators.clustering import local_clustering
-from edgewise.operators.degrees import count_ends
+from edgewise.operators.degrees import count_ends, out_degrees
 from edgewise.operators.labels import DEFAULT_ROUNDS, label_propagation
+from edgewise.operators.triangles import triangle_count
+from edgewise.plans.relational import union_padded
 
 
 def vertex_profile(graph: Graph, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
@@ -18,3 +21,28 @@ def vertex_profile(graph: Graph, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
         .fillna(0, ["out_degree", "in_degree"])
         .select("id", "out_degree", "in_degree", "triangles", "coefficient", "community")
     )
+
+
+def graph_figures(graph: Graph, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
+    """One row ``(vertices, edges, max_out_degree, triangles, communities)``; 0 where none."""
+    parts = out_degrees(graph), triangle_count(graph), label_propagation(graph, rounds)
+    figures = named(
+        vertices="count(label)",
+        edges="sum(degree)",
+        max_out_degree="max(degree)",
+        triangles="sum(triangles)",
+        communities="count(DISTINCT label)",
+    )
+    return union_padded(*parts).agg(*figures).fillna(0)
+
+
+def closure_figures(graph: Graph) -> DataFrame:
+    """One row ``(vertices, links, wedges, triangles, transitivity)``, ignoring direction."""
+    figures = named(
+        vertices="count(1)",
+        links="sum(neighbors) DIV 2",
+        wedges="sum(neighbors * (neighbors - 1) DIV 2)",
+        triangles="sum(triangles) DIV 3",
+    )
+    totals = local_clustering(graph).agg(*figures)
+    return totals.selectExpr("*", "try_divide(3 * triangles, wedges) AS transitivity").fillna(0)

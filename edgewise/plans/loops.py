@@ -78,9 +78,9 @@ class EdgeLoop:
         state = in_session(state, self._edges.sparkSession)
         return self._hubs.copy(state, "id").join(self._edges, condition, how)
 
-    def look_up(self, rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Left-join rows of `out_edges` to a table by keys of which the first is a vertex."""
-        return self._hubs.join(rows, table, on, "left", by=["src"])
+    def look_up(self, rows: DataFrame, table: DataFrame, on: Sequence[str], by: str) -> DataFrame:
+        """Left-join on keys that start with a vertex, spreading a hub's rows `by` a column."""
+        return self._hubs.join(rows, table, on, "left", by=[by])
 
     def group_by_target(self, rows: DataFrame, *keys: str) -> GroupedData:
         """Group by ``dst`` and `keys`, ahead of a second aggregate by ``dst`` alone.

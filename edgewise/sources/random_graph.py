@@ -14,6 +14,9 @@ from edgewise.plans.loops import partitions_for
 # The chance that a vertex uses up its draws and falls back to the largest degree allowed.
 _FALLBACK_CHANCE = 1e-12
 
+# Without spread, the rounded logarithm of a degree must give that degree and not one less.
+_ROUNDING_MARGIN = 1e-9
+
 
 def lognormal_graph(
     spark: SparkSession,
@@ -29,8 +32,8 @@ def lognormal_graph(
     """
     if vertex_count < 1:
         raise ValueError(f"a graph needs at least one vertex, got {vertex_count}")
-    if sigma <= 0:
-        raise ValueError(f"sigma must be positive, got {sigma}")
+    if sigma < 0:
+        raise ValueError(f"sigma must not be negative, got {sigma}")
     mean_degree = min(vertex_count, math.exp(mu + sigma**2 / 2))
     partitions = partitions_for(spark, int(vertex_count * mean_degree))
     vertices = spark.range(vertex_count, numPartitions=partitions)
@@ -46,6 +49,8 @@ def lognormal_graph(
 
 def _out_degree(vertex_count: int, mu: float, sigma: float, seed: int) -> Column:
     """The first of a vertex's draws that is below `vertex_count`."""
+    if sigma == 0:
+        return F.lit(min(math.floor(math.exp(mu + _ROUNDING_MARGIN)), vertex_count - 1))
     accepted_share = NormalDist(mu, sigma).cdf(math.log(vertex_count))
     if accepted_share < 1e-4:
         raise ValueError(f"mu={mu}, sigma={sigma} hardly ever give a degree below {vertex_count}")

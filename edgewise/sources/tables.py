@@ -90,9 +90,12 @@ WEIGHTED_EDGES = Table(
 LANDMARKS = Table("landmarks", {"id": "bigint", "name": "string"})
 
 # Crawled links between the pages of small sites; a broken link has no dst.
-SITE_LINKS = Table("site_links", {"site_id": "bigint", "src": "bigint", "dst": "bigint"})
+SITE_LINKS = Table(
+    "site_links", {"site_id": "bigint", "src": "bigint", "dst": "bigint"}, optional=("site_id",)
+)
 
 # The lines of adjacency-list files and of plain text files, and whole texts.
-ADJACENCY_LINES = Table("adjacency_lines", {"line_id": "bigint", "value": "string"})
-TEXT_LINES = Table("text_lines", {"line_id": "bigint", "value": "string"})
+_LINES = {"line_id": "bigint", "value": "string"}
+ADJACENCY_LINES = Table("adjacency_lines", _LINES, optional=("line_id",))
+TEXT_LINES = Table("text_lines", _LINES, optional=("line_id",))
 DOCUMENTS = Table("documents", {"text": "string"})

@@ -130,3 +130,51 @@ def link_candidates(pairs, k):
         allowed = [(-n, dst) for dst, n in paths.items() if dst != src and dst not in targets[src]]
         ranked += [(src, dst, -n, rank) for rank, (n, dst) in enumerate(sorted(allowed)[:k], 1)]
     return sorted(ranked)
+
+
+def modularity(pairs, community):
+    edges = [(a, b) for a, b in set(pairs) if a != b]
+    volumes = Counter(community[end] for edge in edges for end in edge)
+    internal = sum(community[a] == community[b] for a, b in edges)
+    return internal / len(edges) - sum((v / (2 * len(edges))) ** 2 for v in volumes.values())
+
+
+def louvain(pairs):
+    """Each vertex's community by the sequential method, visiting vertices in ascending order."""
+    arcs = [arc for a, b in set(pairs) if a != b for arc in ((a, b), (b, a))]
+    community = {vertex: vertex for vertex in vertices_of(pairs)}
+    while True:
+        around = defaultdict(Counter)
+        for a, b in arcs:
+            around[community[a]][community[b]] += 1
+        label = {node: node for node in sorted(around)}
+        volume = {node: around[node].total() for node in around}
+        totals, moves, before = dict(volume), 0, None
+        while moves != before:
+            before = moves
+            for node, own in label.items():
+                ties = Counter({own: 0})
+                for other, weight in around[node].items():
+                    ties[label[other]] += weight * (other != node)
+                totals[own] -= volume[node]
+                best = max(ties, key=lambda c: ties[c] * len(arcs) - volume[node] * totals[c])
+                totals[best] += volume[node]
+                label[node], moves = best, moves + (best != own)
+        if not moves:
+            return community
+        community = {vertex: label.get(node, node) for vertex, node in community.items()}
+
+
+def hops_from(pairs):
+    """For each vertex, the fewest edges to each one that it reaches."""
+    targets, found = defaultdict(set), {}
+    for src, dst in pairs:
+        targets[src].add(dst)
+    for source in vertices_of(pairs):
+        hops, frontier, depth = {}, {source}, 0
+        while frontier:
+            hops |= dict.fromkeys(frontier, depth)
+            frontier = {dst for src in frontier for dst in targets[src] if dst not in hops}
+            depth += 1
+        found[source] = hops
+    return found

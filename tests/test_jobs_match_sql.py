@@ -41,5 +41,7 @@ def test_the_jobs_without_sql_also_take_empty_tables(spark, empty_dir, job):
         "triangle_estimate": 1,
         "triangle_estimate_undirected": 3,
         "lognormal_shortest_paths": 100,
+        "edge_list_report": 3,
+        "random_graph_baseline": 2,
     }
     assert len(job(spark, empty_dir).collect()) == fixed_sizes.get(job.__name__, 0)
