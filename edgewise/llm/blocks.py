@@ -129,9 +129,11 @@ class Blocks:
 
         def finish(block: pa.Table, replies: pa.Table) -> pa.Table:
             question = ask(block)
-            _, places = np.unique(question.keys, return_inverse=True)
+            keys, places = np.unique(question.keys, return_inverse=True)
             answers = replies.sort_by("bucket")["totals"]
             _, totals = arrays.from_binary(answers, aggregate.value_type)
+            if len(totals) != len(keys):
+                raise RuntimeError("the documents changed between two reads; store them first")
             return make_result(question.then(totals[places]))
 
         requests = rows.groupBy("block").applyInArrow(request, request_schema)

@@ -41,6 +41,9 @@ _BITS_OF_MASK = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 # Smaller than usual, since there are arrays with an element for every byte.
 _CHUNK_BYTES = 1 << 17
 
+# For the same reason, a text that is longer than this is taken in parts.
+_PART_BYTES = 5 << 18
+
 
 @dataclass(frozen=True)
 class LanguageFilters:
@@ -144,17 +147,19 @@ def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float
 
 
 def _grams(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The count per text and the values of the 3-grams, and then of the 4-grams.
+    """The 3-grams and 4-grams in parts of bounded size, each as a count per text and the values.
 
     An n-gram lies within a word and the spaces around it, and its bytes are its value.
     """
     folded = b" " + texts.data.translate(ALPHABETIC)
-    four_bytes = np.ndarray(len(folded) - 3, "<u4", folded, strides=(1,)).copy()
-    in_word = np.frombuffer(folded, np.uint8) != SPACE
-    for inside, bits in ((in_word[1:-2], 24), (in_word[1:-2] & in_word[2:-1], 32)):
-        places = np.flatnonzero(inside)
-        counts = np.diff(np.searchsorted(places, texts.starts), append=len(places))
-        yield counts, four_bytes.take(places) & (1 << bits) - 1
+    for start in range(0, len(folded) - 3, _PART_BYTES):
+        part = folded[start : start + _PART_BYTES + 3]
+        four_bytes = np.ndarray(len(part) - 3, "<u4", part, strides=(1,)).copy()
+        in_word = np.frombuffer(part, np.uint8) != SPACE
+        for inside, bits in ((in_word[1:-2], 24), (in_word[1:-2] & in_word[2:-1], 32)):
+            places = np.flatnonzero(inside)
+            counts = np.diff(np.searchsorted(places, texts.starts - start), append=len(places))
+            yield counts, four_bytes.take(places) & (1 << bits) - 1
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from edgewise.llm import jobs
+from edgewise.llm import jobs, language_id
 from edgewise.llm.language_id import LanguageFilters, identify_languages, keep_identified
 from edgewise.llm.texts import Texts
 from tests.helpers import table
@@ -42,6 +42,14 @@ def test_false_positives_of_crowded_filters_are_taken_off(labelled):
     assert filters.coverage(foreign).max() < 0.12
 
 
+def test_a_long_text_scores_the_same_in_parts(monkeypatch):
+    filters = LanguageFilters(["a", "b"], np.random.default_rng(0).integers(4, size=(1, 64)))
+    texts = Texts(pa.array([prose(seed, 100) for seed in range(9)]))
+    whole = filters.coverage(texts)
+    monkeypatch.setattr(language_id, "_PART_BYTES", 50)
+    assert whole.any() and filters.coverage(texts).tolist() == whole.tolist()
+
+
 def test_held_out_accuracy_on_the_sample_tables(spark, medium_dir):
     truth = dict(stored_rows(medium_dir, columns=["doc_id", "lang"]))
     held_out = jobs.document_languages(spark, medium_dir).where("held_out").collect()
