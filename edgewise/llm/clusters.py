@@ -38,6 +38,12 @@ class LinkTally:
         return {"id": self._ids[linked], "links": self._links[linked], "root": root}
 
 
+def tally_roots(tallies: DataFrame) -> DataFrame:
+    """``(id, root)`` for each linked member, where ``root`` is one member of its whole group."""
+    forest = tallies.where("id <> root").select(*named(a="least(id, root)", b="greatest(id, root)"))
+    return component_roots(Links.store(forest.distinct())).rows
+
+
 def cluster(members: DataFrame, tallies: DataFrame) -> DataFrame:
     """Group ``(id, first_id)`` members by the links of `tallies`.
 
@@ -45,8 +51,7 @@ def cluster(members: DataFrame, tallies: DataFrame) -> DataFrame:
     its group, and ``component_id`` the group's smallest ``first_id``.
     """
     tallies = settle(tallies).rows
-    forest = tallies.where("id <> root").select(*named(a="least(id, root)", b="greatest(id, root)"))
-    roots = component_roots(Links.store(forest.distinct())).rows
+    roots = tally_roots(tallies)
     facts = union_padded(members.select("id", "first_id"), tallies.select("id", "links"), roots)
     merged = named(first_id="min(first_id)", links="nvl(sum(links), 0)", root="nvl(min(root), id)")
     grouped = facts.groupBy("id").agg(*merged)

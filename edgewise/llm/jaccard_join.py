@@ -4,7 +4,7 @@ Equal texts become one set, the shingles of all sets are counted to put rare one
 `set_join` finds every similar pair. Shingles are compared by hash.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -18,7 +18,7 @@ from edgewise.llm import documents
 from edgewise.llm.blocks import SUM_OR_MORE, Blocks, Question
 from edgewise.llm.clusters import cluster
 from edgewise.llm.documents import ROW_KEY
-from edgewise.llm.set_join import ORDERED_SET_SCHEMA, Limits, link_sets, ordered_sets
+from edgewise.llm.set_join import ORDERED_SET_SCHEMA, Limits, connect_sets, link_sets, ordered_sets
 from edgewise.llm.tasks import settle
 from edgewise.llm.texts import NON_SPACE, Words
 from edgewise.plans.batches import Columns, map_batches
@@ -26,6 +26,8 @@ from edgewise.plans.scratch import Stored, store_result
 
 _DIGEST = "unhex(sha2(coalesce(text, ''), 256))"
 
+_Join = Callable[[DataFrame, Fraction], DataFrame]
+
 
 def jaccard_groups(
     docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, limits: Limits = Limits()
@@ -40,19 +42,27 @@ def jaccard_groups(
     A text that is null or has no words links with nothing. Repeated rows link with each other.
     ``component_id`` is null only if all ids of the group are.
     """
-    groups = _groups(docs, threshold, shingle_words, limits)
+    groups = _groups(docs, threshold, shingle_words, partial(link_sets, limits=limits))
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+def jaccard_components(
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, limits: Limits = Limits()
+) -> DataFrame:
+    """`jaccard_groups` without ``n_links``, which spares most comparisons within large groups."""
+    groups = _groups(docs, threshold, shingle_words, partial(connect_sets, limits=limits))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5
 ) -> DataFrame:
-    """Keep one row of each of the `jaccard_groups`, with all its columns.
+    """Keep one row of each of the `jaccard_components`, with all its columns.
 
     The smallest id stays; a hash of the text breaks a tie. Documents without words all stay,
     except that here too only one of repeated rows does.
     """
-    groups = _groups(docs, threshold, shingle_words, Limits())
+    groups = _groups(docs, threshold, shingle_words, partial(connect_sets, limits=Limits()))
     alone = groups.where("n_links = 0").select(*ROW_KEY)
     first = F.min(F.struct(*ROW_KEY)).alias("first")
     firsts = groups.where("n_links > 0").groupBy("root").agg(first).select("first.*")
@@ -69,13 +79,13 @@ def similarity_threshold(threshold: float, shingle_words: int) -> Fraction:
     return Fraction(threshold).limit_denominator(1_000_000)
 
 
-def _groups(docs: DataFrame, threshold: float, shingle_words: int, limits: Limits) -> DataFrame:
+def _groups(docs: DataFrame, threshold: float, shingle_words: int, join: _Join) -> DataFrame:
     least = similarity_threshold(threshold, shingle_words)
     docs = documents.checked(docs)
 
     def build() -> Stored:
         sets = settle(_distinct_sets(docs, least, shingle_words)).rows
-        clusters = cluster(sets, link_sets(sets, least, limits))
+        clusters = cluster(sets, join(sets, least))
         by_text = sets.select("id", "digest", "size", "copies").join(clusters, "id")
         rows = docs.select("doc_id", *named(**documents.row_key(docs), digest=_DIGEST))
         findings = named(

@@ -24,7 +24,7 @@ from edgewise.llm import documents
 from edgewise.llm.blocks import MINIMUM, SUM_OR_MORE, Blocks, Question
 from edgewise.llm.clusters import cluster
 from edgewise.llm.documents import ROW_KEY, ROW_KEY_SCHEMA
-from edgewise.llm.jaccard_join import jaccard_groups, similarity_threshold
+from edgewise.llm.jaccard_join import jaccard_components, similarity_threshold
 from edgewise.llm.minhash import Banding
 from edgewise.llm.tasks import settle, splittable
 from edgewise.llm.texts import NON_SPACE, Texts, Words, chunks
@@ -192,8 +192,8 @@ def _similar_paragraphs(paragraphs: DataFrame, settings: Settings) -> DataFrame:
     if buckets.metrics["crowded"]:
         crowded = texts.join(buckets.rows.where("crowded"), "id", "semi")
         as_docs = settle(crowded.selectExpr("id AS doc_id", "string(text) AS text")).rows
-        groups = jaccard_groups(as_docs, settings.threshold, settings.shingle_words)
-        links = links.union(groups.where("n_links > 0").select("doc_id", "component_id"))
+        groups = jaccard_components(as_docs, settings.threshold, settings.shingle_words)
+        links = links.union(groups.where("doc_id <> component_id").select("doc_id", "component_id"))
     return links.withColumn("links", F.lit(1))
 
 

@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.functions import arrays
-from edgewise.llm.clusters import TALLY_SCHEMA, LinkTally
-from edgewise.llm.tasks import settle, tiled
+from edgewise.functions.expressions import named
+from edgewise.links import both_ways
+from edgewise.llm.clusters import TALLY_SCHEMA, LinkTally, tally_roots
+from edgewise.llm.tasks import settle, splittable, tiled
 from edgewise.plans.batches import Columns, map_batches, whole_groups
 
 ORDERED_SET_SCHEMA = "size bigint, family bigint, indexed boolean, tokens array<bigint>"
@@ -33,6 +35,8 @@ _PACK_FIELDS = ("ids", "sizes", "copies", "leader", "change_counts", "changes")
 _ENTRY_FIELDS = ("token", "size", "reach")
 _PACK_SCHEMA = ", ".join(f"{field} array<bigint>" for field in _PACK_FIELDS + _ENTRY_FIELDS)
 
+_NO_PIECE = "bigint(NULL) AS piece"
+_LARGE_FAMILY_PACKS = 16
 _HASH_BITS = 58
 _PACK_TOKENS = 1 << 18
 _PAIRS_AT_ONCE = 1 << 20
@@ -78,23 +82,84 @@ def ordered_sets(
 
 
 def link_sets(sets: DataFrame, threshold: Fraction, limits: Limits) -> DataFrame:
-    """Link tallies for all similar pairs of ``(id, copies)`` rows of `ordered_sets`."""
-    order = ["family", "indexed", "size", "id"]
+    """Link tallies for all similar pairs of `ordered_sets` with ``copies`` and an ``id`` >= 0."""
+    packs = _packs(sets.selectExpr("*", _NO_PIECE), threshold, limits)
+    return _link_units(packs, _index_entries(packs), threshold, limits)
+
+
+def connect_sets(sets: DataFrame, threshold: Fraction, limits: Limits) -> DataFrame:
+    """Like `link_sets`, but with only as many links as it takes to get the same components.
+
+    Each large family first sends out one pack, which is compared with the rest of the family and
+    with what the index finds for it. A large piece that this connects then enters the index as one
+    unit, and its packs are not compared with each other. A group of near copies thus costs time in
+    proportion to its size, not to its square.
+    """
+    packs = _packs(sets.selectExpr("*", _NO_PIECE), threshold, limits)
+    members = named(members="sum(size(ids))", envoy="max_by(unit, (size(ids), unit))")
+    families = packs.where("indexed").groupBy("family").agg(*members)
+    large = settle(families.where(f"members > {_LARGE_FAMILY_PACKS * limits.pack_sets}"))
+    if not large.count:
+        return _link_units(packs, _index_entries(packs), threshold, limits)
+
+    meetings = _envoy_meetings(packs.join(large.rows, "family", "left"), large.rows, limits)
+    first_links = settle(_compare(_pack_pairs(packs, meetings), threshold)).rows
+    roots = tally_roots(first_links)
+    pieces = roots.groupBy("root").count().where(f"count > {limits.pack_sets}")
+    in_pieces = roots.join(splittable(pieces), "root", "semi").selectExpr("id", "root AS piece")
+    packs = _packs(sets.join(in_pieces, "id", "left"), threshold, limits)
+    merged = named(size="min(size)", reach="max(reach)")
+    entries = _index_entries(packs).groupBy("unit", "token").agg(*merged)
+    return first_links.union(_link_units(packs, entries, threshold, limits))
+
+
+def _envoy_meetings(packs: DataFrame, families: DataFrame, limits: Limits) -> DataFrame:
+    """Pairs of units ``(a, b)`` in which ``b`` is the ``envoy`` of one of these families."""
+    found = _candidates(_index_entries(packs.where("envoy IS NULL OR envoy = unit")), limits)
+    abroad = both_ways(found).join(families.selectExpr("envoy AS dst"), "dst", "semi")
+    at_home = packs.where("envoy IS NOT NULL").selectExpr("unit AS a", "envoy AS b")
+    return at_home.union(abroad.select("src", "dst"))
+
+
+def _packs(sets: DataFrame, threshold: Fraction, limits: Limits) -> DataFrame:
+    """The packs. A pack's ``unit`` is the ``piece`` of its sets, or else its first set's id."""
+    order = ["piece", "family", "indexed", "size", "id"]
     hopeful = sets.where("family IS NOT NULL").select(*order, "copies", "tokens")
     ranged = hopeful.repartitionByRange(*order).sortWithinPartitions(*order)
     form_packs = partial(_form_packs, threshold=threshold, pack_sets=limits.pack_sets)
-    packs = settle(map_batches(ranged, form_packs, f"pack_id bigint, {_PACK_SCHEMA}")).rows
+    schema = f"unit bigint, family bigint, indexed boolean, in_piece boolean, {_PACK_SCHEMA}"
+    return settle(map_batches(ranged, form_packs, schema)).rows
+
+
+def _index_entries(packs: DataFrame) -> DataFrame:
+    return packs.select("unit", F.inline(F.arrays_zip(*_ENTRY_FIELDS)))
 
-    entries = packs.select("pack_id", F.inline(F.arrays_zip(*_ENTRY_FIELDS)))
-    lists = tiled(entries, "token", "pack_id", limits.shard_entries)
+
+def _candidates(entries: DataFrame, limits: Limits) -> DataFrame:
+    lists = tiled(entries, "token", "unit", limits.shard_entries)
     probed = lists.repartition("tile").sortWithinPartitions("tile")
-    candidates = map_batches(probed, _probe_lists, "a bigint, b bigint").distinct()
+    return map_batches(probed, _probe_lists, "a bigint, b bigint").distinct()
+
+
+def _link_units(
+    packs: DataFrame, entries: DataFrame, threshold: Fraction, limits: Limits
+) -> DataFrame:
+    """Tallies for all links between different units, and within the packs of no piece."""
+    candidates = _candidates(entries, limits)
+    itself = named(one=F.struct(*_PACK_FIELDS), other=F.struct(*_PACK_FIELDS))
+    within = packs.where("NOT in_piece AND size(ids) > 1").select(*itself)
+    return _compare(_pack_pairs(packs, candidates).unionByName(within), threshold)
+
+
+def _pack_pairs(packs: DataFrame, units: DataFrame) -> DataFrame:
+    """``(one, other)`` for the packs of each ``(a, b)`` pair of units."""
+    contents = packs.select("unit", F.struct(*_PACK_FIELDS))
+    with_one = units.join(contents.toDF("a", "one"), "a")
+    return with_one.join(contents.toDF("b", "other"), "b").select("one", "other")
+
 
-    contents = packs.select("pack_id", F.struct(*_PACK_FIELDS).alias("pack"))
-    between = candidates.join(contents.toDF("a", "one"), "a").join(contents.toDF("b", "other"), "b")
-    within = contents.where("size(pack.ids) > 1").selectExpr("pack AS one", "pack AS other")
-    pairs = between.select("one", "other").unionByName(within)
-    return map_batches(pairs, partial(_verify, threshold=threshold), TALLY_SCHEMA)
+def _compare(pack_pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    return map_batches(pack_pairs, partial(_verify, threshold=threshold), TALLY_SCHEMA)
 
 
 def _least_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -112,14 +177,20 @@ def _form_packs(
     for batch in batches:
         ids, sizes, copies, sets = arrays.numpy_columns(batch, "id", "size", "copies", "tokens")
         weights = np.maximum(sizes, _PACK_TOKENS // pack_sets)
-        packs = []
-        for start, length in zip(*arrays.runs(*arrays.numpy_columns(batch, "family", "indexed"))):
+        piece, packs, firsts = batch["piece"].fill_null(-1).to_numpy(), [], []
+        kinds = arrays.runs(piece, *arrays.numpy_columns(batch, "family", "indexed"))
+        for start, length in zip(*kinds):
             for portion in arrays.portions(weights[start : start + length], _PACK_TOKENS):
                 own = slice(start + portion.start, start + portion.stop)
                 members = {"ids": ids[own], "sizes": sizes[own], "copies": copies[own]}
                 packs.append(members | _pack(list(sets[own]), sizes[own], threshold))
-        fields = {name: [pack[name] for pack in packs] for name in packs[0]}
-        yield {"pack_id": [pack["ids"][0] for pack in packs], **fields}
+                firsts.append(own.start)
+        yield {
+            "unit": np.where(piece < 0, ids, piece)[firsts],
+            "in_piece": piece[firsts] >= 0,
+            **{name: batch[name].take(firsts) for name in ("family", "indexed")},
+            **{name: [pack[name] for pack in packs] for name in packs[0]},
+        }
 
 
 def _pack(sets: list[np.ndarray], sizes: np.ndarray, threshold: Fraction) -> dict[str, np.ndarray]:
@@ -149,14 +220,14 @@ def _pack(sets: list[np.ndarray], sizes: np.ndarray, threshold: Fraction) -> dic
 
 
 def _probe_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Pairs of packs ``a < b`` that pass the size and position filters in some list."""
+    """Pairs of units ``a < b`` that pass the size and position filters in some list."""
     for batch in whole_groups(batches, "tile"):
-        tile, pack_id, size, reach = arrays.numpy_columns(batch, "tile", "pack_id", "size", "reach")
-        pack_ids, pack = np.unique(pack_id, return_inverse=True)
+        tile, unit_id, size, reach = arrays.numpy_columns(batch, "tile", "unit", "size", "reach")
+        unit_ids, unit = np.unique(unit_id, return_inverse=True)
         for probe, entry in skip_blocks(np.cumsum(arrays.changes(tile)), size, reach):
-            low, high = np.minimum(pack[probe], pack[entry]), np.maximum(pack[probe], pack[entry])
+            low, high = np.minimum(unit[probe], unit[entry]), np.maximum(unit[probe], unit[entry])
             pairs = np.unique((low << 32 | high)[low < high])
-            yield {"a": pack_ids[pairs >> 32], "b": pack_ids[pairs & _LOW_HALF]}
+            yield {"a": unit_ids[pairs >> 32], "b": unit_ids[pairs & _LOW_HALF]}
 
 
 def skip_blocks(

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from edgewise.llm.jaccard_join import drop_near_duplicates, jaccard_groups
+from edgewise.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_groups
 from edgewise.llm.set_join import Limits, skip_blocks
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, PASSAGE, bag, documents, edited, prose
@@ -40,8 +40,24 @@ def test_no_link_is_lost_when_hot_groups_are_split(spark, in_small_pieces):
     texts += [f"{prose(seed, seed // 4)} {PASSAGE}" for seed in range(100)]
     texts += [edited(prose(seed // 3, 60 + seed % 3 * 5), seed, 1) for seed in range(90)]
     rows = list(zip(random.Random(0).sample(range(1000), len(texts)), texts))
-    found = jaccard_groups(documents(spark, rows), limits=Limits(pack_sets=8, shard_entries=6))
-    assert bag(found) == brute_force.jaccard_groups(rows)
+    docs, limits = documents(spark, rows), Limits(pack_sets=4, shard_entries=6)
+    expected = brute_force.jaccard_groups(rows)
+    assert bag(jaccard_groups(docs, limits=limits)) == expected
+    assert bag(jaccard_components(docs, limits=limits)) == Counter(row[:3] for row in expected)
+
+
+def test_components_cost_a_large_group_no_more_than_its_size(spark, rows_stored):
+    original = prose("hot", 150)
+
+    def work(size):
+        rows = [(seed, f"{edited(original, seed, 1)} {seed}") for seed in range(size)]
+        docs = documents(spark, [*rows, (-1, edited(original, -1, 9))])
+        rows_stored.clear()
+        found = jaccard_components(docs, limits=Limits(pack_sets=16))
+        assert bag(found.select("component_id")) == {(0,): size, (-1,): 1}
+        return sum(rows_stored)
+
+    assert work(6000) < 3.3 * work(2000)
 
 
 def test_dense_sets_at_another_threshold(spark):
