@@ -2,8 +2,9 @@
 
 A vector's binary code is cut into one key per table (Norouzi, Punjani and Fleet, 2012). The high
 bits of a key choose a cell, and there are more of them for more vectors. Within a cell, a task
-looks up the keys at Hamming distance 0 or 1 and reranks what it finds by the exact cosine. A pair
-counts only in the first table that finds it, so links are counted without being listed.
+looks up the keys at Hamming distance 0 or 1 and compares the whole codes. Only the rows that find
+a candidate fetch their vectors, to be reranked by the exact cosine. A pair counts only in the
+first table that finds it, so links are counted without being listed.
 """
 
 import math
@@ -21,7 +22,7 @@ from edgewise.functions.draws import DEFAULT_SEED, uniform
 from edgewise.functions.expressions import is_finite, named
 from edgewise.llm.clusters import TALLY_SCHEMA, LinkTally, cluster
 from edgewise.llm.documents import INTEGER_TYPES
-from edgewise.llm.quantization import PROBED_BITS, Quantizer, keys_meet, unit_rows
+from edgewise.llm.quantization import PROBED_BITS, Quantizer, hamming_distance, keys_meet, unit_rows
 from edgewise.llm.tasks import settle, tiled
 from edgewise.plans.batches import Columns, map_batches, table_maker
 from edgewise.plans.scratch import Stored, store_result
@@ -118,22 +119,32 @@ def _as_points(column: arrays.ArrowColumn, dimensions: int) -> np.ndarray:
 
 def _link(vectors: DataFrame, quantizer: Quantizer, threshold: float, cell_rows: int) -> DataFrame:
     comparable = F.xxhash64("scope", F.size("embedding")).alias("space")
-    members = vectors.select("id", "copies", "embedding", comparable)
-    fields = ", ".join(f"{name} {sql_type}" for name, sql_type in members.dtypes)
+    codes = map_batches(
+        vectors.select("id", comparable, "embedding"),
+        partial(_encode, quantizer=quantizer),
+        "id bigint, space bigint, keys array<bigint>",
+    )
     entries = (
-        map_batches(members, partial(_encode, quantizer=quantizer), f"{fields}, keys array<bigint>")
-        .select("*", F.posexplode("keys").alias("table", "key"))
+        settle(codes)
+        .rows.select("*", F.posexplode("keys").alias("table", "key"))
         .withColumn("cell", F.xxhash64("space", "table", F.shiftright("key", PROBED_BITS)))
-        .withColumn("keys", F.slice("keys", 1, F.col("table") + 1))
-        .drop("space", "table", "key")
+        .drop("space", "key")
     )
-    make = table_maker(vectors.sparkSession, TALLY_SCHEMA)
+    tiles, radius = tiled(entries, "cell", "id", cell_rows), quantizer.radius
+    make_tally = table_maker(vectors.sparkSession, TALLY_SCHEMA)
+
+    def shortlist(tile: pa.Table) -> pa.Table:
+        has_candidate = np.zeros(len(tile), bool)
+        for a, b in _candidates(tile, radius):
+            has_candidate[a] = has_candidate[b] = True
+        return tile.filter(has_candidate)
 
-    def search(tile: pa.Table) -> pa.Table:
-        return make(_search_tile(tile, threshold))
+    def rerank(tile: pa.Table) -> pa.Table:
+        return make_tally(_rerank(tile, radius, threshold))
 
-    tiles = tiled(entries, "cell", "id", cell_rows)
-    return tiles.groupBy("tile").applyInArrow(search, TALLY_SCHEMA)
+    shortlisted = tiles.groupBy("tile").applyInArrow(shortlist, tiles.schema.toNullable())
+    with_vectors = shortlisted.join(vectors.select("id", "copies", "embedding"), "id")
+    return with_vectors.groupBy("tile").applyInArrow(rerank, TALLY_SCHEMA)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], quantizer: Quantizer) -> Iterator[Columns]:
@@ -143,26 +154,37 @@ def _encode(batches: Iterator[pa.RecordBatch], quantizer: Quantizer) -> Iterator
             rows = batch[portion]
             keys = quantizer.keys(_as_points(rows["embedding"], dimensions))
             lists = arrays.to_lists(np.full(len(keys), keys.shape[1]), keys.ravel())
-            yield {**dict(zip(rows.schema.names, rows.columns)), "keys": lists}
+            yield {"id": rows["id"], "space": rows["space"], "keys": lists}
 
 
-def _search_tile(tile: pa.Table, threshold: float) -> Columns:
-    """The links that the last of each row's ``keys`` finds and no earlier one does."""
-    ids, copies, side = arrays.numpy_columns(tile, "id", "copies", "side")
-    points = unit_rows(arrays.from_lists(tile["embedding"])[1].to_numpy().reshape(len(ids), -1))
-    *earlier, keys = arrays.from_lists(tile["keys"])[1].to_numpy().reshape(len(ids), -1).T
-    tally = LinkTally(ids, copies)
-    for a, b in _probe(keys, _NUMBERS_AT_ONCE // points.shape[1]):
-        own = (a < b) & (side[a] == -side[b])
-        a, b = a[own], b[own]
-        for other_keys in earlier:
-            new = ~keys_meet(other_keys[a], other_keys[b])
-            a, b = a[new], b[new]
+def _rerank(tile: pa.Table, radius: int, threshold: float) -> Columns:
+    points = unit_rows(_matrix(tile["embedding"]))
+    tally = LinkTally(*arrays.numpy_columns(tile, "id", "copies"))
+    for a, b in _candidates(tile, radius, numbers_per_pair=points.shape[1]):
         close = np.einsum("ij,ij->i", points[a], points[b]) >= threshold
         tally.add(a[close], b[close])
     return tally.columns()
 
 
+def _candidates(
+    tile: pa.Table, radius: int, numbers_per_pair: int = 0
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of rows within `radius` that the tile's ``table`` finds and no earlier one does."""
+    keys, table, side = _matrix(tile["keys"]), tile["table"][0].as_py(), tile["side"].to_numpy()
+    for a, b in _probe(keys[:, table], _NUMBERS_AT_ONCE // (keys.shape[1] + numbers_per_pair)):
+        own = (a < b) & (side[a] == -side[b])
+        a, b = a[own], b[own]
+        for earlier in keys.T[:table]:
+            new = ~keys_meet(earlier[a], earlier[b])
+            a, b = a[new], b[new]
+        near = hamming_distance(keys[a], keys[b]) <= radius
+        yield a[near], b[near]
+
+
+def _matrix(lists: arrays.ArrowColumn) -> np.ndarray:
+    return arrays.from_lists(lists)[1].to_numpy().reshape(len(lists), -1)
+
+
 def _probe(keys: np.ndarray, pairs_at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The positions of the keys that differ in at most one of the probed bits."""
     order = np.argsort(keys)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -33,6 +33,11 @@ def keys_meet(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (differing < 1 << PROBED_BITS) & (differing & (differing - 1) == 0)
 
 
+def hamming_distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The bits in which whole codes differ, each given as a row of keys."""
+    return np.bitwise_count(a ^ b).sum(axis=1)
+
+
 def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Turn centred points as near as possible to the corners of a 64-bit cube."""
     rotation = _nearest_rotation(random.standard_normal((points.shape[1], _CODE_BITS)))
@@ -45,11 +50,15 @@ def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarra
 
 @dataclass(frozen=True)
 class Quantizer:
-    """Hyperplanes through a `center`; every `key_bits` of them give the key of one table."""
+    """Hyperplanes through a `center`; every `key_bits` of them give the key of one table.
+
+    The whole codes of neighbours hardly ever differ in more than `radius` bits.
+    """
 
     center: np.ndarray
     planes: np.ndarray
     key_bits: int
+    radius: int = 0
 
     @classmethod
     def fit(
@@ -79,7 +88,8 @@ class Quantizer:
             table, unused = cls(center, unused[:, :key_bits], key_bits), unused[:, key_bits:]
             found |= keys_meet(*map(table.keys, pairs))[:, 0]
             tables += 1
-        return cls(center, np.hstack(codes)[:, : tables * key_bits], key_bits)
+        whole = cls(center, np.hstack(codes)[:, : tables * key_bits], key_bits)
+        return replace(whole, radius=int(hamming_distance(*map(whole.keys, pairs)).max()))
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """The key of each unit vector in each table."""

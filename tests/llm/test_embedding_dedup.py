@@ -4,7 +4,13 @@ import numpy as np
 import pytest
 
 from edgewise.llm.embedding_dedup import IndexSettings, embedding_groups
-from edgewise.llm.quantization import Quantizer, learn_rotation, unit_rows
+from edgewise.llm.quantization import (
+    Quantizer,
+    hamming_distance,
+    keys_meet,
+    learn_rotation,
+    unit_rows,
+)
 from tests.helpers import INF, NAN, table
 from tests.llm import brute_force
 from tests.llm.corpora import bag
@@ -74,3 +80,14 @@ def test_odd_vectors(spark):
     expected = [(1, 3, 1, True), (2, 3, 1, False), (2, 3, 1, False), (None, 3, 1, False)]
     expected += [(vec_id, 0, vec_id, True) for vec_id, *_ in alone]
     assert bag(embedding_groups(vectors, within="label")) == Counter(expected)
+
+
+@pytest.mark.parametrize("dimensions, count", [(2, 6), (3, 40), (8, 200), (64, 2), (64, 20)])
+def test_codes_learned_from_few_vectors_or_dimensions_still_find_neighbours(dimensions, count):
+    random = np.random.default_rng(count)
+    points = unit_rows(random.standard_normal((count, dimensions)))
+    near = turned(points, np.full(count, 0.935), random)
+    quantizer = Quantizer.fit(random.permutation([*points, *near]), 16, 0.93, 0.995, seed=0)
+    a, b = quantizer.keys(points), quantizer.keys(near)
+    found = keys_meet(a, b).any(axis=1) & (hamming_distance(a, b) <= quantizer.radius)
+    assert found.mean() >= 0.95
