@@ -10,11 +10,11 @@ Sampled splitters range-partition the suffixes by their leading bytes. Each buck
 suffixes, and the reversed bytes before them, by multikey quicksort. A window repeats if another
 strip agrees with it far enough in both directions. A lead at a bucket's boundary may go on in
 the next bucket, or through thousands if the passage is common. Its strips are therefore cut
-narrower, which lengthens their leads, and sorted again. At width 1 a strip is one window, and
-those at the boundaries are compared directly.
+narrower, which lengthens their leads, and go through the same steps again. At width 1 a strip is
+one window, and those at the boundaries are compared directly.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -43,6 +43,9 @@ _SPLITTER_BYTES = 16
 _WINDOWS_AT_ONCE = 1 << 15
 _PLACE_BITS = 20
 
+# Gives three rows of offsets into the bytes of some texts: each strip's start, anchor and end.
+_Cut = Callable[[pa.Table, Texts, int, int], np.ndarray]
+
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     """Remove every byte covered by a string of `min_bytes` that also starts anywhere else.
@@ -60,42 +63,39 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 
 
 def _repeated_spans(texts: DataFrame, window: int) -> Stored:
-    width = min(_WIDEST_STRIP, 2 * window // 3)
-    excerpts = settle(_suspect_excerpts(texts, window, width)).rows
-    suspects = excerpts.select(*ROW_KEY, "origin", "excerpt", F.inline("strips"))
-    periodic = named(start="origin + start", end="origin + start + periodic")
-    spans = [suspects.where("periodic > 0").select(*ROW_KEY, *periodic)]
-    strips = suspects.selectExpr(
-        *ROW_KEY,
-        "origin + anchor AS anchor",
-        "substring(excerpt, start + 1, anchor - start) AS before",
-        "substring(excerpt, anchor + 1, end - anchor) AS suffix",
-    )
+    width, spans = min(_WIDEST_STRIP, 2 * window // 3), []
+    unsettled, cut = texts.withColumn("origin", F.lit(0)), _anchored_strips
     while True:
+        excerpts = settle(_suspect_excerpts(unsettled, cut, window, width)).rows
+        strips = excerpts.select(*ROW_KEY, "origin", "excerpt", F.inline("strips"))
+        periodic = named(start="origin + start", end="origin + start + periodic")
+        spans.append(strips.where("periodic > 0").select(*ROW_KEY, *periodic))
+
         outcome = settle(_sort_in_buckets(strips, window, width)).rows
         spans.append(outcome.where("start < end").select(*ROW_KEY, "start", "end"))
-        at_boundary = outcome.where("suffix IS NOT NULL")
+        unsettled = outcome.where("suffix IS NOT NULL").selectExpr(
+            *ROW_KEY, "anchor", "anchor - length(before) AS origin", "before || suffix AS text"
+        )
         if width == 1:
-            spans.append(_compare_across_boundaries(at_boundary, window))
+            spans.append(_compare_across_boundaries(unsettled, window))
             return settle(documents.gather_spans(reduce(DataFrame.unionByName, spans)))
-        width = max(1, width // _NARROWING)
-        strips = _narrowed(at_boundary, window, width)
+        width, cut = max(1, width // _NARROWING), _narrowed_strips
 
 
-def _suspect_excerpts(texts: DataFrame, window: int, width: int) -> DataFrame:
+def _suspect_excerpts(texts: DataFrame, cut: _Cut, window: int, width: int) -> DataFrame:
     """The stretches of text that hold ``strips`` whose lead may occur elsewhere."""
     schema = (
         f"{ROW_KEY_SCHEMA}, origin bigint, excerpt binary,"
         " strips array<struct<start: int, anchor: int, end: int, periodic: int>>"
     )
     blocks = Blocks.for_texts(texts)
-    ask = partial(_count_leads, window=window, width=width)
-    return blocks.consult(blocks.assign(texts, *ROW_KEY), ask, SUM_OR_MORE, schema)
+    ask = partial(_count_leads, cut=cut, window=window, width=width)
+    return blocks.consult(blocks.assign(texts, *ROW_KEY, "origin"), ask, SUM_OR_MORE, schema)
 
 
-def _count_leads(block: pa.Table, window: int, width: int) -> Question:
+def _count_leads(block: pa.Table, cut: _Cut, window: int, width: int) -> Question:
     texts = Texts(block["text"])
-    strips = _strips(texts, window, width)
+    strips = cut(block, texts, window, width)
     leads = hash_slices(texts.data, strips[1], np.full(strips.shape[1], window - width + 1))
 
     def keep_shared(counts: np.ndarray) -> Columns:
@@ -105,8 +105,8 @@ def _count_leads(block: pa.Table, window: int, width: int) -> Question:
     return Question(leads, 1, keep_shared)
 
 
-def _strips(texts: Texts, window: int, width: int) -> np.ndarray:
-    """Three rows of offsets into the texts' bytes: each strip's start, anchor and end."""
+def _anchored_strips(_: pa.Table, texts: Texts, window: int, width: int) -> np.ndarray:
+    """Cut documents into the strips of windows that share an anchor."""
     grams, place_mask = eight_bytes(texts.data), np.uint64((1 << _PLACE_BITS) - 1)
     firsts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for base in range(0, len(grams) - width + 1, _WINDOWS_AT_ONCE):
@@ -124,6 +124,17 @@ def _strips(texts: Texts, window: int, width: int) -> np.ndarray:
     return np.stack([starts, np.concatenate(anchors), ends])[:, ends - starts >= window]
 
 
+def _narrowed_strips(rows: pa.Table, texts: Texts, window: int, width: int) -> np.ndarray:
+    """Cut strips into narrower ones, whose anchors lie at fixed distances before the old one."""
+    old_anchor = rows["anchor"].to_numpy() - rows["origin"].to_numpy()
+    counts = old_anchor // width - (old_anchor + window - texts.lengths) // width + 1
+    owner = arrays.owners_of(counts)
+    anchor = (old_anchor % width)[owner] + width * arrays.ranges(0, counts)
+    start = np.maximum(anchor - width + 1, 0)
+    end = np.minimum(anchor + window, texts.lengths[owner])
+    return np.stack([start, anchor, end]) + texts.starts[owner]
+
+
 def _collapse_periods(
     texts: Texts, strips: np.ndarray, leads: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +163,7 @@ def _excerpts(block: pa.Table, texts: Texts, strips: np.ndarray, periodic: np.nd
     fields = arrays.to_structs(start=start, anchor=anchor, end=end, periodic=periodic)
     return {
         **documents.keys_at(block, owner),
-        "origin": starts[first] - texts.starts[owner],
+        "origin": starts[first] + (block["origin"].to_numpy() - texts.starts)[owner],
         "excerpt": texts.slices(starts[first], ends[first + counts - 1]),
         "strips": arrays.to_lists(counts, fields),
     }
@@ -164,6 +175,12 @@ def _sort_in_buckets(strips: DataFrame, window: int, width: int) -> DataFrame:
     The range key keeps equal leads together, yet is short and lets a splitter fall among them.
     Each Arrow batch of a range is a bucket, so its size does not depend on the sample's luck.
     """
+    suffixes = strips.selectExpr(
+        *ROW_KEY,
+        "origin + anchor AS anchor",
+        "substring(excerpt, start + 1, anchor - start) AS before",
+        "substring(excerpt, anchor + 1, end - anchor) AS suffix",
+    )
     range_key = named(
         leading=f"substring(suffix, 1, {min(_SPLITTER_BYTES, window - width + 1)})",
         lead_hash=f"xxhash64(substring(suffix, 1, {window - width + 1}))",
@@ -171,7 +188,7 @@ def _sort_in_buckets(strips: DataFrame, window: int, width: int) -> DataFrame:
         place_hash="xxhash64(doc_key, anchor)",
     )
     order = ["leading", "lead_hash", "strip_hash", "place_hash"]
-    ranged = strips.select("*", *range_key).repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = suffixes.select("*", *range_key).repartitionByRange(*order)
 
     def sort_each(buckets: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (_sort_bucket(bucket, window, width) for bucket in buckets)
@@ -179,7 +196,7 @@ def _sort_in_buckets(strips: DataFrame, window: int, width: int) -> DataFrame:
     schema = (
         f"{ROW_KEY_SCHEMA}, start bigint, end bigint, anchor bigint, before binary, suffix binary"
     )
-    return map_batches(ranged.drop(*order), sort_each, schema)
+    return map_batches(ranged.sortWithinPartitions(*order).drop(*order), sort_each, schema)
 
 
 def _sort_bucket(bucket: pa.RecordBatch, window: int, width: int) -> Columns:
@@ -221,24 +238,9 @@ def _repeated_reach(
     return reach_back, reach_ahead
 
 
-def _narrowed(strips: DataFrame, window: int, width: int) -> DataFrame:
-    """Cut strips into ones of at most `width` windows, at fixed distances from the anchor."""
-    steps = f"sequence(({window} - length(suffix)) DIV {width}, length(before) DIV {width})"
-    return (
-        strips.withColumn("step", F.explode(F.expr(steps)))
-        .withColumn("at", F.expr(f"int(length(before) - step * {width})"))
-        .selectExpr(
-            *ROW_KEY,
-            f"anchor - step * {width} AS anchor",
-            f"substring(before, greatest(at + 2 - {width}, 1), least(at, {width - 1})) AS before",
-            f"substring(concat(before, suffix), at + 1, {window}) AS suffix",
-        )
-    )
-
-
 def _compare_across_boundaries(windows: DataFrame, window: int) -> DataFrame:
     """The spans of the buckets' first and last windows that another bucket has too."""
-    shared = windows.groupBy("suffix").count().where("count > 1")
-    return windows.join(splittable(shared), "suffix", "semi").selectExpr(
-        *ROW_KEY, "anchor AS start", f"anchor + {window} AS end"
+    shared = windows.groupBy("text").count().where("count > 1")
+    return windows.join(splittable(shared), "text", "semi").selectExpr(
+        *ROW_KEY, "origin AS start", f"origin + {window} AS end"
     )
