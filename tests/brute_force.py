@@ -178,3 +178,21 @@ def hops_from(pairs):
             depth += 1
         found[source] = hops
     return found
+
+
+def betweenness(pairs, isolated=()):
+    """From the definition, with the shortest paths counted by powers of the adjacency matrix."""
+    ids = sorted({*vertices_of(pairs), *isolated})
+    n = len(ids)
+    adjacency = np.zeros((n, n))
+    adjacency[tuple(np.searchsorted(ids, pairs).T)] = 1
+    paths, newest, hops, length = np.eye(n), np.eye(n), np.where(np.eye(n), 0, np.nan), 0
+    while (newest := newest @ adjacency * (paths == 0)).any():
+        length += 1
+        paths, hops[newest > 0] = paths + newest, length
+    np.fill_diagonal(paths, 0)
+    per_path = 1 / np.maximum(paths, 1) / ((n - 1) * (n - 2))
+    return {
+        vertex: paths[:, v] @ (per_path * (hops[:, [v]] + hops[v] == hops)) @ paths[v]
+        for v, vertex in enumerate(ids)
+    }
