@@ -1,16 +1,21 @@
 """A fixity audit of replicated WARC files, with Merkle trees.
 
 The leaves of a file's tree are the SHA-256 digests of its records. A node above them covers the
-records that start in a range of offsets, and each further level covers 32 such ranges. Because
-nodes are tied to offsets and not to record numbers, a record that can no longer be read changes
-only its own branch. Replicas are compared at the roots, and below only where they differ.
+records that start in a range of offsets, the next two levels cover 32 such ranges each, and the
+root covers the file. Because nodes are tied to offsets and not to record numbers, a record that
+can no longer be read changes only its own branch. Replicas are compared at the roots, and below
+only where they differ.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+import io
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -18,13 +23,15 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.expressions import named
 from edgewise.llm.tasks import settle
-from edgewise.llm.warc import Record, split_records
+from edgewise.llm.warc import Record, open_archive, record_bytes, split_records
 from edgewise.plans.batches import Columns, map_batches
 from edgewise.schema import require_columns
 
 # The bits by which a node's number is shorter than its children's, from the leaves up. A leaf's
-# number is its offset, and 31 bits cover the largest file that Spark reads.
-_LEVEL_BITS = (16, 5, 5, 5)
+# number is its offset, and the root takes what is left of its 63 bits.
+_LEVEL_BITS = (16, 5, 5, 37)
+
+_LEAVES_AT_ONCE = 10_000
 
 _LEAF_SCHEMA = (
     "replica string, archive string, node bigint, length bigint, record_id string, digest string"
@@ -39,14 +46,18 @@ class MerkleForest:
 
     @classmethod
     def build(cls, files: DataFrame) -> MerkleForest:
-        """Hash ``(replica, archive, content)`` rows, reading each file once.
+        """Hash rows of ``replica``, ``archive`` and a binary ``content``, or else a ``path``.
 
-        A row with a null in any of the three is no file. An empty file is one leaf of no bytes.
-        Repeated rows count once.
+        Tasks stream a file that is given by its path, so neither it nor a record has to fit in
+        memory. A row with a null in any of its three columns is no file. An empty file is one leaf
+        of no bytes. Repeated rows count once.
         """
-        require_columns(files, "files", replica="string", archive="string", content="binary")
-        present = files.select("replica", "archive", "content").dropna()
-        levels = [settle(map_batches(present, _hash_records, _LEAF_SCHEMA)).rows]
+        by_path = "path" in files.columns and dict(files.dtypes).get("content") != "binary"
+        source = {"path": "string"} if by_path else {"content": "binary"}
+        require_columns(files, "files", replica="string", archive="string", **source)
+        present = files.select("replica", "archive", *source).dropna()
+        hash_files = partial(_hash_files, open_file=open_archive if by_path else io.BytesIO)
+        levels = [settle(map_batches(present, hash_files, _LEAF_SCHEMA)).rows]
         levels.append(settle(_parents(levels[0], _LEVEL_BITS[0])).rows)
         for bits in _LEVEL_BITS[1:]:
             levels.append(_parents(levels[-1], bits))
@@ -67,7 +78,7 @@ class MerkleForest:
 
 
 def audit_replicas(files: DataFrame, replicas: Sequence[str]) -> DataFrame:
-    """Locate the damage in ``(replica, archive, content)`` rows; equal replicas give no rows.
+    """Locate the damage in the rows of `list_archives` or `read_archives`, if there is any.
 
     Returns ``(archive, replica, offset, length, record_id, finding, digest, expected_digest)``.
     What more than half of the `replicas` hold at an offset is right, and a ``finding`` is:
@@ -86,21 +97,30 @@ def audit_replicas(files: DataFrame, replicas: Sequence[str]) -> DataFrame:
     return _mark_moves(_vote(MerkleForest.build(files).disagreements(replicas), replicas))
 
 
-def _hash_records(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        for replica, archive, value in zip(*batch.columns):
-            content = value.as_py()
-            records = list(split_records(content)) or [Record(0, 0, None)]
-            offsets, lengths, record_ids = map(list, zip(*records))
-            pieces = (memoryview(content)[at : at + size] for at, size in zip(offsets, lengths))
-            yield {
-                "replica": pa.repeat(replica, len(records)),
-                "archive": pa.repeat(archive, len(records)),
-                "node": offsets,
-                "length": lengths,
-                "record_id": record_ids,
-                "digest": [hashlib.sha256(piece).hexdigest() for piece in pieces],
-            }
+def _hash_files(
+    batches: Iterator[pa.RecordBatch], open_file: Callable[..., BinaryIO]
+) -> Iterator[Columns]:
+    for replica, archive, source in (row for batch in batches for row in zip(*batch.columns)):
+        with open_file(source.as_py()) as file:
+            for leaves in batched(_leaves(file), _LEAVES_AT_ONCE):
+                offsets, lengths, record_ids, digests = map(list, zip(*leaves))
+                yield {
+                    "replica": pa.repeat(replica, len(leaves)),
+                    "archive": pa.repeat(archive, len(leaves)),
+                    "node": offsets,
+                    "length": lengths,
+                    "record_id": record_ids,
+                    "digest": digests,
+                }
+
+
+def _leaves(file: BinaryIO) -> Iterator[tuple[int, int, str | None, str]]:
+    """Each `Record` of a file, followed by its digest."""
+    for record in split_records(file) if file.read(1) else [Record(0, 0, None)]:
+        digest = hashlib.sha256()
+        for piece in record_bytes(file, record):
+            digest.update(piece)
+        yield *record, digest.hexdigest()
 
 
 def _parents(nodes: DataFrame, bits: int) -> DataFrame:

@@ -1,12 +1,15 @@
 """WARC files (ISO 28500): writing pages to them, reading them, and finding their records."""
 
+import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
 from functools import reduce
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +21,15 @@ _GZIP_START = b"\x1f\x8b\x08"
 _RECORD_START = re.compile(rb"WARC/1\.[01]\r\n|" + _GZIP_START)
 _CONTENT_LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
 _RECORD_ID = re.compile(rb"\r\nWARC-Record-ID:[ \t]*([!-~]+)", re.IGNORECASE)
+_LONGEST_START = len(b"WARC/1.1\r\n")
 _LONGEST_HEADER = 1 << 20
-_INFLATE_BYTES = 1 << 13
+_PIECE_BYTES = 1 << 13
+_BUFFER_BYTES = 1 << 23
+
+_PATH = re.compile(r"(?P<scheme>[\w+.-]+):(?://(?P<host>[^/]*))?(?P<name>/.*)", re.DOTALL)
+
+# The schemes that Arrow knows by another name than Hadoop.
+_ARROW_SCHEMES = {"s3a": "s3"}
 
 
 class Record(NamedTuple):
@@ -56,53 +66,92 @@ def write_archives(
     writer.option("maxRecordsPerFile", records_per_file).text(path, lineSep=_BLANK_LINE.decode())
 
 
+def list_archives(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame:
+    """``(replica, archive, path)`` for each file under the folder of each named replica.
+
+    ``archive`` is the path below that folder. No file is read, so they may be of any size.
+    """
+    return _archives(spark, replicas, "path")
+
+
 def read_archives(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame:
-    """``(replica, archive, content)`` for each file under the folder of each named replica.
+    """As `list_archives`, but with ``content``, for file systems that only Spark can open.
 
-    ``archive`` is the path below that folder. A file is one row, so it must be smaller than
-    2 GB, and an executor needs a few times the largest file's size for each of its cores.
+    A file is one row, so it must be smaller than 2 GB, and an executor needs a few times the
+    largest file's size for each of its cores.
     """
+    return _archives(spark, replicas, "content")
 
+
+def _archives(spark: SparkSession, replicas: Mapping[str, str], column: str) -> DataFrame:
     def files(replica: str, path: str) -> DataFrame:
         folder = Folder(spark, path)
         prefix = folder.file_system.makeQualified(folder.hadoop_path).toString().rstrip("/")
         reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
         archive = F.substr("path", F.lit(len(prefix) + 2)).alias("archive")
-        return reader.load(folder.path).select(F.lit(replica).alias("replica"), archive, "content")
+        return reader.load(folder.path).select(F.lit(replica).alias("replica"), archive, column)
 
     return reduce(DataFrame.unionByName, (files(*replica) for replica in replicas.items()))
 
 
-def split_records(content: bytes) -> Iterator[Record]:
-    """Divide all bytes of a file, plain or gzipped record by record, into its records.
+def open_archive(path: str) -> BinaryIO:
+    """Open a ``path`` of `list_archives` within a task, through Arrow's file systems."""
+    if not (parts := _PATH.fullmatch(path)):
+        raise ValueError(f"the path of an archive must start with a scheme, got {path!r}")
+    scheme, host, name = parts.groups("")
+    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}{quote(name)}"
+    file_system, location = FileSystem.from_uri(uri)
+    return io.BufferedReader(file_system.open_input_file(location), _BUFFER_BYTES)
+
+
+def split_records(source: bytes | BinaryIO) -> Iterator[Record]:
+    """Divide all bytes of a seekable file, plain or gzipped record by record, into its records.
 
     Damage does not stop it: what cannot be read runs to the next place where a record may start.
+    No record is held in memory, and the caller may read the file between two of them.
     """
-    offset = 0
-    while offset < len(content):
-        read = _gzipped_record if content.startswith(_GZIP_START, offset) else _plain_record
-        if not (record := read(content, offset)):
-            following = _RECORD_START.search(content, offset + 1)
-            end = following.start() if following else len(content)
-            record = Record(offset, end - offset, None)
+    file = io.BytesIO(source) if isinstance(source, bytes) else source
+    offset, size = 0, file.seek(0, io.SEEK_END)
+    while offset < size:
+        is_gzipped = _read(file, offset, len(_GZIP_START)) == _GZIP_START
+        sound = _gzipped_record(file, offset) if is_gzipped else _plain_record(file, offset, size)
+        record = sound or Record(offset, _next_start(file, offset + 1, size) - offset, None)
         yield record
         offset += record.length
 
 
-def _plain_record(content: bytes, offset: int) -> Record | None:
-    header = _header(content, offset)
+def record_bytes(file: BinaryIO, record: Record) -> Iterator[bytes]:
+    """The stored bytes of a record, in pieces of bounded size."""
+    end = record.offset + record.length
+    for start in range(record.offset, end, _BUFFER_BYTES):
+        yield _read(file, start, min(_BUFFER_BYTES, end - start))
+
+
+def _read(file: BinaryIO, offset: int, length: int) -> bytes:
+    file.seek(offset)
+    return file.read(length)
+
+
+def _next_start(file: BinaryIO, offset: int, size: int) -> int:
+    for start in range(offset, size, _PIECE_BYTES):
+        if found := _RECORD_START.search(_read(file, start, _PIECE_BYTES + _LONGEST_START)):
+            return start + found.start()
+    return size
+
+
+def _plain_record(file: BinaryIO, offset: int, size: int) -> Record | None:
+    header = _header(file, offset)
     if not (length := _CONTENT_LENGTH.search(header)):
         return None
     block_end = offset + len(header) + int(length[1])
-    if not content.startswith(_BLANK_LINE, block_end):
+    if block_end > size or _read(file, block_end, len(_BLANK_LINE)) != _BLANK_LINE:
         return None
     return Record(offset, block_end + len(_BLANK_LINE) - offset, _record_id(header))
 
 
-def _gzipped_record(content: bytes, offset: int) -> Record | None:
+def _gzipped_record(file: BinaryIO, offset: int) -> Record | None:
     inflater, beginning, end = zlib.decompressobj(wbits=31), b"", offset
-    while not inflater.eof and end < len(content):
-        piece = content[end : end + _INFLATE_BYTES]
+    while not inflater.eof and (piece := _read(file, end, _PIECE_BYTES)):
         end += len(piece)
         try:
             beginning += inflater.decompress(piece)[: _LONGEST_HEADER - len(beginning)]
@@ -111,15 +160,18 @@ def _gzipped_record(content: bytes, offset: int) -> Record | None:
     if not inflater.eof:
         return None
     length = end - len(inflater.unused_data) - offset
-    return Record(offset, length, _record_id(_header(beginning, 0)))
+    return Record(offset, length, _record_id(_header(io.BytesIO(beginning), 0)))
 
 
-def _header(content: bytes, offset: int) -> bytes:
+def _header(file: BinaryIO, offset: int) -> bytes:
     """The header that starts at `offset`, with its blank line; empty if there is none."""
-    if not content.startswith(b"WARC/", offset):
-        return b""
-    end = content.find(_BLANK_LINE, offset, offset + _LONGEST_HEADER)
-    return content[offset : end + len(_BLANK_LINE)] if end >= 0 else b""
+    for length in (_PIECE_BYTES, _LONGEST_HEADER):
+        beginning = _read(file, offset, length)
+        if not beginning.startswith(b"WARC/"):
+            break
+        if (end := beginning.find(_BLANK_LINE)) >= 0:
+            return beginning[: end + len(_BLANK_LINE)]
+    return b""
 
 
 def _record_id(header: bytes) -> str | None:

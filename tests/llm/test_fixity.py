@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import tracemalloc
 from collections import Counter
 from datetime import UTC, datetime
 from itertools import accumulate
@@ -11,7 +12,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from edgewise.llm.fixity import MerkleForest, audit_replicas
-from edgewise.llm.warc import read_archives, split_records, write_archives
+from edgewise.llm.warc import (
+    list_archives,
+    open_archive,
+    read_archives,
+    record_bytes,
+    split_records,
+    write_archives,
+)
 from tests.helpers import table
 from tests.llm.corpora import bag, prose
 
@@ -32,6 +40,16 @@ def flipped(content, at):
     return content[:at] + bytes([content[at] ^ 1]) + content[at + 1 :]
 
 
+def write_sparse(path, zeros, rest):
+    """A record of so many zeros, which take no room on disk, and then `rest`. Gives its offset."""
+    path.parent.mkdir(exist_ok=True)
+    with path.open("wb") as file:
+        file.write(b"WARC/1.1\r\nWARC-Record-ID: <zeros>\r\nContent-Length: %d\r\n\r\n" % zeros)
+        file.seek(file.tell() + zeros)
+        file.write(b"\r\n\r\n" + rest)
+        return file.tell() - len(rest)
+
+
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 def test_records_are_framed_by_their_lengths(pack):
     stored = [pack(record(n, block)) for n, block in enumerate([b"", RECORDS[0], bytes(70_000)])]
@@ -50,6 +68,51 @@ def test_damage_costs_no_byte_and_no_later_record(pack, at, junk):
     assert records[-1] == (len(content) - len(second), len(second), "<2>")
 
 
+@pytest.mark.parametrize("junk", [*range(8180, 8206), 30_000])
+def test_a_record_is_found_after_any_length_of_junk(junk):
+    found = list(split_records(b"?" * junk + RECORDS[0]))
+    assert found == [(0, junk, None), (junk, len(RECORDS[0]), "<0>")]
+
+
+def test_long_headers_and_impossible_lengths_are_read_from_a_file(tmp_path):
+    long_header = RECORDS[0].replace(b"\r\n", b"\r\nNote: " + b"x" * 20_000 + b"\r\n", 1)
+    endless = record(1, b"").replace(b"Length: 0", b"Length: " + b"9" * 18)
+    (tmp_path / "x").write_bytes(long_header + endless + RECORDS[2])
+    with open_archive(f"file:{tmp_path}/x") as file:
+        found = [(length, record_id) for _, length, record_id in split_records(file)]
+    assert found == [(len(long_header), "<0>"), (len(endless), None), (len(RECORDS[2]), "<2>")]
+
+
+def test_a_large_record_is_read_in_little_memory(tmp_path):
+    size = write_sparse(tmp_path / "x", 200_000_000, b"")
+    tracemalloc.start()
+    with open_archive(f"file://{tmp_path}/x") as file:
+        read = sum(len(piece) for one in split_records(file) for piece in record_bytes(file, one))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert read == size and peak < 40_000_000
+
+
+def test_damage_beyond_two_gigabytes_is_located(spark, tmp_path):
+    for replica, rest in zip("ab", (RECORDS[0], flipped(RECORDS[0], 99))):
+        offset = write_sparse(tmp_path / replica / "x.warc", 1 << 31, rest)
+    files = list_archives(spark, {replica: str(tmp_path / replica) for replica in "ab"})
+    found = audit_replicas(files, "ab").select("replica", "offset", "record_id")
+    assert bag(found) == Counter([("a", offset, "<0>"), ("b", offset, "<0>")])
+
+
+def test_streamed_files_have_the_trees_of_their_contents(spark, tmp_path):
+    folder = tmp_path / "50%25 é #1"
+    folder.mkdir()
+    (folder / "plain.warc").write_bytes(flipped(SOUND, OFFSETS[7]))
+    (folder / "many.warc.gz").write_bytes(gzip.compress(record(0, b"")) * 10_001)
+    listed, read = (files(spark, {"a": str(folder)}) for files in (list_archives, read_archives))
+    streamed = MerkleForest.build(listed.selectExpr("*", "1 AS content"))
+    held = MerkleForest.build(read.selectExpr("*", "'elsewhere' AS path"))
+    assert streamed.levels[0].count() == len(RECORDS) + 10_001
+    assert bag(streamed.roots()) == bag(held.roots())
+
+
 def test_each_kind_of_damage_is_located(spark):
     altered = flipped(flipped(SOUND, OFFSETS[3] + 99), OFFSETS[440] + 1)
     files = [(replica, name, SOUND) for replica in "ab" for name in ("bits", "gap", "sound")]
