@@ -4,13 +4,18 @@ Documents are hashed to blocks of a few megabytes. A block combines the values o
 and sends them, as one packed row for each range of keys, to that range's bucket. The bucket
 combines what all blocks sent and answers each in the order asked. However common a key is, it
 thus reaches its bucket once per block, and the texts are shuffled only once.
+
+A corpus of terabytes has more buckets than a block has keys. So nothing writes to more than
+`FAN_OUT` receivers: beyond that, the keys travel through relays. A relay pools one wide range of
+keys for some blocks, and asks on their behalf as if it were a block. One hop through relays serves
+about 200 TB, and the answers are the same with any number of hops.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -24,10 +29,17 @@ from edgewise.plans.batches import Columns, table_maker
 BLOCK_BYTES = "spark.edgewise.llm.blockBytes"
 DEFAULT_BLOCK_BYTES = 4 << 20
 
+FAN_OUT = "spark.edgewise.llm.fanOut"
+DEFAULT_FAN_OUT = 4096
+
 _ROW_BYTES = 64
 _MIN_BLOCK_BYTES = 256 << 10
 _BLOCKS_PER_BUCKET = 3
 
+# In both, ``block`` is the block, relay or bucket that the row goes to.
+_REQUEST_SCHEMA = "block bigint, sender bigint, keys binary, totals binary"
+_REPLY_SCHEMA = "block bigint, sender bigint, totals binary"
+
 
 class Question(NamedTuple):
     """What a block asks: uniform 64-bit `keys`, which may repeat, with a value for each.
@@ -99,43 +111,102 @@ class Blocks:
 
         `ask` is called twice for a block. The keys must not depend on the order of its rows.
         """
-        buckets = math.ceil(self.count / _BLOCKS_PER_BUCKET)
-        request_schema = "block bigint, bucket bigint, keys binary, totals binary"
-        reply_schema = "block bigint, bucket bigint, totals binary"
-        make_request, make_reply, make_result = (
-            table_maker(rows.sparkSession, each) for each in (request_schema, reply_schema, schema)
+        fan_out = int(rows.sparkSession.conf.get(FAN_OUT, str(DEFAULT_FAN_OUT)))
+        return _consult(rows, ask, aggregate, schema, Hop.first(self.count, fan_out))
+
+
+@dataclass(frozen=True)
+class Hop:
+    """One step from the blocks to the buckets, to receivers that stand for `span` buckets each."""
+
+    blocks: int
+    buckets: int
+    fan_out: int
+    span: int
+
+    @classmethod
+    def first(cls, blocks: int, max_fan_out: int) -> Hop:
+        """The first of as few hops as possible, which all fan out alike."""
+        if max_fan_out < 2:
+            raise ValueError(f"{FAN_OUT} must be at least 2, got {max_fan_out}")
+        buckets, hops = math.ceil(blocks / _BLOCKS_PER_BUCKET), 1
+        while max_fan_out**hops < buckets:
+            hops += 1
+        fan_out = min(max_fan_out, math.ceil(buckets ** (1 / hops)))
+        return cls(blocks, buckets, fan_out, fan_out ** (hops - 1))
+
+    @property
+    def is_last(self) -> bool:
+        """Whether the receivers are the buckets themselves."""
+        return self.span == 1
+
+    def onward(self) -> Hop:
+        """The hop that this one's relays take."""
+        return replace(self, span=self.span // self.fan_out)
+
+    def receivers(self, sender: int, keys: np.ndarray) -> np.ndarray:
+        """Where a block or relay sends each key. Ascending keys get ascending numbers.
+
+        A relay's number tells its range of keys and, as the remainder, its group of senders.
+        """
+        bucket = ((keys >> 32) * self.buckets >> 32).view(np.int64)
+        if self.is_last:
+            return bucket
+        return bucket // self.span * self.blocks + sender % self.blocks // self.fan_out
+
+
+def _consult(
+    rows: DataFrame,
+    ask: Callable[[pa.Table], Question],
+    aggregate: Aggregate,
+    schema: str,
+    hop: Hop,
+) -> DataFrame:
+    key_type = aggregate.key_type if hop.is_last else np.uint64
+    make_request, make_reply, make_result = (
+        table_maker(rows.sparkSession, each) for each in (_REQUEST_SCHEMA, _REPLY_SCHEMA, schema)
+    )
+
+    def request(block: pa.Table) -> pa.Table:
+        question, sender = ask(block), block["block"][0].as_py()
+        keys, totals, _ = aggregate.by_key(question.keys, question.values)
+        receivers = hop.receivers(sender, keys)
+        starts, lengths = arrays.runs(receivers)
+        return make_request(
+            {
+                "block": receivers[starts],
+                "sender": np.full(len(starts), sender),
+                "keys": arrays.to_binary(lengths, keys.astype(key_type)),
+                "totals": arrays.to_binary(lengths, totals),
+            }
         )
 
-        def request(block: pa.Table) -> pa.Table:
-            question = ask(block)
-            keys, totals, _ = aggregate.by_key(question.keys, question.values)
-            bucket = ((keys >> 32) * buckets >> 32).view(np.int64)
-            starts, lengths = arrays.runs(bucket)
-            return make_request(
-                {
-                    "block": pa.repeat(block["block"][0], len(starts)),
-                    "bucket": bucket[starts],
-                    "keys": arrays.to_binary(lengths, keys.astype(aggregate.key_type)),
-                    "totals": arrays.to_binary(lengths, totals),
-                }
-            )
-
-        def reply(requests: pa.Table) -> pa.Table:
-            lengths, keys = arrays.from_binary(requests["keys"], aggregate.key_type)
-            _, values = arrays.from_binary(requests["totals"], aggregate.value_type)
-            _, totals, places = aggregate.by_key(keys, values)
-            address = {name: requests[name] for name in ("block", "bucket")}
-            return make_reply({**address, "totals": arrays.to_binary(lengths, totals[places])})
-
-        def finish(block: pa.Table, replies: pa.Table) -> pa.Table:
-            question = ask(block)
-            keys, places = np.unique(question.keys, return_inverse=True)
-            answers = replies.sort_by("bucket")["totals"]
-            _, totals = arrays.from_binary(answers, aggregate.value_type)
-            if len(totals) != len(keys):
-                raise RuntimeError("the documents changed between two reads; store them first")
-            return make_result(question.then(totals[places]))
-
-        requests = rows.groupBy("block").applyInArrow(request, request_schema)
-        replies = requests.groupBy("bucket").applyInArrow(reply, reply_schema)
-        return rows.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(finish, schema)
+    def pool(requests: pa.Table) -> Question:
+        lengths, keys = arrays.from_binary(requests["keys"], key_type)
+        _, values = arrays.from_binary(requests["totals"], aggregate.value_type)
+
+        def send_back(totals: np.ndarray) -> Columns:
+            packed = arrays.to_binary(lengths, totals)
+            return {"block": requests["sender"], "sender": requests["block"], "totals": packed}
+
+        return Question(keys, values, send_back)
+
+    def reply(requests: pa.Table) -> pa.Table:
+        question = pool(requests)
+        _, totals, places = aggregate.by_key(question.keys, question.values)
+        return make_reply(question.then(totals[places]))
+
+    def finish(block: pa.Table, replies: pa.Table) -> pa.Table:
+        question = ask(block)
+        keys, places = np.unique(question.keys, return_inverse=True)
+        _, totals = arrays.from_binary(replies.sort_by("sender")["totals"], aggregate.value_type)
+        if len(totals) != len(keys):
+            raise RuntimeError("the documents changed between two reads; store them first")
+        return make_result(question.then(totals[places]))
+
+    requests = rows.groupBy("block").applyInArrow(request, _REQUEST_SCHEMA)
+    if hop.is_last:
+        replies = requests.groupBy("block").applyInArrow(reply, _REPLY_SCHEMA)
+    else:
+        replies = _consult(requests, pool, aggregate, _REPLY_SCHEMA, hop.onward())
+    return rows.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(finish, schema)
