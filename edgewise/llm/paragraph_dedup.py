@@ -2,6 +2,8 @@
 
 Paragraphs whose signatures collide in a band are joined and compared by their exact Jaccard
 similarity. The similar ones form components, and each component stays in one document.
+Paragraphs of every length take part. In the other documents they are cut where they add up to
+`min_words` words in a row, so a copied passage of short lines goes and a lone common line stays.
 
 A passage that is pasted into the middle of a paragraph leaves that paragraph unlike any other.
 So every run of `min_words` words is also treated as a paragraph, of which only exact copies are
@@ -15,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgewise.functions import arrays
@@ -34,16 +36,21 @@ from edgewise.plans.scratch import Stored, store_result
 _SPAN_SCHEMA = f"{ROW_KEY_SCHEMA}, start bigint, end bigint"
 
 # A stretch of text that collides with another. A passage has no paragraph id and no bands.
-_SUSPECT_SCHEMA = f"block bigint, {_SPAN_SCHEMA}, text binary, id bigint, bands array<bigint>"
+# A paragraph has `n_words` words, and its document has `words_so_far` up to the paragraph's end.
+_SUSPECT_SCHEMA = (
+    f"block bigint, {_SPAN_SCHEMA}, text binary, id bigint, bands array<bigint>, "
+    "n_words bigint, words_so_far bigint"
+)
 
 
 @dataclass(frozen=True)
 class Settings:
     """What counts as repeated, and how it is searched for.
 
-    Paragraphs of `min_words` or more are alike if their sets of `shingle_words`-word shingles have
-    a Jaccard similarity of `threshold` or more. The bands are tuned so that such a pair collides
-    with chance `recall` or more, using at most `max_hashes` hash functions.
+    Paragraphs are alike if their sets of `shingle_words`-word shingles have a Jaccard similarity
+    of `threshold` or more; one of fewer words is a single shingle. The bands are tuned so that such
+    a pair collides with chance `recall` or more, using at most `max_hashes` hash functions.
+    A repeat is cut if it has `min_words` words or more, in however many paragraphs.
 
     The paragraphs of a band bucket with more than `max_bucket` are not paired off. They go
     through the exact set join, which misses no pair and needs far fewer comparisons.
@@ -65,9 +72,10 @@ class Settings:
 def remove_repeated_paragraphs(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Cut out of ``text`` what a document with a smaller id has too; ``removed`` lists the spans.
 
-    That is each paragraph (a line) whose component has a paragraph there, and each run of
-    `min_words` words that occurs there, wherever it starts. Words lie between ASCII white space,
-    with A-Z lower-cased. The white space around a cut stays.
+    A paragraph (a line) is repeated if its component has a paragraph there. Repeated paragraphs
+    with only white space between them are cut if together they have `min_words` words. So is each
+    run of `min_words` words that occurs there, wherever it starts. Words lie between ASCII white
+    space, with A-Z lower-cased. The white space around a cut paragraph or run stays.
 
     Null and empty texts stay as they are. Rows that tie on the smallest id, such as repeated
     rows, all keep their text, and so does a document that only repeats itself.
@@ -89,7 +97,8 @@ def _repeated_spans(texts: DataFrame, banding: Banding, settings: Settings) -> S
     one_of_each = named(first_id="min(doc_key)", text="first(text)", bands="first(bands)")
     paragraphs = settle(occurrences.groupBy("id").agg(*one_of_each)).rows
     components = cluster(paragraphs, _similar_paragraphs(paragraphs, settings))
-    later = occurrences.join(components, "id").where("doc_key > component_id")
+    repeated = occurrences.join(splittable(components), "id").where("doc_key > component_id")
+    later = _in_long_stretches(repeated, settings.min_words)
 
     passages = suspects.where("id IS NULL").select("block", *ROW_KEY, "start", "text")
     find_first = partial(_find_first_holders, min_words=settings.min_words)
@@ -97,13 +106,30 @@ def _repeated_spans(texts: DataFrame, banding: Banding, settings: Settings) -> S
     return settle(documents.gather_spans(copied.unionByName(later.select(*copied.columns))))
 
 
+def _in_long_stretches(paragraphs: DataFrame, min_words: int) -> DataFrame:
+    """Those of the paragraphs that lie in a stretch of adjacent ones with `min_words` words."""
+    # Repeated rows share their key, and their words must count only once.
+    places = paragraphs.select(*ROW_KEY, "start", "end", "n_words", "words_so_far").distinct()
+    # Two paragraphs are in one stretch if equally many other words come before each.
+    in_order = Window.partitionBy(*ROW_KEY).orderBy("words_so_far")
+    other_words = F.col("words_so_far") - F.sum("n_words").over(in_order)
+    stretch = Window.partitionBy(*ROW_KEY, "other_words")
+    return (
+        places.withColumn("other_words", other_words)
+        .withColumn("stretch_words", F.sum("n_words").over(stretch))
+        .where(F.col("stretch_words") >= min_words)
+    )
+
+
 def _count_signatures(block: pa.Table, banding: Banding, settings: Settings) -> Question:
     """Ask how often each band key occurs, so that only what collides becomes a row."""
     texts = Texts(block["text"])
     words = Words(texts, NON_SPACE)
-    firsts, sizes = _paragraphs(texts, words, settings.min_words)
-    shingle_counts = sizes - settings.shingle_words + 1
-    shingles = words.hash_runs(arrays.ranges(firsts, shingle_counts), settings.shingle_words)
+    firsts, sizes = _paragraphs(texts, words)
+    shingle_sizes = np.minimum(sizes, settings.shingle_words)
+    shingle_counts = sizes - shingle_sizes + 1
+    shingle_firsts = arrays.ranges(firsts, shingle_counts)
+    shingles = words.hash_runs(shingle_firsts, np.repeat(shingle_sizes, shingle_counts))
     bands = banding.keys(shingle_counts, shingles)
     run_starts, run_ends, run_keys = _run_signatures(words, settings.min_words)
 
@@ -124,17 +150,19 @@ def _count_signatures(block: pa.Table, banding: Banding, settings: Settings) ->
             "text": texts.slices(starts, ends),
             "id": pa.array(ids, mask=band_counts == 0),
             "bands": arrays.to_lists(band_counts, bands[shared_bands].view(np.int64)),
+            "n_words": np.pad(size, for_passages),
+            "words_so_far": np.pad(first + size - words.firsts[words.owners(first)], for_passages),
         }
 
     return Question(np.append(bands, run_keys), 1, keep_colliding)
 
 
-def _paragraphs(texts: Texts, words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the number of words of each line that is long enough."""
+def _paragraphs(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the number of words of each line that has any."""
     line_ends = np.flatnonzero(np.frombuffer(texts.data, np.uint8) == ord("\n"))
     words_so_far = np.searchsorted(words.starts, line_ends)
     sizes = np.diff(words_so_far, prepend=0)
-    return (words_so_far - sizes)[sizes >= min_words], sizes[sizes >= min_words]
+    return (words_so_far - sizes)[sizes > 0], sizes[sizes > 0]
 
 
 def _run_signatures(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, groupby
 
 
 def utf8(text):
@@ -87,18 +87,25 @@ def without_repeated_paragraphs(rows, min_words):
         for run in windows(words, min_words):
             runs[hash(tuple(word[0] for word in run))].append((row, run[0].start(), run[-1].end()))
         for line in re.finditer(rb"\S([^\n]*\S)?", utf8(text)):
-            if len(line[0].split()) >= min_words:
-                paragraphs.append(((row, *line.span()), shingles(line[0].decode())))
+            paragraphs.append(((row, *line.span()), shingles(line[0].decode())))
     pairs = combinations(range(len(paragraphs)), 2)
     links = [(a, b) for a, b in pairs if similar(paragraphs[a][1], paragraphs[b][1])]
     alike = [[paragraphs[p][0] for p in group] for group in components(len(paragraphs), links)]
 
-    spans = defaultdict(list)
-    for places in (*runs.values(), *alike):
-        first = min(ranks[row] for row, _, _ in places)
-        for row, start, end in places:
-            if ranks[row] > first:
-                spans[row].append((start, end))
+    def later(groups):
+        for places in groups:
+            first = min(ranks[row] for row, _, _ in places)
+            yield from (place for place in places if ranks[place[0]] > first)
+
+    spans, repeated = defaultdict(list), set(later(alike))
+    for row, start, end in later(runs.values()):
+        spans[row].append((start, end))
+    lines = [place for place, _ in paragraphs]
+    for (row, is_repeated), places in groupby(lines, lambda place: (place[0], place in repeated)):
+        stretch = [(start, end) for _, start, end in places]
+        words = utf8(rows[row][1])[stretch[0][0] : stretch[-1][1]].split()
+        if is_repeated and len(words) >= min_words:
+            spans[row] += stretch
     return [without_spans(utf8(text), spans[row]) for row, (_, text) in enumerate(rows)]
 
 

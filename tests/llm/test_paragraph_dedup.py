@@ -50,6 +50,31 @@ def test_paragraphs_and_pasted_passages_stay_only_in_the_first_document(spark):
     assert [row.text for row in result.collect()] == expected
 
 
+@pytest.mark.parametrize("sizes", [(41, 42), (11, 49), (24, 3, 1, 22)])
+def test_a_near_copied_passage_of_short_paragraphs_is_cut(spark, sizes):
+    # Made up for the test. Each longer line of the copy ends in an edit, so no 50 words are exact.
+    lines = [prose(f"line {size}", size).split() for size in sizes]
+    copies = [[*words[:-1], "changed"] if len(words) > 10 else words for words in lines]
+    original, copy = ("\n\n".join(map(" ".join, each)) for each in (lines, copies))
+    texts = [original, f"{prose(1, 70)}\n{copy}\n{prose(2, 70)}"]
+    result = remove_repeated_paragraphs(documents(spark, enumerate(texts))).orderBy("doc_id")
+    expected = [original, prose(1, 70) + "\n\n" * len(sizes) + prose(2, 70)]
+    assert [row.text for row in result.collect()] == expected
+
+
+def test_repeated_lines_stay_unless_they_add_up_in_a_row(spark):
+    one, two, three = prose(1, 30), prose(2, 30), prose(3, 19)
+    rows = [
+        (0, f"{one}\nfirst\n{two}\nsecond\n{three}"),
+        (1, f"{prose(4, 60)}\n{one}\n{prose(5, 60)}"),
+        (2, f"{one}\nbetween\n{two}"),
+        *[(3, f"{three}\n{one}")] * 2,
+        (3, f"{prose(6, 49)}\n{two}"),
+    ]
+    result = remove_repeated_paragraphs(documents(spark, rows)).collect()
+    assert Counter((row.doc_id, row.text) for row in result) == Counter(rows)
+
+
 def test_odd_rows_match_brute_force(spark):
     assert_matches_brute_force(spark, ODD_ROWS)
 
