@@ -7,8 +7,9 @@ import pytest
 from edgewise import Graph
 from edgewise.jobs import learning as jobs
 from edgewise.learning.links import fit_link_model, predict_links
-from edgewise.learning.logistic import fit_logistic
+from edgewise.learning.logistic import LogisticModel, fit_logistic
 from edgewise.learning.vertex_labels import predict_labels, voices
+from edgewise.plans.settings import session_settings
 from tests import brute_force
 from tests.helpers import CYCLE, as_dict, graph_of, link_pairs, query, random_pairs, rows, table
 
@@ -79,6 +80,20 @@ def test_predicted_links_are_new_ranked_and_repeatable_on_odd_rows(spark, salted
             assert dst in vertices and dst != src and (src, dst) not in edges
 
 
+def test_a_bulk_sender_gets_the_most_popular_targets_that_are_left(spark):
+    senders = {0: 2200, 1: 997, 1100: 1000, 2: 2205}
+    pairs = {(src, 100 + n) for src, out_degree in senders.items() for n in range(out_degree)}
+    pairs |= {(3, dst) for dst in range(2300, 2308)}
+    in_degrees = Counter(dst for _, dst in pairs)
+    ranking = sorted(in_degrees, key=lambda vertex: (-in_degrees[vertex], vertex))
+    graph, model = graph_of(spark, sorted(pairs)), LogisticModel({"popularity": 1.0})
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = predict_links(graph, model, 5).orderBy("rank").collect()
+    for src in (*senders, 3, 100):
+        left = [dst for dst in ranking if dst != src and (src, dst) not in pairs]
+        assert [row.dst for row in result if row.src == src] == left[:5]
+
+
 def test_a_hub_has_one_whole_voice_at_any_degree(spark):
     degrees = [3, 700_000, 1_900_000, 3_450_000, 10**11]
     around = [(n, label, near, n) for n in degrees for label, near in (("a", 1), ("b", n - 1))]
