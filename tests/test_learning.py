@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from edgewise import Graph
 from edgewise.jobs import learning as jobs
@@ -26,6 +27,21 @@ def test_the_fit_recovers_known_odds(spark):
     assert [round(v, 1) for v in (*model.weights.values(), model.intercept)] == [2, 0, -1]
 
 
+def test_the_fit_is_spread_over_tasks_alike_however_the_examples_lie(spark, monkeypatch):
+    layouts, fit = [], LogisticRegression.fit
+
+    def recording_fit(solver, cells):
+        layouts.append(cells.selectExpr("spark_partition_id() task", "x", "y", "outcome").collect())
+        return fit(solver, cells)
+
+    monkeypatch.setattr(LogisticRegression, "fit", recording_fit)
+    examples = spark.range(5000).selectExpr("id", "id % 40 / 10 AS x", "x + id % 3 / 10 AS y")
+    models = [fit_logistic(examples.repartition(n), ["x", "y"], "id % 7 < x") for n in (1, 5)]
+    assert len({cell.task for cell in layouts[0]}) > 1
+    assert layouts[0] == layouts[1]
+    assert models[0] == models[1]
+
+
 def test_labels_follow_the_neighborhood_and_else_the_majority(spark, salted):
     pairs = [*combinations(range(6), 2), *combinations(range(10, 15), 2), (14, 20), (20, 21)]
     training = [(v, "red") for v in range(4)] + [(v, "blue") for v in (10, 11, 14)]
