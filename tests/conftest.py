@@ -1,4 +1,6 @@
 import os
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -40,6 +42,27 @@ def rows_stored(monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def shuffle_bytes(spark):
+    """A function that tells the size of the shuffle files that were left since its last call."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in disks.localDirsString()]
+
+    def sizes():
+        for file in (file for folder in folders for file in folder.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                yield file, file.stat().st_size
+
+    def added():
+        new = {file: size for file, size in sizes() if file not in known}
+        known.update(new)
+        return sum(new.values())
+
+    known = dict(sizes())
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield added
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:
