@@ -10,6 +10,7 @@ from edgewise.functions.draws import DEFAULT_SEED, standard_normal, uniform_inde
 from edgewise.functions.expressions import named
 from edgewise.graph import Graph
 from edgewise.plans.loops import partitions_for
+from edgewise.plans.scratch import store
 
 # The chance that a vertex uses up its draws and falls back to the largest degree allowed.
 _FALLBACK_CHANCE = 1e-12
@@ -44,7 +45,9 @@ def lognormal_graph(
         .where("slot > 0")
         .select(*named(src="id", dst=target, weight="1D"))
     )
-    return Graph(vertices, edges)
+    # Spark takes exploded rows to be as few as those they came from, and would broadcast tables
+    # as large as all edges. Stored edges show their real size.
+    return Graph(vertices, store(edges).rows)
 
 
 def _out_degree(vertex_count: int, mu: float, sigma: float, seed: int) -> Column:

@@ -8,9 +8,11 @@ import pytest
 from edgewise import NegativeCycleError, SchemaError
 from edgewise.jobs import paths as jobs
 from edgewise.operators import paths
+from edgewise.operators.neighbors import neighbor_ids
 from edgewise.operators.pagerank import pagerank
 from edgewise.operators.triangles import triangle_count
 from edgewise.plans.loops import EdgeLoop
+from edgewise.plans.settings import session_settings
 from edgewise.sources.random_graph import lognormal_graph
 from tests import brute_force
 from tests.helpers import (
@@ -177,3 +179,9 @@ def test_distances_in_the_random_graph_count_its_edges(spark, odd_dir):
     assert sorted(row.id for row in result) == list(range(100))
     assert all(row.targets == sorted(row.targets) for row in result)
     assert {row.id: row.distance for row in result} == brute_force.distances(edges, {1})
+
+
+def test_the_lists_of_a_random_graph_are_not_taken_for_small(spark, capsys):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        neighbor_ids(lognormal_graph(spark, 5000)).explain()
+    assert "Broadcast" not in capsys.readouterr().out
