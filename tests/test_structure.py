@@ -8,6 +8,7 @@ import pytest
 
 from edgewise.jobs import communities, paths, reports
 from edgewise.jobs.text import ADJACENCY_SCAN_SQL
+from edgewise.operators.reach import harmonic_centrality
 from edgewise.operators.strong_components import strongly_connected_components
 from tests import brute_force
 from tests.helpers import as_dict, graph_of, link_pairs, query, random_pairs, rows, table
@@ -106,3 +107,9 @@ def test_the_baseline_measures_the_given_and_the_stored_graph(spark, tmp_path, s
         wedges = sum(math.comb(size, 2) for size in sizes)
         closed = sum(brute_force.triangles_at(edges).values())
         assert row == (name, 50, sum(sizes) // 2, wedges, closed // 3, closed / wedges)
+
+
+def test_harmonic_centrality_leaves_no_shuffled_sketches_on_disk(spark, shuffle_bytes):
+    found = harmonic_centrality(graph_of(spark, random_pairs(1, vertices=2000, edges=20000)))
+    assert len(found.collect()) == 2000
+    assert shuffle_bytes() < 2_000_000
