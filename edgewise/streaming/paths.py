@@ -42,7 +42,10 @@ class ShortestPaths(StreamView):
     def update(self, batch: int, rows: DataFrame) -> None:
         self._edges.upsert(batch, rows)
         at_first = F.when(F.col("id") == self._source, 0.0).otherwise(INFINITY)
-        news = edge_ends(rows).distinct().select("id", *named(distance=at_first, remainder="0D"))
+        # Spark plans no shuffle after a union of aggregates by id, and fails if adaptive execution
+        # then moves the rows of one of them. Stored ends promise no partitioning.
+        ends = store(edge_ends(rows).distinct()).rows
+        news = ends.select("id", *named(distance=at_first, remainder="0D"))
         fallen = self._try_edges(travelable_edges(rows), news, batch)
         for _ in range(_LOOKUP_STEPS):
             if not fallen.count or fallen.count >= _WIDE_FALL_VERTICES:

@@ -271,3 +271,18 @@ def test_a_newcomer_at_a_hub_makes_only_a_few_vote(spark, tmp_path, deliver, row
     view = deliver(Communities, EDGE_CHANGES.ddl, [(1, 0, 9000, "put", None, on_day(1))])
     assert view.result().count() == 5001
     assert sum(rows_stored) < 50
+
+
+def test_distances_survive_a_lookup_that_turns_into_a_broadcast(spark, deliver):
+    pairs = [(v, 2000 + (7 * v + step) % 1000) for v in range(1000) for step in range(8)]
+    only_ids_fit = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "40k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with session_settings(spark, only_ids_fit):
+        for weight in (2.0, 1.0):
+            edges = [(*pair, weight) for pair in pairs]
+            view = deliver(partial(ShortestPaths, source=1), WEIGHTED_EDGES.ddl, edges)
+    reached = {1: 0, **{dst: 1 for src, dst in pairs if src == 1}}
+    assert as_dict(view.result()) == {v: reached.get(v, INF) for pair in pairs for v in pair}
