@@ -1,6 +1,7 @@
 """Dense parts of a graph, found by peeling away what has too little support."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from edgewise.functions.expressions import named, stack
 from edgewise.graph import Graph
@@ -13,6 +14,9 @@ _SIDES = (("a", "b"), ("a", "c"), ("b", "c"))
 _LINK = ["x", "y"]
 _MAX_WEAK_SHARE = 0.2
 
+# The most links that a pass sends to every task, in place of shuffling all triangles.
+_MAX_BROADCAST_LINKS = 1_000_000
+
 
 def k_core(graph: Graph, k: int) -> DataFrame:
     """``(id, core_neighbors)`` for the largest vertex set in which all have `k` neighbours."""
@@ -40,25 +44,29 @@ def k_truss(graph: Graph, min_support: int) -> DataFrame:
     if min_support < 1:
         raise ValueError(f"min_support must be at least 1, got {min_support}")
     triangles = triangle_list(graph).select("a", "b", "c")
-    return store_result(lambda: _peel_links(store(triangles), f"support < {min_support}")).rows
+    return store_result(lambda: _peel_links(store(triangles), min_support)).rows
 
 
-def _peel_links(triangles: Stored, is_weak: str) -> DataFrame:
-    hubs = triangles.hot_keys("a", "b")
+def _peel_links(triangles: Stored, min_support: int) -> DataFrame:
+    hubs, is_weak = triangles.hot_keys("a", "b", "c"), f"support < {min_support}"
+    # A weak link breaks fewer than `min_support` triangles, each of which has two other sides.
+    few = _MAX_BROADCAST_LINKS // (2 * min_support - 1)
     while True:
         links = revised = store(_support(triangles.rows), weak=f"count_if({is_weak})")
-        while (weak_count := revised.metrics["weak"]) <= _MAX_WEAK_SHARE * links.count:
-            broken = hubs.join(_sides(triangles.rows), revised.rows.where(is_weak), _LINK, "semi")
+        while (weak_count := revised.metrics["weak"]) <= min(few, _MAX_WEAK_SHARE * links.count):
+            weak = F.broadcast(revised.rows.where(is_weak))
+            broken = _sides(triangles.rows).join(weak, _LINK, "semi")
             outdated = revised
             revised = store(_subtract(links.rows, broken), weak=f"count_if({is_weak})")
             if outdated is not links:
                 outdated.discard()
             if revised.metrics["weak"] == weak_count:
-                final = links.rows.join(revised.rows, _LINK, "anti").union(revised.rows)
+                untouched = links.rows.join(F.broadcast(revised.rows), _LINK, "anti")
+                final = untouched.union(revised.rows)
                 return final.where(f"NOT {is_weak}").toDF("a", "b", "support")
         intact, weak = triangles.rows, revised.rows.where(is_weak).select(_LINK)
         for side in _SIDES:
-            intact = hubs.join(intact, weak.toDF(*side), side, "anti")
+            intact = hubs.join_pairs(intact, weak.toDF(*side), side, "anti")
         used_up, triangles = (triangles, links, revised), store(intact)
         for table in used_up:
             table.discard()
@@ -67,7 +75,7 @@ def _peel_links(triangles: Stored, is_weak: str) -> DataFrame:
 def _subtract(links: DataFrame, broken: DataFrame) -> DataFrame:
     """The support that is left to the sides of the broken triangles."""
     lost = _support(broken.select("a", "b", "c").distinct()).toDF(*_LINK, "lost")
-    return links.join(lost, _LINK).selectExpr(*_LINK, "support - lost AS support")
+    return links.join(F.broadcast(lost), _LINK).selectExpr(*_LINK, "support - lost AS support")
 
 
 def _sides(triangles: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from edgewise import Graph
 from edgewise.operators import labels
 from edgewise.operators.components import connected_components
 from edgewise.operators.cores import k_core, k_truss
+from edgewise.plans.settings import session_settings
+from edgewise.plans.skew import HOT_KEY_ROWS
 from edgewise.sources.batch_tables import BatchTable
 from tests import brute_force
 from tests.helpers import BARBELL, as_dict, graph_of, random_pairs, rows
@@ -89,3 +91,12 @@ def test_the_truss_matches_brute_force(spark, min_support):
     pairs = random_pairs(7, vertices=22, edges=150)
     found = as_dict(k_truss(graph_of(spark, pairs), min_support))
     assert found == brute_force.truss(pairs, min_support)
+
+
+def test_the_truss_does_not_copy_the_links_of_a_hub_to_all_its_shards(spark, shuffle_bytes):
+    blades = [(v, v + 1) for v in range(4, 3000, 2)]
+    pairs = [*((0, v) for v in range(1, 3000)), *blades, (1, 2), (1, 3), (2, 3)]
+    with session_settings(spark, {HOT_KEY_ROWS: "30"}):
+        found = as_dict(k_truss(graph_of(spark, pairs), 2))
+    assert found == {(a, b): 2 for b in range(4) for a in range(b)}
+    assert shuffle_bytes() < 2_000_000
