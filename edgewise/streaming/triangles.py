@@ -35,7 +35,8 @@ class TriangleCounts(StreamView):
 
     def update(self, batch: int, rows: DataFrame) -> None:
         new = Links.store(rows.where("a <> b"))
-        gains = sum_by_id(rows.selectExpr("explode(array(a, b)) id", "bigint(a <> b) neighbors"))
+        ends = rows.selectExpr("explode(array(a, b)) id", "bigint(a <> b) neighbors")
+        gains = store(sum_by_id(ends)).rows
         before = self._counts.lookup(gains.select("id"), before=batch).drop("triangles")
         old = self._links.read(before=batch).selectExpr("*", "false AS is_new")
         links = old.union(new.rows.selectExpr("*", "true"))
@@ -68,4 +69,4 @@ def _triangles_at(new: Stored, links: DataFrame) -> DataFrame:
         .where("w <> v AND (w > v OR NOT uw_is_new)")
         .selectExpr("u", "v", "w", "least(v, w) AS a", "greatest(v, w) AS b")
     )
-    return hubs.join(wedges, links, ["a", "b"], by=["u"]).where("w > u OR NOT is_new")
+    return hubs.join_pairs(wedges, links, ["a", "b"]).where("w > u OR NOT is_new")

@@ -7,6 +7,9 @@ from hypothesis import strategies as st
 from edgewise import Graph
 from edgewise.jobs import triangles as jobs
 from edgewise.operators import clustering, triangles
+from edgewise.plans.settings import session_settings
+from edgewise.plans.skew import HOT_KEY_ROWS
+from edgewise.streaming.triangles import TriangleCounts
 from tests import brute_force
 from tests.helpers import (
     BARBELL,
@@ -18,6 +21,7 @@ from tests.helpers import (
     query,
     random_pairs,
     rows,
+    table,
 )
 
 
@@ -119,3 +123,12 @@ def test_approximate_clustering_is_close_for_a_hub_that_exceeds_the_pool(spark):
     hub = clustering.approx_clustering(graph_of(spark, pairs), 0.4).where("id = -1").first()
     assert hub.neighbors == 400
     assert hub.estimate == pytest.approx(280 * 279 / (400 * 399), abs=0.4)
+
+
+def test_a_batch_does_not_copy_the_links_of_a_hub_to_all_its_shards(spark, tmp_path, shuffle_bytes):
+    pairs = [*((0, v) for v in range(1, 3001)), *((v, v + 1) for v in range(1, 3001, 2))]
+    view = TriangleCounts(spark, str(tmp_path))
+    with session_settings(spark, {HOT_KEY_ROWS: "30"}):
+        view.update(1, table(spark, pairs, "a bigint, b bigint"))
+    assert shuffle_bytes() < 2_000_000
+    assert as_dict(view.result()) == {0: 1500, **dict.fromkeys(range(1, 3001), 1)}
