@@ -7,7 +7,8 @@ from edgewise.jobs.paths import approx_reach
 from edgewise.operators import reach
 from edgewise.operators.messages import Rule, aggregate_messages, propagate
 from edgewise.operators.neighbors import neighbor_ids, neighbor_pages
-from edgewise.operators.suggestions import link_candidates
+from edgewise.operators.suggestions import TwoStepPaths, link_candidates
+from edgewise.plans.loops import ROWS_PER_TASK
 from edgewise.plans.settings import session_settings
 from edgewise.plans.skew import HOT_KEY_ROWS
 from tests import brute_force
@@ -143,3 +144,12 @@ def test_reach_does_not_depend_on_the_order_of_the_edges(spark, salted):
     again = reach.approx_reach(graph_of(spark, pairs[::-1], isolated=[-1]), [1, 2])
     assert rows(first) == rows(again)
     assert rows(first.where("id = -1")) == [(-1, 1, 1), (-1, 2, 1)]
+
+
+def test_more_two_step_paths_are_counted_by_more_tasks(spark):
+    pairs = [*((v, 0) for v in range(1, 101)), *((0, v) for v in range(101, 301))]
+    with session_settings(spark, {ROWS_PER_TASK: "500"}):
+        counts = TwoStepPaths(graph_of(spark, pairs)).counts(10)
+        per_task = as_dict(counts.selectExpr("spark_partition_id() task").groupBy("task").count())
+    assert sum(per_task.values()) == 100 * 200
+    assert max(per_task.values()) < 1000
