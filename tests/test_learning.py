@@ -7,6 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 
 from edgewise import Graph
 from edgewise.jobs import learning as jobs
+from edgewise.learning.link_options import LinkOptions
 from edgewise.learning.links import fit_link_model, predict_links
 from edgewise.learning.logistic import LogisticModel, fit_logistic
 from edgewise.learning.vertex_labels import predict_labels, voices
@@ -132,3 +133,9 @@ def test_the_choice_of_junctions_changes_neither_model_nor_predictions(spark):
     assert models[0] == models[1]
     assert predictions[0] == predictions[1]
     assert len(predictions[0]) == 4 * len(brute_force.vertices_of(pairs))
+
+
+def test_only_options_are_stored_and_equal_examples_share_a_row(spark, rows_stored):
+    options = LinkOptions(graph_of(spark, random_pairs(4, vertices=200, edges=800)), 10, "false")
+    weights = [row.weight for row in options.examples().collect()]
+    assert max(rows_stored) == sum(weights) > 3 * len(weights)
