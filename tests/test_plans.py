@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgewise.jobs import degrees, graphs, neighbors
+from edgewise.operators import labels
 from edgewise.plans.loops import edge_loop, partitions_for
 from edgewise.plans.scratch import scratch_scope, shared_folder, store, store_result
 from edgewise.plans.settings import session_settings
@@ -180,3 +181,20 @@ def test_scans_read_only_the_columns_and_rows_that_they_need(spark, sample_dir,
 
 def test_top_rows_are_picked_before_the_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(neighbors.link_candidates(spark, sample_dir))
+
+
+def test_a_hub_does_not_make_the_other_votes_travel_twice(spark, shuffle_bytes):
+    ends = "if(id % 10 = 0, 0, pmod(xxhash64(id), 4000)) AS src", "id % 3989 AS dst"
+    ballots = store(labels.ballots(spark.range(80_000).selectExpr(*ends)))
+    start = store(spark.range(4000).selectExpr("id", "id AS label")).rows
+    frees_shuffles = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    moved, results = [], []
+    for hot_rows in ("1000000", "1000"):
+        with session_settings(spark, {HOT_KEY_ROWS: hot_rows}), edge_loop(ballots) as loop:
+            loop.sources().sparkSession.conf.unset(frees_shuffles)
+            loop.sources().count()
+            shuffle_bytes()
+            results.append(rows(labels._vote_once(loop, start)))
+            moved.append(shuffle_bytes())
+    assert results[0] == results[1]
+    assert moved[1] < 1.3 * moved[0]
