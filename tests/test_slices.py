@@ -2,6 +2,7 @@
 
 from edgewise.operators.simrank import Settings
 from edgewise.operators.simrank_index import SimRankIndex
+from edgewise.operators.simrank_search import most_similar
 from edgewise.plans.settings import session_settings
 from tests.helpers import graph_of, random_pairs, rows, table
 
@@ -21,3 +22,13 @@ def test_an_index_in_slices_frees_its_shuffles_and_scores_alike(spark, shuffle_b
         sliced = rows(index.pair_scores(asked))
     assert any(score for _, _, score in sliced)
     assert sliced == rows(SimRankIndex.build(graph, Settings(rounds=2)).pair_scores(asked))
+
+
+def test_a_search_in_slices_frees_its_shuffles_and_ranks_alike(spark, shuffle_bytes):
+    index = SimRankIndex.build(graph_of(spark, PAIRS), Settings(rounds=2))
+    shuffle_bytes()
+    whole = rows(most_similar(index, 1, slack=0.01))
+    left = shuffle_bytes()
+    with slices_of(spark, 400):
+        assert rows(most_similar(index, 1, slack=0.01)) == whole != []
+    assert left < 10_000
