@@ -12,6 +12,8 @@ from edgewise.functions import arrays
 from edgewise.llm import jobs
 from edgewise.llm.multikey import SortedStrings
 from edgewise.llm.suffix_dedup import remove_repeats
+from edgewise.plans import scratch
+from edgewise.plans.settings import session_settings
 from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, prose, stored_rows
 
@@ -70,3 +72,20 @@ def test_the_job_matches_brute_force(spark, request, corpus):
 def test_too_short_a_window_is_refused(odd_docs):
     with pytest.raises(ValueError, match="min_bytes"):
         remove_repeats(odd_docs, 8)
+
+
+def test_many_shuffle_partitions_do_not_make_many_small_files(spark, monkeypatch):
+    files, note, cores = [], scratch._note_in_scope, spark.sparkContext.defaultParallelism
+
+    def count_files(table):
+        files.append(len(table.rows.inputFiles()))
+        note(table)
+
+    monkeypatch.setattr(scratch, "_note_in_scope", count_files)
+    settings = {
+        "spark.sql.shuffle.partitions": str(4 * cores),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        assert_matches_brute_force(spark, [prose(seed % 20, 150) for seed in range(40)], 400)
+    assert max(files) <= max(cores, 2)
