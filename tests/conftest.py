@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from edgewise.plans import scratch
+from edgewise.plans import loops, scratch
 from edgewise.plans.settings import session_settings
 from edgewise.plans.skew import HOT_KEY_ROWS
 from tests.odd_tables import write_odd_tables
@@ -63,6 +63,13 @@ def shuffle_bytes(spark):
         yield added
 
 
+@pytest.fixture
+def all_shuffle_bytes(shuffle_bytes, monkeypatch):
+    """`shuffle_bytes`, with the files that loops would have freed."""
+    monkeypatch.setattr(loops, "_LITTLE_DISK", {})
+    return shuffle_bytes
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:
