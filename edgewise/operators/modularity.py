@@ -5,16 +5,19 @@ communities then become the vertices of the next level. All vertices move at onc
 cannot swap places, a round allows only moves up, or only moves down, a random order of communities.
 """
 
+from dataclasses import replace
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 
+from edgewise.functions import arrays
 from edgewise.functions.expressions import named
 from edgewise.graph import Graph
-from edgewise.links import Links, both_ways
+from edgewise.links import Links
 from edgewise.operators.components import connected_components
-from edgewise.plans.loops import EdgeLoop, edge_loop
-from edgewise.plans.relational import union_padded
+from edgewise.plans.batches import Columns
+from edgewise.plans.parts import Part, PartLoop, part_loop
 from edgewise.plans.scratch import Stored, store, store_result
 from edgewise.plans.skew import HotKeys
 
@@ -35,23 +38,22 @@ def modularity_communities(graph: Graph, rounds: int = 6, min_gain: float = 0.00
 
 def _internal_links(links: Links, rounds: int, min_gain: float) -> DataFrame:
     """``(src, dst)`` for the links that end up within a community."""
-    weighted = both_ways(links.rows, "ways").selectExpr("src", "dst", "bigint(ways) AS weight")
-    arcs = store(weighted, volume="coalesce(sum(weight), 1)")
-    volume = arcs.metrics["volume"]
-    members = store(links.ends().distinct().selectExpr("id", "id AS community"))
-    quality, gain = _modularity(arcs.rows, volume), min_gain
-    while gain >= min_gain:
-        moved = _move_vertices(arcs, volume, rounds)
-        relabelled = _with_communities(arcs.rows, arcs.hot_keys("src"), moved)
-        between = relabelled.groupBy(*named(src="src_community", dst="dst_community"))
-        finer, arcs = arcs, store(between.agg(*named(weight="sum(weight)")))
-        finer.discard()
-        gain = _modularity(arcs.rows, volume) - quality
-        if gain > 0:
-            merged = moved.toDF("community", "merged")
-            joined = members.hot_keys("community").join(members.rows, merged, "community")
-            members, quality = store(joined.selectExpr("id", "merged community")), quality + gain
-    placed = _with_communities(links.rows.selectExpr("a src", "b dst"), links.hubs, members.rows)
+    volume = links.rows.selectExpr("coalesce(2 * sum(ways), 1)").first()[0]
+    level, members, moved, quality = links, None, None, 0.0
+    while True:
+        with part_loop(_arcs(level), 2 * level.count, level.hubs) as loop:
+            vertices = _lone_vertices(loop, volume)
+            gain = float(vertices.metrics["modularity"]) - quality
+            if members is None:
+                members, quality = vertices, gain
+            elif gain > 0:
+                members, quality = _merge(members, moved), quality + gain
+            if moved is not None and gain < min_gain:
+                break
+            moved = _move_vertices(loop, vertices, volume, rounds)
+            level = _contract(loop, moved)
+    found = members.rows.select("id", "community")
+    placed = _with_communities(links.rows.selectExpr("a src", "b dst"), links.hubs, found)
     return placed.where("src_community = dst_community").select("src", "dst")
 
 
@@ -61,42 +63,100 @@ def _with_communities(arcs: DataFrame, hubs: HotKeys, members: DataFrame) -> Dat
     return arcs
 
 
-def _modularity(arcs: DataFrame, volume: int) -> float:
-    """The modularity if each vertex of this level is a community."""
-    term = f"sum(if(src = dst, weight, 0)) / {volume} - pow(sum(weight) / {volume}, 2)"
-    terms = arcs.groupBy("src").agg(*named(term=f"CAST({term} AS decimal(18, 17))"))
-    return float(terms.agg(*named(total="coalesce(sum(term), 0)")).first().total)
+def _arcs(level: Links) -> DataFrame:
+    """``(src, dst, weight)`` both ways. The link of a community to itself counts both already."""
+    forth = level.rows.selectExpr("a AS src", "b AS dst", "bigint(ways) AS weight")
+    return forth.union(forth.where("src <> dst").select("dst", "src", "weight"))
 
 
-def _move_vertices(arcs: Stored, volume: int, rounds: int) -> DataFrame:
-    """``(id, community)`` after some rounds that start from a community per vertex."""
-    volumes = arcs.rows.groupBy(*named(id="src")).agg(*named(volume="sum(weight)"))
-    state = store(volumes.selectExpr("id", "volume", "id AS community"))
-    with edge_loop(arcs) as loop:
-        for number in range(rounds):
-            step = partial(_move_once, loop, state.hot_keys("community"), volume, number % 2 == 0)
-            state = loop.advance(state.rows, step, 1)
+def _lone_vertices(loop: PartLoop, whole: int) -> Stored:
+    """``(id, volume, community)`` with a community per vertex, and the ``modularity`` of that."""
+    term = f"sum(if(src = dst, weight, 0)) / {whole} - pow(sum(weight) / {whole}, 2)"
+    totals = named(volume="sum(weight)", term=f"CAST({term} AS decimal(18, 17))")
+    terms = loop.edges().groupBy(*named(id="dst")).agg(*totals)
+    vertices = store(terms, modularity="coalesce(sum(term), 0)")
+    return replace(vertices, rows=vertices.rows.selectExpr("id", "volume", "id AS community"))
+
+
+def _merge(members: Stored, moved: DataFrame) -> Stored:
+    merged = moved.toDF("community", "merged")
+    joined = members.hot_keys("community").join(members.rows, merged, "community")
+    return store(joined.selectExpr("id", "merged AS community"))
+
+
+def _contract(loop: PartLoop, moved: DataFrame) -> Links:
+    """The links between and within the communities, which are the next level's vertices."""
+    arcs = loop.triplets(moved).selectExpr("src_attr.community a", "dst_attr.community b", "weight")
+    return Links.store(arcs.where("a <= b").groupBy("a", "b").agg(*named(ways="sum(weight)")))
+
+
+def _move_vertices(loop: PartLoop, state: Stored, volume: int, rounds: int) -> DataFrame:
+    """``(id, community)`` after some rounds that start from `_lone_vertices`."""
+    for number in range(rounds):
+        step = partial(_move_once, loop, state.hot_keys("community"), volume, number % 2 == 0)
+        state = loop.advance(state.rows, step, 1)
     return state.rows.select("id", "community")
 
 
 def _move_once(
-    loop: EdgeLoop, large: HotKeys, whole: int, upwards: bool, state: DataFrame
+    loop: PartLoop, large: HotKeys, whole: int, upwards: bool, state: DataFrame
 ) -> DataFrame:
-    totals = state.groupBy("community").agg(*named(total="sum(volume)"))
-    sized = large.join(state, totals, "community")
-    ties = loop.out_edges(sized).where("src <> dst").select("dst", "community", "total", "weight")
-    staying = sized.selectExpr("id AS dst", "community", "total")
-    options = (
-        union_padded(ties, staying)
-        .groupBy(*named(id="dst"), "community", "total")
-        .agg(*named(weight="coalesce(sum(weight), 0)"))
+    if large:
+        totals = state.groupBy("community").agg(*named(total="sum(volume)"))
+        sized = large.join(state, totals, "community")
+    else:
+        sized = state.selectExpr("*", "sum(volume) OVER (PARTITION BY community) AS total")
+    delivered, id_type = loop.deliver(sized), loop.id_type
+    vertex = f"id {id_type}, volume bigint, own {id_type}"
+    schema = f"{vertex}, tied array<{id_type}>"
+    leaders = loop.compute(delivered, partial(_best_options, whole), schema, to_hubs=False)
+    best = "array_max(transform(tied, c -> (c = own, xxhash64(c), c AS community))).community"
+    choices = leaders.selectExpr("id", "volume", "own", f"{best} AS best")
+    if loop.hubs:
+        schema = f"{vertex}, community {id_type}, total bigint, weight bigint"
+        ties = loop.compute(delivered, _all_options, schema, to_hubs=True)
+        choices = choices.union(_choices_of_hubs(ties, whole))
+    return choices.selectExpr(
+        "id", "volume", f"if((xxhash64(best) > xxhash64(own)) = {upwards}, best, own) community"
     )
+
+
+def _choices_of_hubs(ties: DataFrame, whole: int) -> DataFrame:
+    options = ties.groupBy(ties.drop("weight").columns).agg(*named(weight="sum(weight)"))
     score = f"weight - volume * ((total - if(community = own, volume, 0)) / {whole})"
-    return (
-        loop.look_up(options, state.withColumnRenamed("community", "own"), ["id"], by="community")
-        .groupBy("id", "volume", "own")
-        .agg(*named(best=f"max_by(community, ({score}, community = own, xxhash64(community)))"))
-        .selectExpr(
-            "id", "volume", f"if((xxhash64(best) > xxhash64(own)) = {upwards}, best, own) community"
-        )
-    )
+    best = f"max_by(community, ({score}, community = own, xxhash64(community)))"
+    return options.groupBy("id", "volume", "own").agg(*named(best=best))
+
+
+def _options(part: Part) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A member of each community that a vertex may be in next, that vertex, and their tie."""
+    member, vertex, weight = part.sums_by("community", "weight", where=part.src != part.dst)
+    staying = np.unique(part.dst)
+    untied = np.zeros(len(staying))
+    return np.append(member, staying), np.append(vertex, staying), np.append(weight, untied)
+
+
+def _all_options(part: Part) -> Columns:
+    member, vertex, weight = _options(part)
+    mover, option = part.vertices.take(vertex), part.vertices.take(member)
+    return {
+        **{name: mover[name] for name in ("id", "volume")},
+        **{name: option[name] for name in ("community", "total")},
+        "own": mover["community"],
+        "weight": weight.astype(np.int64),
+    }
+
+
+def _best_options(whole: int, part: Part) -> Columns:
+    """For each vertex, the ``tied`` communities in which it would raise modularity most."""
+    member, vertex, weight = _options(part)
+    communities = part.vertices["community"].combine_chunks()
+    volume, total = arrays.numpy_columns(part.vertices, "volume", "total")
+    _, codes = arrays.distinct(communities)
+    others = total[member] - np.where(codes[member] == codes[vertex], volume[vertex], 0)
+    best = np.flatnonzero(part.is_largest(vertex, weight - volume[vertex] * (others / whole)))
+    best = best[np.argsort(vertex[best])]
+    firsts, counts = arrays.runs(vertex[best])
+    mover = part.vertices.take(vertex[best][firsts])
+    tied = arrays.to_lists(counts, communities.take(member[best]))
+    return {"id": mover["id"], "volume": mover["volume"], "own": mover["community"], "tied": tied}

@@ -10,13 +10,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from types import EllipsisType
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from edgewise.functions import arrays
 from edgewise.plans.batches import Columns, map_batches, table_maker
@@ -50,12 +51,15 @@ class Part:
         ids, attributes = self.vertices["id"], zip(self.edges.column_names, self.edges.columns)
         return {"src": ids.take(self.src), "dst": ids.take(self.dst), **dict(attributes)}
 
-    def sums_by(self, value: str, weight: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def sums_by(
+        self, value: str, weight: str, where: np.ndarray | EllipsisType = ...
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per ``dst`` and `value` of its sources: one such source, ``dst``, and the `weight`."""
+        src, dst = self.src[where], self.dst[where]
         _, codes = arrays.distinct(self.vertices[value].combine_chunks())
-        examples, groups = arrays.distinct(self.dst.astype(np.int64) << 32 | codes[self.src])
-        sums = np.bincount(groups, self.edges[weight].to_numpy())
-        return self.src[examples], self.dst[examples], sums
+        examples, groups = arrays.distinct(dst.astype(np.int64) << 32 | codes[src])
+        sums = np.bincount(groups, self.edges[weight].to_numpy()[where])
+        return src[examples], dst[examples], sums
 
     def is_largest(self, dst: np.ndarray, scores: np.ndarray) -> np.ndarray:
         """True for the scores that no other of the same ``dst`` beats."""
@@ -131,6 +135,19 @@ class PartLoop(Loop):
         parts = self._layout.where("reader IS NULL").groupBy("part")
         return delivered.groupBy("part").cogroup(parts).applyInArrow(run, schema)
 
+    def triplets(self, state: DataFrame) -> DataFrame:
+        """`edges`, with the state of their ends as the structs ``src_attr`` and ``dst_attr``."""
+        attributes = state.drop("id").schema.toNullable()
+        structs = (StructField(name, attributes) for name in ("src_attr", "dst_attr"))
+        schema = StructType([*self._edges, *structs]).toNullable()
+
+        def join(part: Part) -> Columns:
+            values = part.vertices.drop_columns("id").to_struct_array()
+            ends = {"src_attr": values.take(part.src), "dst_attr": values.take(part.dst)}
+            return {**part.edge_columns(), **ends}
+
+        return self.compute(self.deliver(state), join, schema.toDDL())
+
 
 @contextmanager
 def part_loop(edges: DataFrame, count: int, hubs: HotKeys) -> Iterator[PartLoop]:
