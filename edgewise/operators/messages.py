@@ -1,16 +1,20 @@
 """Sending values along edges: once, or until nothing changes."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.functions.expressions import Expression, as_column, as_columns, named, stack
-from edgewise.graph import Graph
-from edgewise.plans.loops import ROUNDS_PER_CHECKPOINT, EdgeLoop, Step, check_rounds, edge_loop
-from edgewise.plans.scratch import store
+from edgewise.graph import HAS_BOTH_ENDS, Graph
+from edgewise.plans.loops import ROUNDS_PER_CHECKPOINT, EdgeLoop, check_rounds, edge_loop
+from edgewise.plans.parts import PartLoop, part_loop
+from edgewise.plans.relational import union_padded
+from edgewise.plans.scratch import Stored, store
 from edgewise.schema import other_columns
 
 _TO_DST = {"src": "src", "dst": "dst", "to_dst": "true"}
@@ -55,7 +59,7 @@ class Rule:
         to: The end of an edge that messages go to. With "both", `send` may use the column
             ``to_dst`` to tell the two directions apart.
         sees_receiver: Whether `send` may use the attributes of the other end, as the struct
-            ``receiver``. That costs a further join in every round.
+            ``receiver``. Every round then reads all edges.
     """
 
     send: Mapping[str, Expression]
@@ -101,17 +105,13 @@ def propagate(
         edges = edges.select(stack(*_WAYS[rule.to]), *other_columns(edges, "src", "dst"))
     attributes = other_columns(start, "id", *per)
     _check_names(start, edges, rule, attributes)
-    active = F.col("_changed") & as_column(rule.senders)
-    progress = {"running": F.bool_or(active), "stopped": F.bool_or(as_column(stop_when))}
-    state = store(start.selectExpr("*", "0 AS _changed_in", "true AS _changed"), **progress)
-    with edge_loop(edges, max(state.count, expected_rows)) as loop:
-        step = _round_of(rule, loop, active, per, attributes)
-        remaining = float("inf") if max_rounds is None else max_rounds
-        while remaining and state.metrics["running"] and not state.metrics["stopped"]:
-            stride = min(remaining, 1 if rule.sees_receiver else ROUNDS_PER_CHECKPOINT)
-            state = loop.advance(state.rows, step, stride, **progress)
-            remaining -= stride
-    present = state.rows.where("_changed_in IS NOT NULL")
+    rounds = _Rounds(rule, per, attributes, stop_when, max_rounds)
+    state = store(start.selectExpr("*", "0 AS _changed_in", "true AS _changed"), **rounds.progress)
+    if rule.sees_receiver and not per:
+        final = rounds.in_parts(state, edges)
+    else:
+        final = rounds.by_mail(state, edges, expected_rows)
+    present = final.where("_changed_in IS NOT NULL")
     return present.select(*start.columns, *named(round="_changed_in"))
 
 
@@ -123,43 +123,107 @@ def _check_names(start: DataFrame, edges: DataFrame, rule: Rule, attributes: lis
         raise ValueError(f"the vertex columns {clash} share a name with an edge or message column")
 
 
-def _round_of(
-    rule: Rule, loop: EdgeLoop, active: Column, per: Sequence[str], attributes: list[str]
-) -> Step:
-    """One round as a single shuffle.
-
-    Each vertex mails its own row to itself along with its messages. Joining the
-    messages back to the state instead would double the plan with every round, which is
-    why a rule that sees the receiver has its state stored after each.
-    """
-    keys = [F.expr(key) for key in ("id", *per)]
-    kept = [*attributes, "_changed_in"]
-    roles = F.when(active, F.expr("array(false, true)")).otherwise(F.expr("array(false)"))
-    with_roles = [F.expr("*"), F.explode(roles).alias("_sending")]
-
-    is_own, is_message = F.expr("dst IS NULL"), F.expr("dst IS NOT NULL")
-    messages = as_columns({**rule.send, "round": "_changed_in + 1"})
-    mail = named(
-        id="coalesce(dst, id)",
-        **{key: key for key in per},
-        **{name: F.when(is_own, F.col(name)) for name in kept},
-        **{name: F.when(is_message, value) for name, value in messages.items()},
-    )
-    own_row = {name: F.first(name, ignorenulls=True) for name in kept}
-    inbox = named(**own_row, **rule.combine, round="max(round)")
-
-    accepts = F.isnotnull("round") & as_column(rule.accept)
-    values = {name: F.col(name) for name in kept}
-    for name, new in as_columns({**rule.update, "_changed_in": "round"}).items():
-        values[name] = F.when(accepts, new).otherwise(values[name])
-    updated = [*keys, *named(**values, _changed=accepts)]
-
-    def step(state: DataFrame) -> DataFrame:
-        sent = loop.out_edges(state.select(with_roles), "left", where="_sending")
-        if rule.sees_receiver:
-            receivers = state.select(*named(_to="id", receiver=F.struct(*attributes)), *per)
+class _Rounds:
+    """One run of a rule. State rows also tell when they ``_changed_in``, and if they just did."""
+
+    def __init__(
+        self,
+        rule: Rule,
+        per: Sequence[str],
+        attributes: list[str],
+        stop_when: Expression,
+        max_rounds: int | None,
+    ):
+        self._rule, self._per, self._attributes = rule, per, attributes
+        self._keys, self._kept = ["id", *per], [*attributes, "_changed_in"]
+        self._remaining = float("inf") if max_rounds is None else max_rounds
+        self._active = F.col("_changed") & as_column(rule.senders)
+        self._messages = as_columns({**rule.send, "round": "_changed_in + 1"})
+        self.progress = {
+            "running": F.count_if(self._active),
+            "stopped": F.bool_or(as_column(stop_when)),
+        }
+
+        own_row = {name: F.first(name, ignorenulls=True) for name in self._kept}
+        self._inbox = named(**own_row, **rule.combine, round="max(round)")
+        accepts = F.isnotnull("round") & as_column(rule.accept)
+        values = {name: F.col(name) for name in self._kept}
+        for name, new in as_columns({**rule.update, "_changed_in": "round"}).items():
+            values[name] = F.when(accepts, new).otherwise(values[name])
+        self._updated = [*self._keys, *named(**values, _changed=accepts)]
+
+        is_own, is_message = F.expr("dst IS NULL"), F.expr("dst IS NOT NULL")
+        self._mail = named(
+            id="coalesce(dst, id)",
+            **{key: key for key in per},
+            **{name: F.when(is_own, F.col(name)) for name in self._kept},
+            **{name: F.when(is_message, value) for name, value in self._messages.items()},
+        )
+
+    def by_mail(self, state: Stored, edges: DataFrame, expected_rows: int) -> DataFrame:
+        """The final state, from rounds that shuffle the messages."""
+        with edge_loop(edges, max(state.count, expected_rows)) as loop:
+            step = partial(self._mail_once, loop)
+            at_once = 1 if self._rule.sees_receiver else ROUNDS_PER_CHECKPOINT
+            while stride := self._take_rounds(state, at_once):
+                state = loop.advance(state.rows, step, stride, **self.progress)
+        return state.rows
+
+    def in_parts(self, state: Stored, edges: DataFrame) -> DataFrame:
+        """The final state, from rounds that compute each message where its receiver lies."""
+        with _parts_for(edges, state) as loop:
+            step = partial(self._meet_once, loop)
+            while stride := self._take_rounds(state, ROUNDS_PER_CHECKPOINT):
+                state = loop.advance(state.rows, step, stride, **self.progress)
+        return state.rows
+
+    def _take_rounds(self, state: Stored, at_once: int) -> int:
+        """Count off the rounds to run next; 0 at the end."""
+        if not state.metrics["running"] or state.metrics["stopped"]:
+            return 0
+        stride = min(self._remaining, at_once)
+        self._remaining -= stride
+        return stride
+
+    def _mail_once(self, loop: EdgeLoop, state: DataFrame) -> DataFrame:
+        """One round as a single shuffle.
+
+        Each vertex mails its own row to itself along with its messages. Joining the
+        messages back to the state instead would double the plan with every round, which is
+        why a rule that sees the receiver has its state stored after each.
+        """
+        roles = F.when(self._active, F.expr("array(false, true)")).otherwise(F.expr("array(false)"))
+        with_roles = state.select("*", F.explode(roles).alias("_sending"))
+        sent = loop.out_edges(with_roles, "left", where="_sending")
+        if self._rule.sees_receiver:
+            receiver = named(_to="id", receiver=F.struct(*self._attributes))
+            receivers = state.select(*receiver, *self._per)
             addressed = sent.withColumn("_to", F.coalesce("dst", "id"))
-            sent = loop.look_up(addressed, receivers, ["_to", *per], by="src")
-        return sent.select(mail).groupBy(keys).agg(*inbox).select(updated)
-
-    return step
+            sent = loop.look_up(addressed, receivers, ["_to", *self._per], by="src")
+        return sent.select(self._mail).groupBy(self._keys).agg(*self._inbox).select(self._updated)
+
+    def _meet_once(self, loop: PartLoop, state: DataFrame) -> DataFrame:
+        """One round in which every edge carries its receiver's row, and perhaps a message."""
+        triplets = loop.triplets(state)
+        receiver = F.struct(*(F.col("dst_attr")[name].alias(name) for name in self._attributes))
+        sent = triplets.select("*", "src_attr.*", *named(id="src", receiver=receiver))
+        is_message = F.col("_is_edge") & self._active
+        mail = named(
+            id="dst",
+            **{name: F.col("dst_attr")[name] for name in self._kept},
+            **{name: F.when(is_message, value) for name, value in self._messages.items()},
+        )
+        return sent.select(mail).groupBy("id").agg(*self._inbox).select(self._updated)
+
+
+@contextmanager
+def _parts_for(edges: DataFrame, state: Stored) -> Iterator[PartLoop]:
+    """A loop over the edges, and a blank one that keeps each vertex of `state` in the table."""
+    real = store(edges.where(HAS_BOTH_ENDS).withColumn("_is_edge", F.lit(True)))
+    blank = state.rows.selectExpr("id AS src", "id AS dst", "false AS _is_edge")
+    count, hubs = real.count + state.count, real.hot_keys("dst")
+    try:
+        with part_loop(union_padded(real.rows, blank), count, hubs) as loop:
+            yield loop
+    finally:
+        real.discard()
