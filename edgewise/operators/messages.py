@@ -1,7 +1,7 @@
 """Sending values along edges: once, or until nothing changes."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
@@ -14,6 +14,7 @@ from edgewise.graph import HAS_BOTH_ENDS, Graph
 from edgewise.plans.loops import ROUNDS_PER_CHECKPOINT, EdgeLoop, check_rounds, edge_loop
 from edgewise.plans.parts import PartLoop, part_loop
 from edgewise.plans.relational import union_padded
+from edgewise.plans.resting import Resting
 from edgewise.plans.scratch import Stored, store
 from edgewise.schema import other_columns
 
@@ -21,6 +22,9 @@ _TO_DST = {"src": "src", "dst": "dst", "to_dst": "true"}
 _TO_SRC = {"src": "dst", "dst": "src", "to_dst": "false"}
 _WAYS = {"dst": [_TO_DST], "src": [_TO_SRC], "both": [_TO_DST, _TO_SRC]}
 
+# Fewer rows than this are not worth a further join in every round.
+_MIN_RESTING_ROWS = 10_000
+
 
 def aggregate_messages(
     graph: Graph,
@@ -161,13 +165,27 @@ class _Rounds:
         )
 
     def by_mail(self, state: Stored, edges: DataFrame, expected_rows: int) -> DataFrame:
-        """The final state, from rounds that shuffle the messages."""
-        with edge_loop(edges, max(state.count, expected_rows)) as loop:
-            step = partial(self._mail_once, loop)
+        """The final state, from rounds that shuffle the messages.
+
+        Rows that have nothing to send are set aside whenever that costs less than carrying them
+        through the next rounds. A row comes back only when it accepts a message.
+        """
+        keys = self._keys
+        can_rest = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+        with (
+            edge_loop(edges, max(state.count, expected_rows)) as loop,
+            closing(Resting(loop.session, keys, keys if loop.hubs else ["id"])) as resting,
+        ):
+            step = partial(self._mail_once, loop, resting)
             at_once = 1 if self._rule.sees_receiver else ROUNDS_PER_CHECKPOINT
             while stride := self._take_rounds(state, at_once):
-                state = loop.advance(state.rows, step, stride, **self.progress)
-        return state.rows
+                moving, idle = state.rows, state.count - state.metrics["running"]
+                if stride > 1 and idle >= _MIN_RESTING_ROWS and idle * stride > resting.count:
+                    present = moving.where("_changed_in IS NOT NULL")
+                    resting.add(present.where(can_rest).drop("_changed"))
+                    moving = present.where(self._active | ~can_rest)
+                state = loop.advance(moving, step, stride, **self.progress)
+            return resting.overlaid_with(state.rows.drop("_changed"))
 
     def in_parts(self, state: Stored, edges: DataFrame) -> DataFrame:
         """The final state, from rounds that compute each message where its receiver lies."""
@@ -185,7 +203,7 @@ class _Rounds:
         self._remaining -= stride
         return stride
 
-    def _mail_once(self, loop: EdgeLoop, state: DataFrame) -> DataFrame:
+    def _mail_once(self, loop: EdgeLoop, resting: Resting, state: DataFrame) -> DataFrame:
         """One round as a single shuffle.
 
         Each vertex mails its own row to itself along with its messages. Joining the
@@ -200,7 +218,16 @@ class _Rounds:
             receivers = state.select(*receiver, *self._per)
             addressed = sent.withColumn("_to", F.coalesce("dst", "id"))
             sent = loop.look_up(addressed, receivers, ["_to", *self._per], by="src")
-        return sent.select(self._mail).groupBy(self._keys).agg(*self._inbox).select(self._updated)
+        mail = sent.select(self._mail)
+        if self._per and not loop.hubs:
+            # All runs of a vertex land where its edges lie, so the next round need not move them.
+            mail = mail.repartition("id")
+        inbox = mail.groupBy(self._keys).agg(*self._inbox)
+        if not resting.count:
+            return inbox.select(self._updated)
+        inbox = inbox.withColumn("_moving", F.isnotnull("_changed_in"))
+        updated = resting.fill_in(inbox, unless="_moving").select(*self._updated, "_moving")
+        return updated.where("_moving OR _changed").drop("_moving")
 
     def _meet_once(self, loop: PartLoop, state: DataFrame) -> DataFrame:
         """One round in which every edge carries its receiver's row, and perhaps a message."""
