@@ -1,5 +1,7 @@
 """Predicting the label of a vertex from the labels one and two steps around it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def predict_labels(graph: Graph, training: DataFrame) -> DataFrame:
     own_labels = training.selectExpr("id", "label AS own")
     vertices = store(graph.vertex_ids.join(own_labels, "id", "left")).rows
     labelled = vertices.where("own IS NOT NULL")
-    priors = labelled.groupBy(*named(label="own")).agg(*named(prior="ln(count(1))"))
+    priors = store(labelled.groupBy(*named(label="own")).agg(*named(prior="ln(count(1))"))).rows
     evidence = store(_evidence(graph.links, labelled))
     options = evidence.hot_keys("label").join(evidence.rows, priors, "label", by=["id"])
     model = fit_logistic(options.where("own IS NOT NULL"), FEATURES, "label = own")
@@ -53,13 +55,14 @@ def accuracy(predictions: DataFrame, truth: DataFrame) -> DataFrame:
     return predictions.join(truth, "id").agg(*scores)
 
 
-def voices(around: DataFrame) -> DataFrame:
+def voices(around: DataFrame, *more: str) -> DataFrame:
     """Divide each vertex's one voice among its ``neighbors``, of which ``near`` carry a label."""
     return around.selectExpr(
         "id",
         "label",
         f"CAST(near / neighbors AS {_VOICE}) AS voices",
         f"CAST(1 / neighbors AS {_VOICE}) AS one_voice",
+        *more,
     )
 
 
@@ -71,9 +74,19 @@ def _evidence(links: Links, labelled: DataFrame) -> DataFrame:
         .groupBy(*named(id="dst"), "label")
         .agg(*named(near="count(1)"))
     )
-    around = store(counts.join(links.neighbor_counts(), "id")).rows
-    hearsay = links.hubs.join(arcs, voices(around).withColumnRenamed("id", "src"), "src")
-    hearsay = hearsay.selectExpr("dst AS id", "label", "voices", "one_voice")
+    # A vertex tells each neighbour all its counts in one row, which is taken apart on arrival.
+    per_vertex = counts.join(links.neighbor_counts(), "id").groupBy("id", "neighbors")
+    by_label = "map_from_entries(sort_array(collect_list((label, near))))"
+    around = store(per_vertex.agg(*named(counts=by_label))).rows
+    hearsay = links.hubs.join(arcs, around.withColumnRenamed("id", "src"), "src")
+    hearsay = hearsay.selectExpr("dst AS id", "counts", "neighbors")
+    heard = union_padded(around.drop("neighbors"), hearsay)
+    return links.hubs.aggregate(heard, "id", partial(_shares, labelled))
+
+
+def _shares(labelled: DataFrame, heard: DataFrame) -> DataFrame:
+    """The evidence in rows ``(id, counts, neighbors)``; a vertex's own has no ``neighbors``."""
+    per_label = heard.selectExpr("id", "neighbors", "explode(counts) AS (label, near)")
     totals = {name: f"coalesce(sum({name}), 0)" for name in ("near", "voices", "one_voice")}
     # The constants in the divisors shrink the shares that rest on little evidence.
     shares = {
@@ -81,7 +94,7 @@ def _evidence(links: Links, labelled: DataFrame) -> DataFrame:
         "far": f"{_FULL_SHARE} * far / (sum(far) OVER (PARTITION BY id) + 0.05D)",
     }
     return (
-        union_padded(around, hearsay)
+        voices(per_label, "if(neighbors IS NULL, near, 0) AS near")
         .groupBy("id", "label")
         .agg(*named(**totals))
         .join(labelled, "id", "left")

@@ -139,3 +139,15 @@ def test_only_options_are_stored_and_equal_examples_share_a_row(spark, rows_stor
     options = LinkOptions(graph_of(spark, random_pairs(4, vertices=200, edges=800)), 10, "false")
     weights = [row.weight for row in options.examples().collect()]
     assert max(rows_stored) == sum(weights) > 3 * len(weights)
+
+
+def test_a_vertex_sends_all_its_label_counts_in_one_row(spark, shuffle_bytes):
+    graph = graph_of(spark, random_pairs(1, vertices=2000, edges=20_000))
+    training = table(spark, [(v, f"topic {v % 100}") for v in range(2000)], LABELS)
+    like_a_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "10k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, like_a_cluster):
+        assert len(as_dict(predict_labels(graph, training))) == 2000
+    assert shuffle_bytes() < 7_000_000
