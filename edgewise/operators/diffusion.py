@@ -34,6 +34,6 @@ def diffuse(graph: Graph, attribute: str, rounds: int = 10) -> DataFrame:
         edges = graph.hubs.join(edges, valued.selectExpr(f"id AS {end}"), end, "semi")
     among = store(edges.select("src", "dst"))
     degrees = edge_ends(among.rows).groupBy("id").agg(*named(degree="count(1)"))
-    evened = propagate(valued.join(degrees, "id", "left"), among.rows, _EVEN_OUT, max_rounds=rounds)
+    evened = propagate(valued.join(degrees, "id", "left"), among, _EVEN_OUT, max_rounds=rounds)
     among.discard()
     return evened.select("id", "value")

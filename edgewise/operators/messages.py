@@ -1,8 +1,8 @@
 """Sending values along edges: once, or until nothing changes."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, closing
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal
 
@@ -81,7 +81,7 @@ class Rule:
 
 def propagate(
     start: DataFrame,
-    edges: DataFrame,
+    edges: DataFrame | Stored,
     rule: Rule,
     *,
     max_rounds: int | None = None,
@@ -105,20 +105,32 @@ def propagate(
     """
     if max_rounds is not None:
         check_rounds(max_rounds)
-    if rule.to != "dst":
-        edges = edges.select(stack(*_WAYS[rule.to]), *other_columns(edges, "src", "dst"))
     attributes = other_columns(start, "id", *per)
-    _check_names(start, edges, rule, attributes)
+    edge_rows = edges.rows if isinstance(edges, Stored) else edges
+    _check_names(start, _arcs(edge_rows, rule), rule, attributes)
     rounds = _Rounds(rule, per, attributes, stop_when, max_rounds)
     state = store(start.selectExpr("*", "0 AS _changed_in", "true AS _changed"), **rounds.progress)
-    if rule.sees_receiver and not per:
-        final = rounds.in_parts(state, edges)
-    else:
-        final = rounds.by_mail(state, edges, expected_rows)
+    stored = edges if isinstance(edges, Stored) else store(edges)
+    arcs = replace(stored, rows=_arcs(stored.rows, rule), count=stored.count * len(_WAYS[rule.to]))
+    try:
+        if rule.sees_receiver and not per:
+            final = rounds.in_parts(state, arcs)
+        else:
+            final = rounds.by_mail(state, arcs, expected_rows)
+    finally:
+        if stored is not edges:
+            stored.discard()
     present = final.where("_changed_in IS NOT NULL")
     return present.select(*start.columns, *named(round="_changed_in"))
 
 
+def _arcs(edges: DataFrame, rule: Rule) -> DataFrame:
+    """The edges, turned the ways in which the rule sends."""
+    if rule.to == "dst":
+        return edges
+    return edges.select(stack(*_WAYS[rule.to]), *other_columns(edges, "src", "dst"))
+
+
 def _check_names(start: DataFrame, edges: DataFrame, rule: Rule, attributes: list[str]) -> None:
     if unknown := sorted(rule.update.keys() - set(attributes)):
         raise ValueError(f"the rule updates {unknown}, which are not vertex attributes")
@@ -164,7 +176,7 @@ class _Rounds:
             **{name: F.when(is_message, value) for name, value in self._messages.items()},
         )
 
-    def by_mail(self, state: Stored, edges: DataFrame, expected_rows: int) -> DataFrame:
+    def by_mail(self, state: Stored, edges: Stored, expected_rows: int) -> DataFrame:
         """The final state, from rounds that shuffle the messages.
 
         Rows that have nothing to send are set aside whenever that costs less than carrying them
@@ -187,7 +199,7 @@ class _Rounds:
                 state = loop.advance(moving, step, stride, **self.progress)
             return resting.overlaid_with(state.rows.drop("_changed"))
 
-    def in_parts(self, state: Stored, edges: DataFrame) -> DataFrame:
+    def in_parts(self, state: Stored, edges: Stored) -> DataFrame:
         """The final state, from rounds that compute each message where its receiver lies."""
         with _parts_for(edges, state) as loop:
             step = partial(self._meet_once, loop)
@@ -243,14 +255,8 @@ class _Rounds:
         return sent.select(mail).groupBy("id").agg(*self._inbox).select(self._updated)
 
 
-@contextmanager
-def _parts_for(edges: DataFrame, state: Stored) -> Iterator[PartLoop]:
+def _parts_for(edges: Stored, state: Stored) -> AbstractContextManager[PartLoop]:
     """A loop over the edges, and a blank one that keeps each vertex of `state` in the table."""
-    real = store(edges.where(HAS_BOTH_ENDS).withColumn("_is_edge", F.lit(True)))
+    real = edges.rows.where(HAS_BOTH_ENDS).withColumn("_is_edge", F.lit(True))
     blank = state.rows.selectExpr("id AS src", "id AS dst", "false AS _is_edge")
-    count, hubs = real.count + state.count, real.hot_keys("dst")
-    try:
-        with part_loop(union_padded(real.rows, blank), count, hubs) as loop:
-            yield loop
-    finally:
-        real.discard()
+    return part_loop(union_padded(real, blank), edges.count + state.count, edges.hot_keys("dst"))

@@ -3,11 +3,16 @@
 Each vertex learns the first, in a random order, of the vertices that reach it and of those that it
 reaches. Where both are the same, the vertex shares that one's component. The others go into another
 pass, without the edges whose ends learned different things, since no cycle uses those.
+
+Ranks cross an edge again with every improvement. So the component of the best-linked vertex, which
+often holds most edges, is taken out first, by spreading that one rank (Slota et al., 2014).
 """
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from edgewise.functions.draws import random_bits
 from edgewise.functions.expressions import named
@@ -25,6 +30,11 @@ _FIRST_IN_BOTH_DIRECTIONS = Rule(
     to="both",
 )
 
+_FROM_PIVOT = replace(
+    _FIRST_IN_BOTH_DIRECTIONS,
+    accept="above IS NULL AND from_above IS NOT NULL OR below IS NULL AND from_below IS NOT NULL",
+)
+
 
 def strongly_connected_components(graph: Graph) -> DataFrame:
     """``(id, component, size)`` for every vertex; a component is named by its smallest id."""
@@ -34,18 +44,39 @@ def strongly_connected_components(graph: Graph) -> DataFrame:
 
 def _roots(all_edges: DataFrame) -> DataFrame:
     """``(id, root)`` for at least the vertices on cycles; ``root`` is their component's rank."""
-    edges, found = store(all_edges), []
-    while edges.count or not found:
-        passable = count_ends(edges.rows).where("out_degree > 0 AND in_degree > 0")
+    whole = store(all_edges)
+    found = [_around_pivot(whole)]
+    edges = _edges_outside(whole, found[0])
+    whole.discard()
+    while edges.count:
         rank = random_bits(len(found), "id")
-        start = passable.select("id", *named(above=rank, below=rank))
-        learned = propagate(start, edges.rows, _FIRST_IN_BOTH_DIRECTIONS)
+        start = _passable(edges).select("id", *named(above=rank, below=rank))
+        learned = propagate(start, edges, _FIRST_IN_BOTH_DIRECTIONS)
         found.append(learned.where("above = below").selectExpr("id", "above AS root"))
         used_up, edges = edges, _edges_within(edges, learned.where("above <> below"))
         used_up.discard()
     return reduce(DataFrame.union, found)
 
 
+def _passable(edges: Stored) -> DataFrame:
+    return count_ends(edges.rows).where("out_degree > 0 AND in_degree > 0")
+
+
+def _around_pivot(edges: Stored) -> DataFrame:
+    """``(id, root)`` for the component of the vertex with the most ways through it."""
+    by_ways = _passable(edges).orderBy(F.expr("double(out_degree) * in_degree").desc(), "id")
+    pivot = by_ways.limit(1).selectExpr("id", "0L AS above", "0L AS below")
+    learned = propagate(pivot, edges, _FROM_PIVOT)
+    return learned.where("above = below").selectExpr("id", "above AS root")
+
+
+def _edges_outside(edges: Stored, members: DataFrame) -> Stored:
+    rows, hubs = edges.rows, edges.hot_keys("src", "dst")
+    for end in ("src", "dst"):
+        rows = hubs.join(rows, members.selectExpr(f"id {end}"), end, "anti")
+    return store(rows.select("src", "dst"))
+
+
 def _edges_within(edges: Stored, learned: DataFrame) -> Stored:
     rows, hubs = edges.rows, edges.hot_keys("src", "dst")
     for end in ("src", "dst"):

@@ -2,7 +2,8 @@
 
 from edgewise.operators import messages
 from edgewise.operators.paths import landmark_distances
-from tests.helpers import as_dict, table, weighted_graph
+from edgewise.operators.strong_components import strongly_connected_components
+from tests.helpers import as_dict, graph_of, random_pairs, rows, table, weighted_graph
 
 
 def assert_distances_on_a_broom(spark, bristles, handle):
@@ -23,3 +24,10 @@ def test_distances_rest_until_a_long_path_improves_them(spark, all_shuffle_bytes
 def test_distances_rest_beside_hubs_too(spark, salted, monkeypatch):
     monkeypatch.setattr(messages, "_MIN_RESTING_ROWS", 1)
     assert_distances_on_a_broom(spark, bristles=70, handle=11)
+
+
+def test_a_giant_component_takes_few_messages_per_edge(spark, all_shuffle_bytes):
+    pairs = random_pairs(1, 10_000, 40_000) + [(v, (v + 1) % 10_000) for v in range(10_000)]
+    found = strongly_connected_components(graph_of(spark, pairs))
+    assert rows(found) == [(v, 0, 10_000) for v in range(10_000)]
+    assert all_shuffle_bytes() < 1_500_000
