@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.draws import DEFAULT_SEED, check_probability, uniform
 from edgewise.functions.expressions import Expression, as_column, as_columns, named
-from edgewise.links import Links, link_rows
+from edgewise.links import Links, directed, link_rows
 from edgewise.plans.relational import union_padded
 from edgewise.plans.skew import HotKeys
 from edgewise.schema import edge_id_type, other_columns, require_columns
@@ -119,8 +119,11 @@ class Graph:
 
     @property
     def distinct_edges(self) -> DataFrame:
-        """``(src, dst)`` once per directed pair."""
-        return self.edges.select("src", "dst").distinct()
+        """``(src, dst)`` once per directed pair. Stored `links` spare that a shuffle."""
+        pairs = self.edges.select("src", "dst")
+        if not self._has_links():
+            return pairs.distinct()
+        return directed(self.links.rows).union(pairs.where("src = dst").distinct())
 
     @property
     def links(self) -> Links:
