@@ -195,7 +195,10 @@ class Graph:
 
     def drop_self_loops(self) -> Graph:
         """Remove the edges from a vertex to itself."""
-        return self.filter_edges("src <> dst")
+        loopless = self.filter_edges("src <> dst")
+        if self._has_links():
+            vars(loopless)["_links"] = self.links
+        return loopless
 
     def sample_edges(self, p: float, seed: int = DEFAULT_SEED) -> Graph:
         """Keep each directed pair with probability `p`; parallel edges share their draw."""

@@ -14,3 +14,10 @@ def test_stored_links_give_the_distinct_edges(spark, shuffle_bytes):
     assert shuffle_bytes() < merging / 10
     labels = spark.range(300).selectExpr("id", "0 AS label")
     assert rows(community_graph(graph, labels)) == [(0, 0, len(PAIRS))]
+
+
+def test_dropping_self_loops_keeps_the_stored_links(spark):
+    graph = graph_of(spark, PAIRS)
+    links, loopless = graph.links, graph.drop_self_loops()
+    assert loopless.links is links
+    assert rows(loopless.distinct_edges) == [(a, b) for a, b in PAIRS if a != b]
