@@ -25,7 +25,8 @@ def vertex_profile(graph: Graph, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
 
 def graph_figures(graph: Graph, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
     """One row ``(vertices, edges, max_out_degree, triangles, communities)``; 0 where none."""
-    parts = out_degrees(graph), triangle_count(graph), label_propagation(graph, rounds)
+    # The degrees come last, so that they read the links that the others have stored.
+    parts = triangle_count(graph), label_propagation(graph, rounds), out_degrees(graph)
     figures = named(
         vertices="count(label)",
         edges="sum(degree)",

@@ -1,6 +1,7 @@
 """Measures of one graph share its merged links, and shuffle only what they read."""
 
 from edgewise.operators.communities import community_graph
+from edgewise.operators.profile import graph_figures
 from tests.helpers import graph_of, random_pairs, rows
 
 PAIRS = random_pairs(3, vertices=300, edges=20_000)
@@ -21,3 +22,11 @@ def test_dropping_self_loops_keeps_the_stored_links(spark):
     links, loopless = graph.links, graph.drop_self_loops()
     assert loopless.links is links
     assert rows(loopless.distinct_edges) == [(a, b) for a, b in PAIRS if a != b]
+
+
+def test_the_figures_of_a_graph_merge_its_edges_once(spark, shuffle_bytes):
+    graph = graph_of(spark, [(a, b) for a in range(150) for b in range(150, 300)])
+    figures = graph_figures(graph, rounds=1)
+    shuffle_bytes()
+    assert rows(figures) == [(300, 22_500, 150, 0, 2)]
+    assert shuffle_bytes() < 720_000
