@@ -14,6 +14,7 @@ from edgewise.graph import Graph
 from edgewise.links import Links, both_ways
 from edgewise.operators.triangles import corners, find_triangles
 from edgewise.plans.relational import sum_by_id
+from edgewise.plans.scratch import store
 
 
 def _per_ordered_pair(total: str) -> str:
@@ -41,7 +42,10 @@ def local_clustering(graph: Graph) -> DataFrame:
             "opposite_edges": opposite,
         }
 
-    at_corners = find_triangles(graph.links, "ways").select(
+    links = graph.links
+    ends = links.rows.selectExpr("explode(array(a, b)) AS id", "ways").groupBy("id")
+    counts = store(ends.agg(*named(neighbors="count(1)", edges="sum(ways)"))).rows
+    at_corners = find_triangles(links, "ways", counts=counts.drop("edges")).select(
         stack(
             corner("u", "uv", "uw", "vw"),
             corner("v", "uv", "vw", "uw"),
@@ -50,7 +54,7 @@ def local_clustering(graph: Graph) -> DataFrame:
     )
     totals = sum_by_id(
         at_corners,
-        graph.links.rows.selectExpr("explode(array(a, b)) id", "1 neighbors", "ways edges"),
+        counts,
         graph.edges.where("src = dst").selectExpr("src AS id", "1 AS loops"),
         graph.register.select("id"),
     )

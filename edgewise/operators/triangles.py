@@ -13,18 +13,22 @@ from edgewise.plans.relational import sum_by_id, union_padded
 from edgewise.plans.scratch import store
 
 
-def find_triangles(links: Links, side: str = "0", max_neighbors: int | None = None) -> DataFrame:
+def find_triangles(
+    links: Links, side: str = "0", max_neighbors: int | None = None, counts: DataFrame | None = None
+) -> DataFrame:
     """List each triangle once, as corners ``u, v, w`` and sides ``uv, uw, vw``.
 
     A side holds the value of `side`, a SQL expression over the columns of its link.
     `max_neighbors` restricts the list to triangles with a corner of at most that degree.
+    `counts` are the `Links.neighbor_counts`, if the caller has them already.
 
     Every link points from its end with fewer neighbours to the other (Suri and
     Vassilvitskii, 2011). Among m links no vertex then points to more than sqrt(2m)
     others, whatever its degree, so those lists fit in a row. The triangles at a link
     u -> v are what v's list shares with the part of u's list that follows v.
     """
-    uphill = store(_uphill_lists(links, side)).rows
+    counts = links.neighbor_counts() if counts is None else counts
+    uphill = store(_uphill_lists(links, counts, side)).rows
     lowest = uphill if max_neighbors is None else uphill.where(f"neighbors <= {max_neighbors}")
     open_sides = (
         lowest.selectExpr("*", "posexplode(ids) AS (position, v)")
@@ -54,9 +58,8 @@ def find_triangles(links: Links, side: str = "0", max_neighbors: int | None = No
     )
 
 
-def _uphill_lists(links: Links, side: str) -> DataFrame:
+def _uphill_lists(links: Links, counts: DataFrame, side: str) -> DataFrame:
     """Per vertex, the ``ids`` of its neighbours of higher (degree, id), in that order."""
-    counts = links.neighbor_counts()
     rows = links.rows.selectExpr("a", "b", f"{side} AS side")
     for end in ("a", "b"):
         rows = links.hubs.join(rows, counts.toDF(end, f"{end}_count"), end, by=["a", "b"])

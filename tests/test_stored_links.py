@@ -1,5 +1,7 @@
 """Measures of one graph share its merged links, and shuffle only what they read."""
 
+from edgewise import Graph
+from edgewise.operators.clustering import local_clustering
 from edgewise.operators.communities import community_graph
 from edgewise.operators.profile import graph_figures
 from tests.helpers import graph_of, random_pairs, rows
@@ -30,3 +32,8 @@ def test_the_figures_of_a_graph_merge_its_edges_once(spark, shuffle_bytes):
     shuffle_bytes()
     assert rows(figures) == [(300, 22_500, 150, 0, 2)]
     assert shuffle_bytes() < 720_000
+
+
+def test_clustering_counts_the_ends_of_the_links_once(spark):
+    graph = Graph.from_pairs(spark, PAIRS[:200])
+    assert not set(local_clustering(graph).inputFiles()) & set(graph.links.rows.inputFiles())
