@@ -47,11 +47,13 @@ def random_graph_baseline(
 ) -> DataFrame:
     """Tell whether the links cluster more than those of a stored random graph of like degrees."""
     given = Graph.from_edges(link_graph(spark, data_dir).drop_self_loops().edges)
+    # Counting over the links stores them, so that the fit and the figures share one merge.
+    vertex_count = given.links.neighbor_counts().count()
     fit = degree_lognormal_fit(given).where("direction = 'out'").first()
     drawn = given
     if fit.vertices:
         mu, sigma = (round(value, _FIT_DECIMALS) for value in (fit.mu, fit.sigma))
-        drawn = lognormal_graph(spark, given.vertices.count(), mu, sigma, seed)
+        drawn = lognormal_graph(spark, vertex_count, mu, sigma, seed)
     folder = output or scratch_path(spark, "random")
     write_graph(drawn, folder)
     graphs = {"given": given, "random": read_graph(spark, folder)}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.functions.draws import DEFAULT_SEED, uniform, uniform_index
-from edgewise.functions.expressions import named, stack
+from edgewise.functions.expressions import named
 from edgewise.graph import Graph
 from edgewise.links import Links, both_ways
 from edgewise.operators.triangles import corners, find_triangles
@@ -33,24 +33,16 @@ def local_clustering(graph: Graph) -> DataFrame:
     - ``directed``: the edges among the neighbours, as in the textbook.
     - ``undirected``: twice the links among the neighbours, as in the textbook.
     """
-
-    def corner(vertex: str, left: str, right: str, opposite: str) -> dict[str, str]:
-        return {
-            "id": vertex,
-            "triangles": "1",
-            "edge_products": f"{left} * {right}",
-            "opposite_edges": opposite,
-        }
-
     links = graph.links
     ends = links.rows.selectExpr("explode(array(a, b)) AS id", "ways").groupBy("id")
     counts = store(ends.agg(*named(neighbors="count(1)", edges="sum(ways)"))).rows
-    at_corners = find_triangles(links, "ways", counts=counts.drop("edges")).select(
-        stack(
-            corner("u", "uv", "uw", "vw"),
-            corner("v", "uv", "vw", "uw"),
-            corner("w", "uw", "vw", "uv"),
-        )
+    triangles = find_triangles(links, "ways", counts=counts.drop("edges"))
+    # The sides stay out of the explode, so that Spark drops them if no measure is read.
+    at_corners = triangles.selectExpr("*", "posexplode(array(u, v, w)) AS (corner, id)").selectExpr(
+        "id",
+        "1 AS triangles",
+        "array(uv * uw, uv * vw, uw * vw)[corner] AS edge_products",
+        "array(vw, uw, uv)[corner] AS opposite_edges",
     )
     totals = sum_by_id(
         at_corners,

@@ -3,7 +3,7 @@
 from edgewise import Graph
 from edgewise.operators.clustering import local_clustering
 from edgewise.operators.communities import community_graph
-from edgewise.operators.profile import graph_figures
+from edgewise.operators.profile import closure_figures, graph_figures
 from tests.helpers import graph_of, random_pairs, rows
 
 PAIRS = random_pairs(3, vertices=300, edges=20_000)
@@ -37,3 +37,8 @@ def test_the_figures_of_a_graph_merge_its_edges_once(spark, shuffle_bytes):
 def test_clustering_counts_the_ends_of_the_links_once(spark):
     graph = Graph.from_pairs(spark, PAIRS[:200])
     assert not set(local_clustering(graph).inputFiles()) & set(graph.links.rows.inputFiles())
+
+
+def test_closure_figures_do_not_read_the_sides_of_triangles(spark, capsys):
+    closure_figures(graph_of(spark, PAIRS[:200])).explain("formatted")
+    assert "sides" not in capsys.readouterr().out
