@@ -29,7 +29,9 @@ def diffuse(graph: Graph, attribute: str, rounds: int = 10) -> DataFrame:
     require_columns(graph.register, "vertices", **{attribute: NUMBER_TYPES})
     valued = graph.register.select("id", F.col(attribute).cast("double").alias("value"))
     valued = valued.where(is_finite("value"))
-    edges = graph.drop_self_loops().distinct_edges
+    # One shuffle by ``src`` both merges the parallel edges and serves the first join.
+    pairs = graph.drop_self_loops().edges.select("src", "dst")
+    edges = graph.hubs.aggregate(pairs, "src", lambda rows: rows.distinct())
     for end in ("src", "dst"):
         edges = graph.hubs.join(edges, valued.selectExpr(f"id AS {end}"), end, "semi")
     among = store(edges.select("src", "dst"))
