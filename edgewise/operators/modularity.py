@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from edgewise.functions import arrays
 from edgewise.functions.expressions import named
+from edgewise.functions.forest import unite
 from edgewise.graph import Graph
 from edgewise.links import Links
 from edgewise.operators.components import connected_components
@@ -32,12 +33,13 @@ def modularity_communities(graph: Graph, rounds: int = 6, min_gain: float = 0.00
         raise ValueError("a level needs at least two rounds, and min_gain must be positive")
     links = graph.links
     internal = store_result(lambda: _internal_links(links, rounds, min_gain))
-    pieces = connected_components(Graph(graph.vertex_ids, internal.rows))
+    vertex_ids = links.ends().union(graph.ids_beside_links).distinct()
+    pieces = connected_components(Graph(vertex_ids, internal.rows))
     return pieces.selectExpr("id", "component AS community")
 
 
-def _internal_links(links: Links, rounds: int, min_gain: float) -> DataFrame:
-    """``(src, dst)`` for the links that end up within a community."""
+def _internal_links(links: Links, rounds: int, min_gain: float) -> Stored:
+    """Pairs ``(src, dst)`` that connect the same vertices as the links within communities do."""
     volume = links.rows.selectExpr("coalesce(2 * sum(ways), 1)").first()[0]
     level, members, moved, quality = links, None, None, 0.0
     while True:
@@ -53,14 +55,19 @@ def _internal_links(links: Links, rounds: int, min_gain: float) -> DataFrame:
             moved = _move_vertices(loop, vertices, volume, rounds)
             level = _contract(loop, moved)
     found = members.rows.select("id", "community")
-    placed = _with_communities(links.rows.selectExpr("a src", "b dst"), links.hubs, found)
-    return placed.where("src_community = dst_community").select("src", "dst")
-
-
-def _with_communities(arcs: DataFrame, hubs: HotKeys, members: DataFrame) -> DataFrame:
-    for end in ("src", "dst"):
-        arcs = hubs.join(arcs, members.toDF(end, f"{end}_community"), end)
-    return arcs
+    with part_loop(links.rows.selectExpr("a src", "b dst"), links.count, links.hubs) as loop:
+        schema = f"src {loop.id_type}, dst {loop.id_type}"
+        return store(loop.compute(loop.deliver(found), _internal_forest, schema))
+
+
+def _internal_forest(part: Part) -> Columns:
+    """Each vertex with the root of the piece that the part's links within its community form."""
+    ids, own = part.vertices["id"], np.arange(len(part.vertices))
+    _, codes = arrays.distinct(part.vertices["community"].combine_chunks())
+    inside = codes[part.src] == codes[part.dst]
+    root = unite(own, part.src[inside], part.dst[inside])
+    joined = np.flatnonzero(root != own)
+    return {"src": ids.take(joined), "dst": ids.take(root[joined])}
 
 
 def _arcs(level: Links) -> DataFrame:

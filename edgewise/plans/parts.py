@@ -29,6 +29,9 @@ from edgewise.plans.skew import HotKeys
 # wants the values of these ``ids``.
 _LAYOUT = "part int, reader int, ids binary, edges binary"
 _VALUES = "part int, home int, values binary"
+_BUNDLES = "part int, edges binary"
+
+_BUNDLED_BYTES_AT_ONCE = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -168,7 +171,8 @@ def part_loop(edges: DataFrame, count: int, hubs: HotKeys) -> Iterator[PartLoop]
 def _lay_out(edges: DataFrame, parts: int, hubs: HotKeys) -> DataFrame:
     make = table_maker(edges.sparkSession, _LAYOUT)
 
-    def number_ends(rows: pa.Table) -> pa.Table:
+    def number_ends(bundles: pa.Table) -> pa.Table:
+        rows = pa.concat_tables(map(_unpack, bundles["edges"]))
         ends = pa.concat_arrays(rows["src"].chunks + rows["dst"].chunks)
         encoded = ends.dictionary_encode(null_encoding="encode")
         codes, homes = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int32)
@@ -194,12 +198,23 @@ def _lay_out(edges: DataFrame, parts: int, hubs: HotKeys) -> DataFrame:
     to_hub = hubs.holds("dst")
     part = _home_of(F.when(to_hub, F.col("src")).otherwise(F.col("dst")), parts)
     homes = {f"_{end}_home": _home_of(end, parts) for end in ("src", "dst")}
-    return (
-        edges.repartitionById(parts, part)
-        .withColumns({"_part": part, "_to_hub": to_hub, **homes})
-        .groupBy("_part")
-        .applyInArrow(number_ends, _LAYOUT)
-    )
+    placed = edges.withColumns({"_part": part, "_to_hub": to_hub, **homes})
+    bundled = map_batches(placed, _bundles, _BUNDLES).repartitionById(parts, "part")
+    return bundled.groupBy("part").applyInArrow(number_ends, _LAYOUT)
+
+
+def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """A task's edges by part, as compressed columns, which take less room than their rows."""
+    for first in batches:
+        held, size = [first], first.nbytes
+        while size < _BUNDLED_BYTES_AT_ONCE and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            size += batch.nbytes
+        order = [(name, "ascending") for name in ("_part", "dst", "src")]
+        rows = pa.Table.from_batches(held).combine_chunks().sort_by(order)
+        parts = rows["_part"].to_numpy()
+        starts, lengths = arrays.runs(parts)
+        yield {"part": parts[starts], "edges": list(map(_pack, map(rows.slice, starts, lengths)))}
 
 
 def _home_of(vertex: Column | str, parts: int) -> Column:
