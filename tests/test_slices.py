@@ -3,6 +3,8 @@
 from edgewise.operators.simrank import Settings
 from edgewise.operators.simrank_index import SimRankIndex
 from edgewise.operators.simrank_search import most_similar
+from edgewise.plans.loops import edge_loop
+from edgewise.plans.scratch import store
 from edgewise.plans.settings import session_settings
 from tests.helpers import graph_of, random_pairs, rows, table
 
@@ -32,3 +34,10 @@ def test_a_search_in_slices_frees_its_shuffles_and_ranks_alike(spark, shuffle_by
     with slices_of(spark, 400):
         assert rows(most_similar(index, 1, slack=0.01)) == whole != []
     assert left < 10_000
+
+
+def test_a_loop_frees_the_shuffle_that_laid_out_its_edges(spark, shuffle_bytes):
+    with edge_loop(table(spark, PAIRS, "src bigint, dst bigint")) as loop:
+        sources = store(loop.sources())
+    assert shuffle_bytes() == 0
+    assert {row.id for row in sources.rows.collect()} == {src for src, _ in PAIRS}
