@@ -4,22 +4,27 @@ Each vertex learns the first, in a random order, of the vertices that reach it a
 reaches. Where both are the same, the vertex shares that one's component. The others go into another
 pass, without the edges whose ends learned different things, since no cycle uses those.
 
-Ranks cross an edge again with every improvement. So the component of the best-linked vertex, which
-often holds most edges, is taken out first, by spreading that one rank (Slota et al., 2014).
+Ranks cross an edge again with every improvement. So the component of a well-linked vertex, which
+often holds most edges, is taken out first, by spreading two marks (Slota et al., 2014). The edges
+are shuffled once for that, and only a mark that is new to a vertex becomes a message.
 """
 
 from dataclasses import replace
 from functools import partial, reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.functions import arrays
 from edgewise.functions.draws import random_bits
 from edgewise.functions.expressions import named
 from edgewise.graph import Graph
 from edgewise.operators.components import name_components
 from edgewise.operators.degrees import count_ends
 from edgewise.operators.messages import Rule, propagate
+from edgewise.plans.batches import Columns
+from edgewise.plans.parts import Part, PartLoop, part_loop
 from edgewise.plans.scratch import Stored, store, store_result
 
 _FIRST_IN_BOTH_DIRECTIONS = Rule(
@@ -30,24 +35,32 @@ _FIRST_IN_BOTH_DIRECTIONS = Rule(
     to="both",
 )
 
-_FROM_PIVOT = replace(
-    _FIRST_IN_BOTH_DIRECTIONS,
-    accept="above IS NULL AND from_above IS NOT NULL OR below IS NULL AND from_below IS NOT NULL",
-)
+# Whether the pivot lies above a vertex, so that it reaches it, and whether it lies below.
+_MARKS = {"above": "any(above)", "below": "any(below)"}
 
 
 def strongly_connected_components(graph: Graph) -> DataFrame:
     """``(id, component, size)`` for every vertex; a component is named by its smallest id."""
-    edges = graph.drop_self_loops().distinct_edges
-    return name_components(graph, store_result(partial(_roots, edges)))
+    edges = graph.drop_self_loops().edges.select("src", "dst")
+    ends = store_result(partial(_roots, edges))
+    ids = ends.rows.select("id").union(graph.ids_beside_links).distinct()
+    return name_components(Graph(ids, edges), replace(ends, rows=ends.rows.dropna()))
 
 
 def _roots(all_edges: DataFrame) -> DataFrame:
-    """``(id, root)`` for at least the vertices on cycles; ``root`` is their component's rank."""
+    """``(id, root)`` for at least the vertices on cycles; ``root`` is their component's rank.
+
+    Further rows with a null ``root`` make sure that every end of an edge is listed.
+    """
     whole = store(all_edges)
-    found = [_around_pivot(whole)]
-    edges = _edges_outside(whole, found[0])
+    with part_loop(whole.rows, whole.count, whole.hot_keys("dst")) as loop:
+        marks = _around_pivot(loop)
+        outside = loop.compute(loop.deliver(marks), _outside, whole.rows.schema.toDDL())
+        rest = store(outside, edges="count_if(src <> dst)").seen_from(all_edges.sparkSession)
     whole.discard()
+    others = store(rest.rows.where("src = dst").selectExpr("src AS id", "bigint(NULL) AS root"))
+    edges = replace(rest, rows=rest.rows.where("src <> dst"), count=rest.metrics["edges"])
+    found = [marks.where("above AND below").selectExpr("id", "0L AS root")]
     while edges.count:
         rank = random_bits(len(found), "id")
         start = _passable(edges).select("id", *named(above=rank, below=rank))
@@ -55,26 +68,71 @@ def _roots(all_edges: DataFrame) -> DataFrame:
         found.append(learned.where("above = below").selectExpr("id", "above AS root"))
         used_up, edges = edges, _edges_within(edges, learned.where("above <> below"))
         used_up.discard()
-    return reduce(DataFrame.union, found)
+    return reduce(DataFrame.union, found, others.rows)
 
 
 def _passable(edges: Stored) -> DataFrame:
     return count_ends(edges.rows).where("out_degree > 0 AND in_degree > 0")
 
 
-def _around_pivot(edges: Stored) -> DataFrame:
-    """``(id, root)`` for the component of the vertex with the most ways through it."""
-    by_ways = _passable(edges).orderBy(F.expr("double(out_degree) * in_degree").desc(), "id")
-    pivot = by_ways.limit(1).selectExpr("id", "0L AS above", "0L AS below")
-    learned = propagate(pivot, edges, _FROM_PIVOT)
-    return learned.where("above = below").selectExpr("id", "above AS root")
+def _around_pivot(loop: PartLoop) -> DataFrame:
+    """``(id, above, below)`` for the vertices that the pivot reaches or is reached by."""
+    nobody = loop.session.range(0).selectExpr(f"cast(id AS {loop.id_type}) AS id", "true AS above")
+    candidates = loop.compute(loop.deliver(nobody), _best_linked, f"id {loop.id_type}, ways bigint")
+    pivot = candidates.orderBy(F.desc("ways"), "id").limit(1)
+    schema = f"id {loop.id_type}, above boolean, below boolean"
 
+    def step(rows: DataFrame) -> DataFrame:
+        known, delivered = loop.merge_and_deliver(rows, **_MARKS)
+        gained = loop.compute(delivered, _new_marks, schema)
+        return known.selectExpr("*", "false AS new").union(gained.selectExpr("*", "true"))
 
-def _edges_outside(edges: Stored, members: DataFrame) -> Stored:
-    rows, hubs = edges.rows, edges.hot_keys("src", "dst")
-    for end in ("src", "dst"):
-        rows = hubs.join(rows, members.selectExpr(f"id {end}"), end, "anti")
-    return store(rows.select("src", "dst"))
+    marks = store(pivot.selectExpr("id", "true AS above", "true AS below"), new="count(1)")
+    while marks.metrics["new"]:
+        marks = loop.advance(marks.rows, step, 1, new="count_if(new)")
+    return marks.rows.select("id", *_MARKS)
+
+
+def _best_linked(part: Part) -> Columns:
+    """The vertex with the most ways through it, as far as the edges of this part show them."""
+    leaving, entering = (np.bincount(end, minlength=len(part.vertices)) for end in _pairs(part))
+    ways = leaving * entering
+    best = [ways.argmax()]
+    return {"id": part.vertices["id"].take(best), "ways": ways[best]}
+
+
+def _new_marks(part: Part) -> Columns:
+    """The vertices that gain a mark along the paths within this part."""
+    above, below = _marks(part)
+    now_above, now_below = _spread(above, part.src, part.dst), _spread(below, part.dst, part.src)
+    gained = np.flatnonzero((now_above != above) | (now_below != below))
+    ids = part.vertices["id"].take(gained)
+    return {"id": ids, "above": now_above[gained], "below": now_below[gained]}
+
+
+def _spread(marked: np.ndarray, senders: np.ndarray, receivers: np.ndarray) -> np.ndarray:
+    marked = marked.copy()
+    while len(reached := receivers[marked[senders] & ~marked[receivers]]):
+        marked[reached] = True
+    return marked
+
+
+def _outside(part: Part) -> Columns:
+    """The distinct edges outside the pivot's component, and a self-loop for each vertex there."""
+    is_outside, ids = ~np.logical_and(*_marks(part)), part.vertices["id"]
+    src, dst = (np.append(end, np.arange(len(ids))) for end in _pairs(part))
+    kept = is_outside[src] & is_outside[dst]
+    return {"src": ids.take(src[kept]), "dst": ids.take(dst[kept])}
+
+
+def _marks(part: Part) -> list[np.ndarray]:
+    return [part.vertices[name].fill_null(False).to_numpy() for name in _MARKS]
+
+
+def _pairs(part: Part) -> tuple[np.ndarray, np.ndarray]:
+    """The ends of the distinct edges. All copies of an edge lie in one part."""
+    examples, _ = arrays.distinct(part.dst.astype(np.int64) << 32 | part.src)
+    return part.src[examples], part.dst[examples]
 
 
 def _edges_within(edges: Stored, learned: DataFrame) -> Stored:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from edgewise.functions import arrays
+from edgewise.functions.expressions import Expression, named
 from edgewise.plans.batches import Columns, map_batches, table_maker
 from edgewise.plans.loops import Loop, loop_session, partitions_for
 from edgewise.plans.settings import in_session
@@ -98,6 +99,18 @@ class PartLoop(Loop):
 
     def deliver(self, state: DataFrame) -> DataFrame:
         """Send each part its rows of a table with unique ``id``; nulls for an id that is absent."""
+        return self._send(self._at_home(state))
+
+    def merge_and_deliver(self, rows: DataFrame, **how: Expression) -> tuple[DataFrame, DataFrame]:
+        """The rows aggregated by ``id``, and that table as `deliver` sends it, in one shuffle."""
+        merged = self._at_home(rows).groupBy("_part", "id").agg(*named(**how))
+        return merged.drop("_part"), self._send(merged)
+
+    def _at_home(self, rows: DataFrame) -> DataFrame:
+        homed = in_session(rows, self.session).withColumn("_part", _home_of("id", self._parts))
+        return homed.repartitionById(self._parts, "_part")
+
+    def _send(self, homed: DataFrame) -> DataFrame:
         make = table_maker(self.session, _VALUES)
 
         def pick(own: pa.Table, readers: pa.Table) -> pa.Table:
@@ -108,10 +121,8 @@ class PartLoop(Loop):
             packed = [_pack(values.slice(start, len(ids))) for start, ids in zip(starts, wanted)]
             return make({"part": readers["reader"], "home": readers["part"], "values": packed})
 
-        homed = in_session(state, self.session).withColumn("_part", _home_of("id", self._parts))
-        by_home = homed.repartitionById(self._parts, "_part").groupBy("_part")
         readers = self._layout.where("reader IS NOT NULL").drop("edges").groupBy("part")
-        values = by_home.cogroup(readers).applyInArrow(pick, _VALUES)
+        values = homed.groupBy("_part").cogroup(readers).applyInArrow(pick, _VALUES)
         return values.repartitionById(self._parts, "part")
 
     def compute(

@@ -1,5 +1,6 @@
 """Searches shuffle what changes, not all that they have found."""
 
+from edgewise import Graph
 from edgewise.operators import messages
 from edgewise.operators.paths import landmark_distances
 from edgewise.operators.strong_components import strongly_connected_components
@@ -31,3 +32,14 @@ def test_a_giant_component_takes_few_messages_per_edge(spark, all_shuffle_bytes)
     found = strongly_connected_components(graph_of(spark, pairs))
     assert rows(found) == [(v, 0, 10_000) for v in range(10_000)]
     assert all_shuffle_bytes() < 1_500_000
+
+
+def test_vertices_beside_the_largest_component_keep_their_rows(spark):
+    pairs = ["ab", "ba", "bc", "ca", "ac", "ia", "co", "ll", "cx", "xy", "xy", "yx"]
+    graph = Graph.from_edges(
+        table(spark, map(tuple, pairs), "src string, dst string"),
+        table(spark, [("a",), ("z",)], "id string"),
+    )
+    groups = ["abc", "i", "l", "o", "xy", "z"]
+    expected = [(v, group[0], len(group)) for group in groups for v in group]
+    assert rows(strongly_connected_components(graph)) == expected
